@@ -56,7 +56,7 @@ def request_grid(places: DataFrame, mapping: DataFrame, directory: DataFrame | N
     no address for extracts. Extract requests are for the open year only.
     """
     spark = places.sparkSession
-    if kind == "extract":
+    if kind == "extract" and tuple(years) == DEFAULT_FACT_YEARS:
         years = (EXTRACT_YEAR,)
     hierarchy = place_hierarchy(places.where(F.col("level").isin(*levels)), mapping)
     if directory is not None:
