@@ -158,7 +158,7 @@ def write_extract_files(records: DataFrame, write_places: DataFrame, path: str,
 
 def read_published(spark, path: str) -> DataFrame:
     """Reads published extract folders back as records: place, position, the fields."""
-    texts = spark.read.option("wholetext", "true").text(path).withColumn("_file", F.input_file_name())
+    texts = spark.read.text(path, wholetext=True).withColumn("_file", F.input_file_name())
     place = F.regexp_extract("_file", r"place=([^/]*)/", 1)
     files = texts.select(place.alias("file_path"), F.col("value").alias("body"))
     recs = read_extract_json(files)
@@ -172,7 +172,7 @@ def write_directory_file(directory: DataFrame, path: str) -> None:
 
 def read_directory_file(spark, path: str) -> DataFrame:
     """A directory folder written by ``write_directory_file`` as (file_path, body) rows."""
-    texts = spark.read.option("wholetext", "true").text(path)
+    texts = spark.read.text(path, wholetext=True)
     return texts.select(F.lit(path).alias("file_path"), F.col("value").alias("body"))
 
 
