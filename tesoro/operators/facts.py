@@ -174,3 +174,106 @@ __all__ = [
     "fact_quality_quarantine", "quarantined_rows", "progress_check", "orphan_fact_places",
     "code_catalog", "description_variants", "slice_completeness", "quarantine_split",
 ]
+
+
+# --- Reference SQL (DuckDB dialect) stating what the queries above return -----------------------
+
+_DATA_COLS_SQL = ", ".join(DATA_COLUMNS)
+_GRAIN_SQL = ", ".join(GRAIN_COLUMNS)
+# Unicode whitespace as Java's (?U)\s sees it, written for the RE2 engine.
+_WS = r"[\s\p{Z}\x{000B}\x{0085}]"
+
+COUNT_FACTS_SQL = "SELECT count(*) AS total FROM budget_facts"
+
+DEDUP_FACTS_SQL = f"""
+SELECT min(id) AS first_id, count(*) AS copies, {_DATA_COLS_SQL}
+FROM budget_facts GROUP BY {_DATA_COLS_SQL}
+"""
+
+LATEST_FACTS_PER_GRAIN_SQL = f"""
+SELECT {", ".join(STORED_FACT_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_GRAIN_SQL} ORDER BY id DESC) AS rn FROM budget_facts
+) WHERE rn = 1
+"""
+
+DUPLICATE_LOAD_REPORT_SQL = f"""
+WITH d AS (SELECT {_DATA_COLS_SQL}, count(*) AS c FROM budget_facts GROUP BY {_DATA_COLS_SQL}),
+g AS (SELECT {_GRAIN_SQL}, sum(c) AS n, count(*) AS k FROM d GROUP BY {_GRAIN_SQL})
+SELECT nivel_gobierno, ubigeo, anio, CAST(sum(n) AS BIGINT) AS n_rows, CAST(sum(k) AS BIGINT) AS n_distinct,
+       count(*) AS n_grains, CAST(sum(n) - sum(k) AS BIGINT) AS exact_copies,
+       CAST(sum(k) - count(*) AS BIGINT) AS superseded
+FROM g GROUP BY nivel_gobierno, ubigeo, anio
+"""
+
+FACT_QUALITY_QUARANTINE_SQL = """
+SELECT id, CASE
+  WHEN nivel_gobierno IS NULL OR ubigeo IS NULL OR tipo_gasto IS NULL OR acti_proy IS NULL
+       OR anio IS NULL OR codigo IS NULL THEN 'null_key'
+  WHEN nivel_gobierno NOT IN ('R', 'M') THEN 'bad_level'
+  WHEN NOT regexp_full_match(ubigeo, '[0-9]{2}|[0-9]{4}|[0-9]{6}') THEN 'bad_ubigeo'
+  WHEN tipo_gasto NOT IN ('c', 'f') THEN 'bad_type'
+  WHEN acti_proy NOT IN ('1', '2', '3') THEN 'bad_scope'
+  WHEN NOT ((tipo_gasto = 'c' AND regexp_full_match(codigo, '[0-9]{4}'))
+            OR (tipo_gasto = 'f' AND regexp_full_match(codigo, '[0-9]{2}'))) THEN 'bad_code'
+  WHEN pia IS NULL OR pim IS NULL OR certi IS NULL OR comp_anua IS NULL OR eje_aten_comp_men IS NULL
+       OR devengado IS NULL OR girado IS NULL THEN 'null_amount'
+  WHEN avance IS NULL THEN 'null_progress'
+END AS reason
+FROM budget_facts
+"""
+
+PROGRESS_CHECK_SQL = """
+SELECT id, avance, 100.0 * CAST(devengado AS DOUBLE) / CAST(pim AS DOUBLE) AS computed,
+       CAST(avance AS DOUBLE) - 100.0 * CAST(devengado AS DOUBLE) / CAST(pim AS DOUBLE) AS diff
+FROM budget_facts
+WHERE avance IS NOT NULL AND pim IS NOT NULL AND devengado IS NOT NULL AND pim > 0
+  AND abs(CAST(avance AS DOUBLE) - 100.0 * CAST(devengado AS DOUBLE) / CAST(pim AS DOUBLE)) > 0.05
+"""
+
+ORPHAN_FACT_PLACES_SQL = """
+WITH known AS (
+  SELECT 'R' AS nivel_gobierno, ubigeo FROM regional_mapping
+  UNION SELECT 'M', ubigeo FROM places WHERE level IN ('province', 'district') AND ubigeo IS NOT NULL
+)
+SELECT f.nivel_gobierno, f.ubigeo, count(*) AS n_rows FROM budget_facts f
+WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.nivel_gobierno = f.nivel_gobierno AND k.ubigeo = f.ubigeo)
+GROUP BY f.nivel_gobierno, f.ubigeo
+"""
+
+CODE_CATALOG_SQL = f"""
+WITH s AS (
+  SELECT tipo_gasto, codigo, descri, count(*) AS n FROM budget_facts
+  WHERE tipo_gasto IS NOT NULL AND codigo IS NOT NULL AND descri IS NOT NULL
+  GROUP BY tipo_gasto, codigo, descri
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY tipo_gasto, codigo ORDER BY n DESC, descri ASC) AS rn FROM s
+)
+SELECT tipo_gasto, codigo, max(CASE WHEN rn = 1 THEN descri END) AS descri, CAST(sum(n) AS BIGINT) AS n_rows,
+       count(*) AS n_variants,
+       count(DISTINCT upper(regexp_replace(descri, '^{_WS}+|{_WS}+$', '', 'g'))) AS n_normalized
+FROM r GROUP BY tipo_gasto, codigo
+"""
+
+DESCRIPTION_VARIANTS_SQL = f"""
+WITH s AS (
+  SELECT tipo_gasto, codigo, descri, count(*) AS n_rows FROM budget_facts WHERE descri IS NOT NULL
+  GROUP BY tipo_gasto, codigo, descri
+)
+SELECT tipo_gasto, codigo, descri, upper(regexp_replace(descri, '^{_WS}+|{_WS}+$', '', 'g')) AS normalized, n_rows
+FROM (SELECT *, count(*) OVER (PARTITION BY tipo_gasto, codigo) AS k FROM s) WHERE k >= 2
+"""
+
+SLICE_COMPLETENESS_SQL = """
+WITH have AS (
+  SELECT nivel_gobierno, ubigeo, anio,
+         list(DISTINCT tipo_gasto || acti_proy) FILTER (
+           WHERE tipo_gasto IN ('c', 'f') AND acti_proy IN ('1', '2', '3')) AS h
+  FROM budget_facts
+  WHERE nivel_gobierno IS NOT NULL AND ubigeo IS NOT NULL AND anio IS NOT NULL
+  GROUP BY nivel_gobierno, ubigeo, anio
+)
+SELECT nivel_gobierno, ubigeo, anio, CAST(len(coalesce(h, [])) AS INTEGER) AS n_slices,
+       list_sort(list_filter(['c1', 'c2', 'c3', 'f1', 'f2', 'f3'], lambda x: NOT list_contains(coalesce(h, []), x))) AS missing,
+       len(coalesce(h, [])) = 6 AS complete
+FROM have
+"""

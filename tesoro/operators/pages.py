@@ -186,3 +186,19 @@ def sample_pages_for_audit(pages: DataFrame, fraction: float = 0.01, seed: int =
         (F.col("_u") < fraction) | (F.col("page_id") == F.col("_first"))
     )
     return kept.select("page_id", "url", "kind", "status")
+
+
+# --- Reference SQL (DuckDB dialect) -----------------------------------------------------------
+
+LATEST_FETCH_PER_URL_SQL = """
+WITH n AS (SELECT url, count(DISTINCT page_id) AS n_fetches FROM report_pages GROUP BY url),
+r AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn FROM report_pages)
+SELECT r.url, r.page_id, r.fetched_at, r.html, n.n_fetches FROM r JOIN n ON r.url = n.url WHERE r.rn = 1
+"""
+
+STALE_URLS_SQL = """
+SELECT url, max(fetched_at) FILTER (WHERE html IS NOT NULL) AS last_ok_at, max(fetched_at) AS last_try_at
+FROM report_pages GROUP BY url
+HAVING max(fetched_at) FILTER (WHERE html IS NOT NULL) IS NULL
+    OR max(fetched_at) FILTER (WHERE html IS NOT NULL) < TIMESTAMP '2025-11-20 00:00:00'
+"""

@@ -116,3 +116,16 @@ def missing_reports(requests: DataFrame, pages: DataFrame) -> DataFrame:
         "level", "ubigeo", "gasto", "ap", "anio", "url",
         F.coalesce(F.col("n_failed"), F.lit(0)).alias("n_failed"),
     )
+
+
+# Reference SQL (DuckDB dialect) for ``place_hierarchy``.
+PLACE_HIERARCHY_SQL = """
+WITH p AS (
+  SELECT p.level, p.pliego, CASE WHEN p.level = 'region' THEN m.ubigeo ELSE p.ubigeo END AS ubigeo
+  FROM places p LEFT JOIN regional_mapping m ON p.pliego = m.pliego
+)
+SELECT level, pliego, ubigeo, substr(ubigeo, 1, 2) AS dept,
+       CASE WHEN length(ubigeo) >= 4 THEN substr(ubigeo, 3, 2) END AS prov,
+       CASE WHEN length(ubigeo) >= 6 THEN substr(ubigeo, 5, 2) END AS dist
+FROM p
+"""

@@ -239,3 +239,133 @@ def approx_top_spenders(facts: DataFrame, share: float = 0.015) -> DataFrame:
         F.col("devengado").cast("double") > F.lit(share) * F.col("_total").cast("double")
     )
     return heavy.select("anio", "nivel_gobierno", "ubigeo", F.col("devengado").alias("approx_dev"))
+
+
+# --- Reference SQL (DuckDB dialect) stating what the queries above return -----------------------
+
+_LATEST = """latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY nivel_gobierno, ubigeo, tipo_gasto, acti_proy, anio, codigo ORDER BY id DESC) AS rn
+    FROM budget_facts) WHERE rn = 1
+)"""
+
+_TOTALS = _LATEST + """, totals AS (
+  SELECT nivel_gobierno, ubigeo, anio, count(*) AS n_lines,
+         CAST(sum(coalesce(pia, 0)) AS BIGINT) AS pia, CAST(sum(coalesce(pim, 0)) AS BIGINT) AS pim,
+         CAST(sum(coalesce(devengado, 0)) AS BIGINT) AS devengado, CAST(sum(coalesce(girado, 0)) AS BIGINT) AS girado
+  FROM latest
+  WHERE tipo_gasto = 'c' AND acti_proy = '1' AND nivel_gobierno IS NOT NULL AND ubigeo IS NOT NULL
+    AND anio IS NOT NULL AND codigo IS NOT NULL
+  GROUP BY nivel_gobierno, ubigeo, anio
+)"""
+
+_RATES = _TOTALS + """, rates AS (
+  SELECT nivel_gobierno, ubigeo, anio, pim, devengado,
+         CASE WHEN pim <> 0 THEN CAST(devengado AS DOUBLE) / CAST(pim AS DOUBLE) END AS exec_rate,
+         CASE WHEN pim <> 0 THEN CAST(girado AS DOUBLE) / CAST(pim AS DOUBLE) END AS paid_rate
+  FROM totals
+)"""
+
+SPENDING_TOTALS_BY_LEVEL_YEAR_SQL = "WITH " + _TOTALS + " SELECT * FROM totals"
+
+EXECUTION_RATE_BY_PLACE_YEAR_SQL = "WITH " + _RATES + " SELECT * FROM rates"
+
+TOP_CODES_PER_PLACE_YEAR_SQL = "WITH " + _LATEST + """
+SELECT nivel_gobierno, ubigeo, tipo_gasto, anio, CAST(rank AS INTEGER) AS rank, codigo, devengado, pim FROM (
+  SELECT *, row_number() OVER (PARTITION BY nivel_gobierno, ubigeo, tipo_gasto, anio
+                               ORDER BY devengado DESC NULLS LAST, codigo ASC NULLS FIRST) AS rank
+  FROM latest WHERE acti_proy = '1') WHERE rank <= 5
+"""
+
+YEAR_OVER_YEAR_CHANGE_SQL = "WITH " + _LATEST + """
+SELECT l.nivel_gobierno, l.ubigeo, l.tipo_gasto, l.acti_proy, l.codigo, l.anio,
+       l.pim, p.pim AS prev_pim, l.pim - p.pim AS pim_change,
+       l.devengado, p.devengado AS prev_dev, l.devengado - p.devengado AS dev_change
+FROM latest l LEFT JOIN latest p
+  ON p.nivel_gobierno IS NOT DISTINCT FROM l.nivel_gobierno AND p.ubigeo IS NOT DISTINCT FROM l.ubigeo
+ AND p.tipo_gasto IS NOT DISTINCT FROM l.tipo_gasto AND p.acti_proy IS NOT DISTINCT FROM l.acti_proy
+ AND p.codigo IS NOT DISTINCT FROM l.codigo AND p.anio = l.anio - 1
+WHERE l.anio IS NOT NULL
+"""
+
+DISTRICT_RANK_IN_PROVINCE_SQL = "WITH " + _RATES + """
+SELECT substr(ubigeo, 1, 4) AS prov, anio, ubigeo, exec_rate,
+       CAST(rank() OVER (PARTITION BY substr(ubigeo, 1, 4), anio ORDER BY exec_rate DESC) AS INTEGER) AS rank,
+       count(*) OVER (PARTITION BY substr(ubigeo, 1, 4), anio) AS n_districts
+FROM rates
+WHERE nivel_gobierno = 'M' AND regexp_full_match(ubigeo, '[0-9]{6}') AND exec_rate IS NOT NULL
+"""
+
+SPENDING_CUBE_SQL = "WITH " + _LATEST + """
+SELECT nivel_gobierno, anio, tipo_gasto,
+       CAST(grouping(nivel_gobierno, anio, tipo_gasto) AS INTEGER) AS grouping_id,
+       count(*) AS n_rows, CAST(sum(coalesce(pim, 0)) AS BIGINT) AS pim,
+       CAST(sum(coalesce(devengado, 0)) AS BIGINT) AS devengado
+FROM latest
+WHERE acti_proy = '1' AND nivel_gobierno IS NOT NULL AND anio IS NOT NULL AND tipo_gasto IS NOT NULL
+GROUP BY CUBE (nivel_gobierno, anio, tipo_gasto)
+"""
+
+FUNCTION_SHARE_SQL = "WITH " + _LATEST + """
+SELECT nivel_gobierno, ubigeo, anio, codigo, devengado,
+       CASE WHEN sum(devengado) OVER w <> 0
+            THEN CAST(devengado AS DOUBLE) / CAST(sum(devengado) OVER w AS DOUBLE) END AS share
+FROM latest
+WHERE tipo_gasto = 'f' AND acti_proy = '1' AND devengado IS NOT NULL
+WINDOW w AS (PARTITION BY nivel_gobierno, ubigeo, anio)
+"""
+
+SCOPE_RECONCILIATION_SQL = "WITH " + _LATEST + """
+SELECT nivel_gobierno, ubigeo, tipo_gasto, anio, codigo,
+       max(CASE WHEN acti_proy = '1' THEN pim END) AS pim_all,
+       CAST(sum(CASE WHEN acti_proy IN ('2', '3') THEN coalesce(pim, 0) ELSE 0 END) AS BIGINT) AS pim_parts,
+       max(CASE WHEN acti_proy = '1' THEN devengado END) AS dev_all,
+       CAST(sum(CASE WHEN acti_proy IN ('2', '3') THEN coalesce(devengado, 0) ELSE 0 END) AS BIGINT) AS dev_parts,
+       (max(CASE WHEN acti_proy = '1' THEN pim END) IS NOT DISTINCT FROM
+          CAST(sum(CASE WHEN acti_proy IN ('2', '3') THEN coalesce(pim, 0) ELSE 0 END) AS BIGINT))
+       AND (max(CASE WHEN acti_proy = '1' THEN devengado END) IS NOT DISTINCT FROM
+          CAST(sum(CASE WHEN acti_proy IN ('2', '3') THEN coalesce(devengado, 0) ELSE 0 END) AS BIGINT)) AS ok
+FROM latest
+GROUP BY nivel_gobierno, ubigeo, tipo_gasto, anio, codigo
+HAVING bool_or(acti_proy = '1')
+"""
+
+CLASSIFICATION_RECONCILIATION_SQL = "WITH " + _LATEST + """
+SELECT nivel_gobierno, ubigeo, anio, acti_proy,
+       CAST(sum(CASE WHEN tipo_gasto = 'c' THEN coalesce(pim, 0) ELSE 0 END) AS BIGINT) AS pim_c,
+       CAST(sum(CASE WHEN tipo_gasto = 'f' THEN coalesce(pim, 0) ELSE 0 END) AS BIGINT) AS pim_f,
+       CAST(sum(CASE WHEN tipo_gasto = 'c' THEN coalesce(devengado, 0) ELSE 0 END) AS BIGINT) AS dev_c,
+       CAST(sum(CASE WHEN tipo_gasto = 'f' THEN coalesce(devengado, 0) ELSE 0 END) AS BIGINT) AS dev_f,
+       sum(CASE WHEN tipo_gasto = 'c' THEN coalesce(pim, 0) ELSE 0 END)
+         = sum(CASE WHEN tipo_gasto = 'f' THEN coalesce(pim, 0) ELSE 0 END)
+       AND sum(CASE WHEN tipo_gasto = 'c' THEN coalesce(devengado, 0) ELSE 0 END)
+         = sum(CASE WHEN tipo_gasto = 'f' THEN coalesce(devengado, 0) ELSE 0 END) AS ok
+FROM latest WHERE tipo_gasto IN ('c', 'f')
+GROUP BY nivel_gobierno, ubigeo, anio, acti_proy
+"""
+
+DISTRICT_PROVINCE_RECONCILIATION_SQL = "WITH " + _TOTALS + """
+SELECT substr(ubigeo, 1, 4) AS prov, anio,
+       max(CASE WHEN regexp_full_match(ubigeo, '[0-9]{4}') THEN pim END) AS prov_pim,
+       CAST(sum(CASE WHEN regexp_full_match(ubigeo, '[0-9]{6}') THEN pim END) AS BIGINT) AS dist_pim,
+       max(CASE WHEN regexp_full_match(ubigeo, '[0-9]{4}') THEN devengado END) AS prov_dev,
+       CAST(sum(CASE WHEN regexp_full_match(ubigeo, '[0-9]{6}') THEN devengado END) AS BIGINT) AS dist_dev,
+       count(CASE WHEN regexp_full_match(ubigeo, '[0-9]{6}') THEN 1 END) AS n_districts
+FROM totals
+WHERE nivel_gobierno = 'M' AND (regexp_full_match(ubigeo, '[0-9]{4}') OR regexp_full_match(ubigeo, '[0-9]{6}'))
+GROUP BY substr(ubigeo, 1, 4), anio
+"""
+
+OUTLIER_LINES_SQL = "WITH " + _LATEST + """, lines AS (
+  SELECT ubigeo, tipo_gasto, codigo, anio, pim, ln(CAST(pim AS DOUBLE)) AS x,
+         count(*) OVER (PARTITION BY tipo_gasto, codigo, anio) AS n
+  FROM latest WHERE acti_proy = '1' AND nivel_gobierno = 'M' AND pim > 0
+), med AS (
+  SELECT *, median(x) OVER (PARTITION BY tipo_gasto, codigo, anio) AS m FROM lines WHERE n >= 20
+), mad AS (
+  SELECT *, median(abs(x - m)) OVER (PARTITION BY tipo_gasto, codigo, anio) AS d FROM med
+)
+SELECT ubigeo, tipo_gasto, codigo, anio, pim, (x - m) / d AS score
+FROM mad WHERE d > 0 AND abs(x - m) > 5 * d
+"""

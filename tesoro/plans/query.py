@@ -39,7 +39,7 @@ def budget_execution(facts: DataFrame, ubigeo: str | None, tipo_gasto: str | Non
         F.col("nivel_gobierno").alias("tipo_gobierno"),
         F.col("codigo").alias("code"),
         F.col("descri").alias("descr"),
-        F.col("acti_proy").cast("int").alias("tip_act_proy"),
+        F.col("acti_proy").try_cast("int").alias("tip_act_proy"),
         F.col("pim"),
         F.col("devengado").alias("dev"),
         F.col("girado").alias("gir"),
@@ -62,7 +62,7 @@ def register_budget_execution_function(spark: SparkSession, facts_view: str,
                        tip_act_proy INT, pim BIGINT, dev BIGINT, gir BIGINT)
         RETURN
           SELECT DISTINCT CAST(anio AS SMALLINT) AS ano_eje, nivel_gobierno AS tipo_gobierno,
-                 codigo AS code, descri AS descr, CAST(acti_proy AS INT) AS tip_act_proy,
+                 codigo AS code, descri AS descr, TRY_CAST(acti_proy AS INT) AS tip_act_proy,
                  pim, devengado AS dev, girado AS gir
           FROM {facts_view}
           WHERE anio BETWEEN {int(first)} AND {int(last)}
@@ -79,3 +79,13 @@ def budget_execution_sql(spark: SparkSession, facts: DataFrame, ubigeo: str, tip
     name = register_budget_execution_function(spark, view)
     return spark.sql(f"SELECT * FROM {name}(:ubigeo, :tipo) ORDER BY ano_eje DESC",
                      args={"ubigeo": ubigeo, "tipo": tipo_gasto})
+
+
+# Reference SQL (DuckDB dialect): the lines of the capital province by budget category.
+BUDGET_EXECUTION_CAPITAL_SQL = """
+SELECT DISTINCT CAST(anio AS SMALLINT) AS ano_eje, nivel_gobierno AS tipo_gobierno, codigo AS code,
+       descri AS descr, TRY_CAST(acti_proy AS INTEGER) AS tip_act_proy, pim, devengado AS dev, girado AS gir
+FROM budget_facts
+WHERE anio BETWEEN 2016 AND 2023 AND ubigeo = '1401' AND tipo_gasto = 'c'
+ORDER BY ano_eje DESC
+"""
