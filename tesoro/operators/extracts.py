@@ -100,7 +100,7 @@ def union_slices(pages: DataFrame) -> DataFrame:
     parsed = parse_pages(latest.select("page_id", "url", "fetched_at", "html")).where("has_table")
     rows = compact_rows(parsed)
     rows = rows.withColumn("place", url_place(F.col("url"))).withColumn("_slice", slice_order(F.col("url")))
-    numbered = number_within(rows, ["place"], ["_slice", "page_id", "row_no"])
+    numbered = number_within(rows, ["place"], ["_slice", "page_id"], ["row_no"])
     return numbered.select("place", "ordinal", *EXTRACT_FIELDS)
 
 
@@ -123,7 +123,8 @@ def merge_records(existing: DataFrame, new: DataFrame, keys: list[str]) -> DataF
         cond = term if cond is None else cond & term
     added = first_new.join(existing, cond, "left_anti")
     n_existing = existing.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    numbered_new = number_within(added, keys, ["_order"], out="_k")
+    added = added.withColumn("_fetched", F.col("_order.fetched_at")).withColumn("_page", F.col("_order.page_id"))
+    numbered_new = number_within(added, keys, ["_fetched", "_page"], ["_order"], out="_k")
     cond_n = None
     for k in keys:
         term = numbered_new[k].eqNullSafe(n_existing[k])
@@ -138,8 +139,7 @@ def merge_records(existing: DataFrame, new: DataFrame, keys: list[str]) -> DataF
 
 def sort_records(records: DataFrame, keys: list[str], ordinal: str = "ordinal") -> DataFrame:
     """Stable sort of each group's records by (t, c) as strings, nulls first; adds ``position``."""
-    order = [F.col("t").asc_nulls_first(), F.col("c").asc_nulls_first(), F.col(ordinal)]
-    return number_within(records, keys, order, out="position")
+    return number_within(records, keys, ["t", "c"], [ordinal], out="position")
 
 
 def sort_extract(records: DataFrame) -> DataFrame:

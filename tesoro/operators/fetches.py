@@ -2,8 +2,8 @@
 
 The open year (2025) is fetched repeatedly and its amounts grow. These
 operators order the usable fetches of each address and compare or total them.
-Ordering uses the distributed numbering of ``ordering.number_within`` over
-page metadata, so a much-refetched address is not sorted inside one task.
+Fetches are numbered per address with a window over page metadata only
+(address, time, id): even a much-refetched address sorts a few bytes per fetch.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tesoro.functions import urls as U
 from tesoro.functions.values import typed_row
-from tesoro.operators.ordering import number_within
+from pyspark.sql import Window
 from tesoro.operators.pages import distinct_pages, parse_pages, status_of
 
 OPEN_YEAR = 2025
@@ -33,8 +33,8 @@ def ok_pages_with_rows(pages: DataFrame, kinds=("fact", "extract")) -> DataFrame
 def numbered_fetches(ok: DataFrame) -> DataFrame:
     """1-based fetch number of each usable page among the usable fetches of its address."""
     meta = ok.select("page_id", "url", "fetched_at")
-    numbered = number_within(meta, ["url"], ["fetched_at", "page_id"], out="_k")
-    return numbered.select("page_id", (F.col("_k") + 1).cast("int").alias("fetch_no"))
+    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    return meta.select("page_id", F.row_number().over(order).cast("int").alias("fetch_no"))
 
 
 def execution_curve(pages: DataFrame, year: int = OPEN_YEAR) -> DataFrame:

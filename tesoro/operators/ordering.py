@@ -1,16 +1,21 @@
 """Numbering rows within groups without gathering a group into one task.
 
 ``row_number() over (partition by g order by o)`` sends every row of a group
-to one task. Extract files are numbered per place, and one place (the
-capital) can hold a large share of all records, so this module numbers rows
-the way a distributed sort does: rows are range-partitioned on (group, order),
-so a large group is split across many tasks; each task counts its rows per
-group; a small table of per-(task, group) counts gives every task the number
-of rows of its group that sort before it; and each row's number is that
-offset plus its index inside its task.
-
-The order columns must make the order total within a group (include a unique
-key), so a rerun of any task reproduces the same numbers.
+to one task. Extract records are numbered per place, and one place (the
+capital) can hold a large share of all records, so numbering is done in two
+levels instead:
+
+1. The order is split into a coarse part (for example scope and code, or the
+   fetch a record came from) and a fine part (the row within it). Rows are
+   counted per (group, coarse key) with a map-side partial aggregate.
+2. A running sum over those counts, one row per coarse key, gives every
+   coarse bucket the number of rows of its group that sort before it. This
+   window sees one row per bucket, not one per record.
+3. Each row's number is that offset plus its ``row_number`` inside its
+   (group, coarse key) bucket, a window over a much smaller partition.
+
+The fine order must be total within a bucket (include a unique key), so any
+rerun of a task gives the same numbers.
 """
 
 from __future__ import annotations
@@ -19,36 +24,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_within(df: DataFrame, keys: list[str], order: list, out: str = "ordinal",
-                  partitions: int | None = None) -> DataFrame:
-    """Adds ``out``: the 0-based position of each row within its ``keys`` group, by ``order``."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [
-        (F.col(o) if isinstance(o, str) else o) for o in order
-    ]
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    ranged = ranged.withColumn("_task", F.spark_partition_id()).withColumn(
-        "_seq", F.monotonically_increasing_id()
-    )
-    # Task ids and sequence numbers are only meaningful for one materialisation of the
-    # sorted rows, and both branches below read them, so the rows are checkpointed once.
-    ranged = ranged.checkpoint()
-    # One row per (task, group): at most tasks + groups rows, whatever the data volume.
-    counts = ranged.groupBy("_task", *keys).agg(
-        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    before = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = ranged.alias("r").join(offsets.alias("o"), _cond(keys), "inner")
-    numbered = joined.select(
-        "r.*", (F.col("r._seq") - F.col("o._first") + F.col("o._before")).cast("int").alias(out)
-    )
-    return numbered.drop("_task", "_seq")
-
-
-def _cond(keys: list[str]):
-    cond = F.col("r._task") == F.col("o._task")
-    for k in keys:
-        cond = cond & F.col(f"r.{k}").eqNullSafe(F.col(f"o.{k}"))
-    return cond
+def _cols(cols) -> list:
+    return [F.col(c) if isinstance(c, str) else c for c in cols]
+
+
+def number_within(df: DataFrame, keys: list[str], coarse: list[str], fine: list, out: str = "ordinal",
+                  coarse_order: list | None = None) -> DataFrame:
+    """Adds ``out``: the 0-based position of each row in its ``keys`` group, ordered by coarse then fine.
+
+    ``coarse`` names the bucket columns; ``coarse_order`` optionally gives their
+    sort expressions (default ascending, nulls first).
+    """
+    bucket = keys + coarse
+    counts = df.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n"))
+    order = coarse_order or [F.col(c).asc_nulls_first() for c in coarse]
+    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    cond = None
+    for c in bucket:
+        term = F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}"))
+        cond = term if cond is None else cond & term
+    joined = df.alias("_l").join(offsets.alias("_r"), cond, "inner").select("_l.*", F.col("_r._before"))
+    inner = Window.partitionBy(*bucket).orderBy(*_cols(fine))
+    return joined.withColumn(out, (F.col("_before") + F.row_number().over(inner) - 1).cast("int")).drop("_before")

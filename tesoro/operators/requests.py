@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesoro.functions import urls as U
-from tesoro.operators.joins import attach_pages, checked_broadcast
+from tesoro.operators.joins import attach_pages, broadcast_subset, checked_broadcast
 from tesoro.schemas import AP_VALUES, GASTO_VALUES
 
 DEFAULT_FACT_YEARS = tuple(range(2016, 2025))
@@ -109,7 +109,7 @@ def missing_reports(requests: DataFrame, pages: DataFrame) -> DataFrame:
         F.max("has_html").alias("_has_body"),
         F.count_distinct(F.when(~F.col("has_html"), F.col("page_id"))).alias("n_failed"),
     )
-    joined = requests.join(checked_broadcast(per_url), "url", "left")
+    joined = requests.join(broadcast_subset(per_url), "url", "left")
     asks_none = F.coalesce(F.col("url").contains("&7=None&"), F.lit(False))
     missing = joined.where(~F.coalesce(F.col("_has_body"), F.lit(False)) | asks_none)
     return missing.select(
