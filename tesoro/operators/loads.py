@@ -199,8 +199,9 @@ def errors_of(requests: DataFrame, loads: DataFrame) -> DataFrame:
         "level", "url", F.lit(None).cast("bigint").alias("page_id"), "ubigeo", "gasto", "ap", "anio",
         F.lit("no_entity_code").alias("reason"), F.lit(None).cast("int").alias("row_no"),
     )
-    with_body = loads.where(F.col("status") != "failed_fetch").select(*REQUEST_COLUMNS).distinct()
-    keys = ["level", "pliego", "ubigeo", "gasto", "ap", "anio"]
+    # Fetchable requests always have an address, so (level, url) identifies them without null keys.
+    keys = ["level", "url"]
+    with_body = loads.where(F.col("status") != "failed_fetch").select(*keys).distinct()
     no_page = fetchable(requests).join(
         broadcast_subset(with_body.select(*keys)), keys, "left_anti"
     ).select(
