@@ -44,8 +44,8 @@ def pairs_of(parsed: DataFrame) -> DataFrame:
 
 def directory_pairs(pages: DataFrame) -> DataFrame:
     """Pairs of every distinct listing page: page_id, row_no, prov, ubigeo, entity_code."""
-    parsed = distinct_pages(parse_pages(directory_pages(pages)).where("has_table"))
-    return pairs_of(parsed.select("page_id", "url", "cells"))
+    parsed = distinct_pages(parse_pages(directory_pages(pages)).select("page_id", "url", "cells"))
+    return pairs_of(parsed)
 
 
 def last_listing_wins(pairs: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def build_directory(pages: DataFrame, places: DataFrame, mapping: DataFrame,
     urls = provinces.select(U.directory_url(base, F.col("dept"), F.col("prov"), F.lit(year)).alias("url"))
     wanted = pages.join(checked_broadcast(urls.distinct()), "url", "left_semi")
     newest = latest_fetch_per_url(wanted)
-    parsed = parse_pages(newest.select("page_id", "url", "fetched_at", "html")).where("has_table")
+    parsed = parse_pages(newest.select("page_id", "url", "fetched_at", "html"))
     return last_listing_wins(pairs_of(parsed.select("page_id", "url", "cells")))
 
 

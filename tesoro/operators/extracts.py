@@ -49,8 +49,9 @@ def compact_rows(parsed: DataFrame) -> DataFrame:
     ))
     with_records = parsed.withColumn("_recs", records)
     valid = ~F.exists(F.col("_recs"), lambda r: r["p"].isNull() | r["d"].isNull() | r["i"].isNull())
-    ok = with_records.where(valid)
-    rows = ok.select("*", F.explode("_recs").alias("_r")).drop("_recs", "cells")
+    # Records of pages with a non-numeric amount are nulled rather than filtered, so the
+    # record expressions are not re-evaluated inside a pushed-down filter.
+    rows = with_records.select("*", F.explode(F.when(valid, F.col("_recs"))).alias("_r")).drop("_recs", "cells")
     return rows.select(
         *[c for c in rows.columns if c != "_r"],
         F.col("_r.row_no").cast("int").alias("row_no"),
@@ -68,8 +69,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
 def compact_records(pages: DataFrame) -> DataFrame:
     """Compact records of every distinct extract page that has a Data table."""
-    parsed = distinct_pages(parse_pages(extract_pages(pages)).where("has_table"))
-    rows = compact_rows(parsed.select("page_id", "url", "fetched_at", "has_table", "cells"))
+    parsed = distinct_pages(parse_pages(extract_pages(pages)).select("page_id", "url", "fetched_at", "has_table", "cells"))
+    rows = compact_rows(parsed)
     return rows.select("page_id", "row_no", *EXTRACT_FIELDS)
 
 
@@ -97,7 +98,7 @@ def union_slices(pages: DataFrame) -> DataFrame:
     from tesoro.operators.pages import latest_fetch_per_url
 
     latest = latest_fetch_per_url(extract_pages(pages)).where(F.col("html").isNotNull())
-    parsed = parse_pages(latest.select("page_id", "url", "fetched_at", "html")).where("has_table")
+    parsed = parse_pages(latest.select("page_id", "url", "fetched_at", "html"))
     rows = compact_rows(parsed)
     rows = rows.withColumn("place", url_place(F.col("url"))).withColumn("_slice", slice_order(F.col("url")))
     numbered = number_within(rows, ["place"], ["_slice", "page_id"], ["row_no"])

@@ -21,13 +21,13 @@ OPEN_YEAR = 2025
 
 def ok_pages_with_rows(pages: DataFrame, kinds=("fact", "extract")) -> DataFrame:
     """Distinct usable pages of the given kinds with their strictly typed stride rows."""
-    parsed = status_of(parse_pages(pages)).where((F.col("status") == "ok") & F.col("kind").isin(*kinds))
+    parsed = distinct_pages(status_of(parse_pages(pages)).select("page_id", "url", "fetched_at", "kind", "status", "groups"))
+    parsed = parsed.where((F.col("status") == "ok") & F.col("kind").isin(*kinds))
     tipo = U.tipo_gasto(U.gasto_of(F.col("url")))
-    typed = parsed.select(
+    return parsed.select(
         "page_id", "url", "fetched_at", "kind",
         F.transform("groups", lambda g, i: typed_row(g, tipo, "strict", "fixed").withField("row_no", i)).alias("rows"),
     )
-    return distinct_pages(typed)
 
 
 def numbered_fetches(ok: DataFrame) -> DataFrame:

@@ -163,8 +163,11 @@ def level_code(level: Column) -> Column:
 
 def facts_of(loads: DataFrame) -> DataFrame:
     """Fact rows of accepted pages: page_id, row_no and the 15 fact columns."""
-    ok = loads.where(F.col("status") == "ok").select(
-        "page_id", "level", "ubigeo", "gasto", "ap", "anio", F.explode("rows").alias("r")
+    # Rows of rejected pages are nulled, not filtered: a filter on the status would be
+    # pushed below the typing projection and type every row a second time.
+    ok = loads.select(
+        "page_id", "level", "ubigeo", "gasto", "ap", "anio",
+        F.explode(F.when(F.col("status") == "ok", F.col("rows"))).alias("r"),
     )
     return ok.select(
         "page_id", F.col("r.row_no").cast("int").alias("row_no"),

@@ -4,6 +4,12 @@ Parsing is narrow: each page's HTML is reduced to its cell list by JVM-side
 expressions right after the scan, and the HTML column is dropped before any
 shuffle. A page stored twice (same ``page_id``) is the same record twice, so
 de-duplication happens on the compact parsed form, never on raw HTML.
+
+Filters on parsed values (has a table, status) are applied after that
+de-duplication: the optimizer pushes a filter through a projection by
+substituting the projected expressions, which would run the regex parse again
+inside the filter, but it does not push filters on aggregated columns below
+the aggregate.
 """
 
 from __future__ import annotations
@@ -78,8 +84,8 @@ def distinct_pages(parsed: DataFrame) -> DataFrame:
 
 def page_cells(pages: DataFrame) -> DataFrame:
     """page_id and the cells of its first Data table, for every page that has one."""
-    parsed = parse_pages(pages).where("has_table").select("page_id", "cells")
-    return distinct_pages(parsed)
+    parsed = distinct_pages(parse_pages(pages).select("page_id", "has_table", "cells"))
+    return parsed.where("has_table").select("page_id", "cells")
 
 
 def with_stride_groups(parsed: DataFrame) -> DataFrame:
@@ -94,7 +100,7 @@ def page_rows_stride(pages: DataFrame) -> DataFrame:
 
 def page_rows_by_tr(pages: DataFrame) -> DataFrame:
     """Each ``tr`` after the first of each page's Data table, with its first ten cells and a status."""
-    parsed = distinct_pages(parse_page_rows(pages).where("has_table").select("page_id", "tr_cells"))
+    parsed = distinct_pages(parse_page_rows(pages).select("page_id", "has_table", "tr_cells")).where("has_table")
     rows = parsed.select("page_id", F.posexplode("tr_cells").alias("row_no", "raw"))
     stripped = F.transform(F.col("raw"), H.strip_space)
     return rows.where("row_no > 0").select(
@@ -153,10 +159,10 @@ def latest_fetch_per_url(pages: DataFrame) -> DataFrame:
 def truncated_reports(pages: DataFrame) -> DataFrame:
     """Pages asked with the 400-row page size whose stride row count reached 400."""
     parsed = parse_pages(pages.where(F.col("url").contains("psize=400")))
-    grouped = parsed.where("has_table").select(
-        "page_id", "url", F.floor(F.size("cells") / 10).cast("int").alias("n_rows")
+    grouped = parsed.select(
+        "page_id", "url", F.coalesce(F.floor(F.size("cells") / 10), F.lit(0)).cast("int").alias("n_rows")
     )
-    return distinct_pages(grouped.where("n_rows >= 400"))
+    return distinct_pages(grouped).where("n_rows >= 400")
 
 
 def stale_urls(pages: DataFrame, as_of: dt.datetime = dt.datetime(2025, 12, 20),

@@ -190,12 +190,16 @@ def stream_execution_snapshot(spark: SparkSession, stream: DataFrame, table_root
                               year: int = OPEN_YEAR) -> None:
     """Per open-year fact address, the totals of its newest usable fetch, upserted per micro-batch."""
     pages = stream.where(U.year_of(F.col("url")) == str(year))
-    status = status_of(parse_pages(pages)).where((F.col("status") == "ok") & (F.col("kind") == "fact"))
-    totals = page_totals(status)
+    status = status_of(parse_pages(pages))
+    usable = (F.col("status") == "ok") & (F.col("kind") == "fact")
+    totals = page_totals(status.withColumn("groups", F.when(usable, F.col("groups")))) \
+        .withColumn("_usable", F.col("pim_total").isNotNull())
+    # Unusable pages get a null ordering, which max_by ignores; filtering them instead would
+    # re-run the parse inside the pushed-down filter.
     newest = totals.groupBy("url").agg(
         F.max_by(F.struct("page_id", "fetched_at", "pim_total", "dev_total"),
-                 F.struct("fetched_at", "page_id")).alias("n"))
-    snapshot = newest.select(
+                 F.when(F.col("_usable"), F.struct("fetched_at", "page_id"))).alias("n"))
+    snapshot = newest.where(F.col("n").isNotNull()).select(
         "url", "n.page_id", "n.fetched_at", "n.pim_total", "n.dev_total",
         F.when(F.col("n.pim_total") != 0,
                F.col("n.dev_total").cast("double") / F.col("n.pim_total").cast("double")).alias("exec_rate"),
