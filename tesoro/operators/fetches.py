@@ -2,8 +2,8 @@
 
 The open year (2025) is fetched repeatedly and its amounts grow. These
 operators order the usable fetches of each address and compare or total them.
-Fetches are numbered per address with a window over page metadata only
-(address, time, id): even a much-refetched address sorts a few bytes per fetch.
+Fetches are numbered per address from page metadata only (address, time, id),
+in two levels so that a much-refetched address is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tesoro.functions import urls as U
 from tesoro.functions.values import typed_row
-from pyspark.sql import Window
+from tesoro.operators.ordering import number_within
 from tesoro.operators.pages import distinct_pages, parse_pages, status_of
 
 OPEN_YEAR = 2025
@@ -31,16 +31,21 @@ def ok_pages_with_rows(pages: DataFrame, kinds=("fact", "extract")) -> DataFrame
 
 
 def numbered_fetches(ok: DataFrame) -> DataFrame:
-    """1-based fetch number of each usable page among the usable fetches of its address."""
-    meta = ok.select("page_id", "url", "fetched_at")
-    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    return meta.select("page_id", F.row_number().over(order).cast("int").alias("fetch_no"))
+    """1-based fetch number of each usable page among the usable fetches of its address.
+
+    Numbered in two levels (fetch day, then time within the day), so an address
+    fetched very often is not sorted whole inside one task.
+    """
+    meta = ok.select("page_id", "url", "fetched_at", F.to_date("fetched_at").alias("_day"))
+    numbered = number_within(meta, ["url"], ["_day"], ["fetched_at", "page_id"], out="_k")
+    return numbered.select("page_id", (F.col("_k") + 1).cast("int").alias("fetch_no"))
 
 
 def execution_curve(pages: DataFrame, year: int = OPEN_YEAR) -> DataFrame:
     """Per usable fact page of the open year: budget and accrued totals and the fetch number."""
     candidates = pages.where(U.year_of(F.col("url")) == str(year))
-    ok = ok_pages_with_rows(candidates, kinds=("fact",))
+    # Totals and fetch numbers both read the parsed pages: parse once.
+    ok = ok_pages_with_rows(candidates, kinds=("fact",)).checkpoint()
     totals = ok.select(
         "page_id", "url", "fetched_at",
         F.aggregate("rows", F.lit(0).cast("bigint"), lambda acc, r: acc + r["pim"]).alias("pim_total"),
@@ -56,7 +61,8 @@ def execution_curve(pages: DataFrame, year: int = OPEN_YEAR) -> DataFrame:
 
 def fetch_changes(pages: DataFrame) -> DataFrame:
     """Lines whose budget or accrued amount changed since the previous usable fetch of the address."""
-    ok = ok_pages_with_rows(pages)
+    # Line amounts and fetch numbers both read the parsed pages: parse once.
+    ok = ok_pages_with_rows(pages).checkpoint()
     fetch_no = numbered_fetches(ok)
     rows = ok.select("page_id", "url", "fetched_at", F.explode("rows").alias("r"))
     first_of_code = rows.groupBy("page_id", "url", "fetched_at", F.col("r.codigo").alias("codigo")).agg(
