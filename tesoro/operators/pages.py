@@ -27,28 +27,13 @@ from tesoro.functions.values import row_is_strictly_typed
 PAGE_STATUSES = ["no_page", "no_table", "no_cells", "no_rows", "bad_value", "ok"]
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Spreads a page table read in fewer tasks than there are cores over all cores.
-
-    Parsing is CPU-bound; a small table stored as one file would otherwise be
-    parsed by a single task. A large table already arrives in many splits and
-    is left alone, so its bodies are never shuffled.
-    """
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def parse_pages(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per stored record: whether it has a body and a Data table, and the table's cells.
 
     Output columns: page_id, url, fetched_at, has_html, has_table, cells, plus ``keep``.
     ``cells`` is null when the page has no Data table.
     """
-    table = spread(pages).select(
+    table = pages.select(
         "page_id", "url", "fetched_at", *keep,
         F.col("html").isNotNull().alias("has_html"),
         H.data_table(F.col("html")).alias("_table"),
@@ -62,7 +47,7 @@ def parse_pages(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def parse_page_rows(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per stored record: the Data table's ``tr`` rows, each as its list of unstripped cell texts."""
-    table = spread(pages).select(
+    table = pages.select(
         "page_id", "url", "fetched_at", *keep,
         F.col("html").isNotNull().alias("has_html"),
         H.data_table(F.col("html")).alias("_table"),

@@ -19,8 +19,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """A table scanned in fewer splits than there are cores, spread round-robin over all cores.
+
+    Page parsing is CPU-bound; a small table stored as one file would otherwise
+    be parsed by one task. A large table already arrives in many splits and is
+    returned unchanged, so its bodies are not shuffled. Only a plain file scan
+    is inspected here, which runs nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def report_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "report_pages")
+    """Stored report pages; a table smaller than one split per core is spread over all cores."""
+    return spread_small_scan(read_table(spark, folder, "report_pages"))
 
 
 def budget_facts(spark: SparkSession, folder: str) -> DataFrame:
