@@ -105,9 +105,6 @@ def union_slices(pages: DataFrame) -> DataFrame:
     return numbered.select("place", "ordinal", *EXTRACT_FIELDS)
 
 
-_EQ_FIELDS = EXTRACT_FIELDS
-
-
 def merge_records(existing: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Existing records in order, then new ones not equal in all eight fields to one already kept.
 
