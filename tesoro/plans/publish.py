@@ -92,8 +92,13 @@ def existing_extract_records(extract_files: DataFrame, level: str) -> DataFrame:
 
 def merged_extract(level: str, pages: DataFrame, places: DataFrame, mapping: DataFrame,
                    directory: DataFrame | None, extract_files: DataFrame | None,
-                   year: int = EXTRACT_YEAR, base: str = U.DEFAULT_BASE, full_refresh: bool = False):
-    """The sorted records of every requested place of a level, plus slice errors and the places to write."""
+                   year: int = EXTRACT_YEAR, base: str = U.DEFAULT_BASE, full_refresh: bool = False,
+                   require_complete: bool = False):
+    """The sorted records of every requested place of a level, plus slice errors and the places to write.
+
+    A failed slice is skipped and reported; with ``require_complete`` a place
+    with any failed slice is withheld entirely (no records, no file).
+    """
     requests = extract_requests(level, places, mapping, directory, year, base)
     slices = new_extract_records(requests, pages)
     requested = requests.select("place").distinct()
@@ -105,7 +110,13 @@ def merged_extract(level: str, pages: DataFrame, places: DataFrame, mapping: Dat
     merged = merge_records(existing, slices.records, ["place"])
     ordered = sort_records(merged, ["place"], "ordinal")
     write_places = slices.good_places if full_refresh else requested
-    return ordered.select("place", "position", *EXTRACT_FIELDS), slices.slice_errors, write_places
+    ordered = ordered.select("place", "position", *EXTRACT_FIELDS)
+    if require_complete:
+        # One row per failed slice at most: bounded by the request grid.
+        failed = broadcast_subset(slices.slice_errors.select("place").distinct())
+        ordered = ordered.join(failed, "place", "left_anti")
+        write_places = write_places.join(failed, "place", "left_anti")
+    return ordered, slices.slice_errors, write_places
 
 
 def _number_text(col: str) -> F.Column:

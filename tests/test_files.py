@@ -134,3 +134,16 @@ def test_extract_files_round_trip(spark):
     back = publish.read_published(spark, out).orderBy("position").collect()
     assert [(r.place, r.c, r.p) for r in back] == [("613", "0001", 12345678.0), ("613", "03", 1.0)]
     assert set(EXTRACT_FIELDS) <= set(back[0].asDict())
+
+
+def test_require_complete_withholds_places_with_failed_slices(spark, sf001):
+    from tesoro.plans.catalog import _directory
+    from tesoro.sources import tables as TB
+
+    args = ("province", TB.report_pages(spark, sf001), TB.places(spark, sf001),
+            TB.regional_mapping(spark, sf001), _directory(spark, sf001), TB.extract_files(spark, sf001))
+    records, errors, places = publish.merged_extract(*args)
+    strict, _, strict_places = publish.merged_extract(*args, require_complete=True)
+    failed = {r.place for r in errors.collect()}
+    assert {r.place for r in strict.collect()} == {r.place for r in records.collect()} - failed
+    assert {r.place for r in strict_places.collect()} == {r.place for r in places.collect()} - failed
