@@ -15,6 +15,7 @@ from tesoro.functions import urls as U
 from tesoro.functions.values import typed_row
 from tesoro.operators.ordering import number_within
 from tesoro.operators.pages import distinct_pages, parse_pages, status_of
+from tesoro.session import checkpointed
 
 OPEN_YEAR = 2025
 
@@ -45,7 +46,7 @@ def execution_curve(pages: DataFrame, year: int = OPEN_YEAR) -> DataFrame:
     """Per usable fact page of the open year: budget and accrued totals and the fetch number."""
     candidates = pages.where(U.year_of(F.col("url")) == str(year))
     # Totals and fetch numbers both read the parsed pages: parse once.
-    ok = ok_pages_with_rows(candidates, kinds=("fact",)).checkpoint()
+    ok = checkpointed(ok_pages_with_rows(candidates, kinds=("fact",)))
     totals = ok.select(
         "page_id", "url", "fetched_at",
         F.aggregate("rows", F.lit(0).cast("bigint"), lambda acc, r: acc + r["pim"]).alias("pim_total"),
@@ -62,7 +63,7 @@ def execution_curve(pages: DataFrame, year: int = OPEN_YEAR) -> DataFrame:
 def fetch_changes(pages: DataFrame) -> DataFrame:
     """Lines whose budget or accrued amount changed since the previous usable fetch of the address."""
     # Line amounts and fetch numbers both read the parsed pages: parse once.
-    ok = ok_pages_with_rows(pages).checkpoint()
+    ok = checkpointed(ok_pages_with_rows(pages))
     fetch_no = numbered_fetches(ok)
     rows = ok.select("page_id", "url", "fetched_at", F.explode("rows").alias("r"))
     first_of_code = rows.groupBy("page_id", "url", "fetched_at", F.col("r.codigo").alias("codigo")).agg(

@@ -25,7 +25,7 @@ from tesoro.operators.joins import broadcast_subset, checked_broadcast
 from tesoro.operators.loads import FACT_OUTPUT_COLUMNS
 from tesoro.plans import csv_io, ingest, publish, query, refresh, resume, sinks
 from tesoro.schemas import EXTRACT_FIELDS, FACT_COLUMNS
-from tesoro.session import new_run_dir
+from tesoro.session import new_run_dir, checkpointed
 from tesoro.sources import tables as TB
 from tesoro.sources.files import read_directory_json as _read_directory_json
 from tesoro.sources.files import read_extract_json as _read_extract_json
@@ -304,7 +304,7 @@ def _publish_levels(spark, folder, full_refresh: bool):
     for level, sub in publish.LEVEL_FOLDERS.items():
         records, errors, write_places = publish.merged_extract(
             level, pages, places, mapping, directory, files, full_refresh=full_refresh)
-        records = records.checkpoint()
+        records = checkpointed(records)
         publish.write_extract_files(records, write_places, f"{out}/json/{sub}", replace_all=full_refresh)
         errors.write.mode("overwrite").parquet(f"{out}/slice_errors/level={level}")
         results.append(publish.read_published(spark, f"{out}/json/{sub}"))
@@ -389,7 +389,7 @@ def _all_errors(spark, folder) -> DataFrame:
     for level in ("region", "province", "district"):
         result = ingest.load_level(level, pages, places, mapping, directory if level == "district" else None)
         # Errors read the parsed load in several branches; parse once.
-        result = ingest.LoadResult(result.requests, result.loads.checkpoint())
+        result = ingest.LoadResult(result.requests, checkpointed(result.loads))
         errors = result.errors if errors is None else errors.unionByName(result.errors)
     return errors
 
@@ -429,7 +429,7 @@ def load_csv_facts(spark, folder):
     """Loads the export files that pass validation; rejected files and the table total are reported."""
     exports = TB.csv_exports(spark, folder)
     out = new_run_dir(spark, "csv-load")
-    rows = csv_io.csv_fact_rows(exports).checkpoint()
+    rows = checkpointed(csv_io.csv_fact_rows(exports))
     rows.select(*FACT_COLUMNS).write.mode("append").partitionBy("anio").parquet(f"{out}/facts")
     csv_io.csv_file_validation(exports).where(F.col("status") != "ok").write.mode("overwrite") \
         .parquet(f"{out}/rejected_files")

@@ -26,6 +26,7 @@ from tesoro.functions import urls as U
 from tesoro.operators.loads import FACT_OUTPUT_COLUMNS, audit_of, errors_of, facts_of, page_loads
 from tesoro.operators.requests import DEFAULT_FACT_YEARS, grid_columns, request_grid
 from tesoro.plans import sinks
+from tesoro.session import checkpointed
 
 
 @dataclass
@@ -75,11 +76,11 @@ def run_load(result: LoadResult, out_dir: str, loaded_at: dt.datetime | None = N
     Returns the load id and the output folders.
     """
     load_id = uuid.uuid4().hex
-    checkpointed = LoadResult(result.requests, result.loads.checkpoint())
-    sinks.append_facts(checkpointed.facts, f"{out_dir}/facts", load_id)
-    sinks.append_errors(checkpointed.errors, f"{out_dir}/page_errors")
+    done = LoadResult(result.requests, checkpointed(result.loads))
+    sinks.append_facts(done.facts, f"{out_dir}/facts", load_id)
+    sinks.append_errors(done.errors, f"{out_dir}/page_errors")
     if with_audit:
-        sinks.append_audit(checkpointed.audit(loaded_at or dt.datetime.now()), f"{out_dir}/load_audit")
+        sinks.append_audit(done.audit(loaded_at or dt.datetime.now()), f"{out_dir}/load_audit")
     return {"load_id": load_id, "facts": f"{out_dir}/facts", "page_errors": f"{out_dir}/page_errors",
             "load_audit": f"{out_dir}/load_audit" if with_audit else None}
 

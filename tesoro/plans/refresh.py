@@ -20,6 +20,7 @@ from tesoro.operators.directory import build_directory
 from tesoro.operators.requests import place_hierarchy
 from tesoro.plans import ingest, publish, sinks
 from tesoro.sources.files import read_directory_json
+from tesoro.session import checkpointed
 
 SUMMARY_SCHEMA = "step string, level string, n_requests bigint, n_pages bigint, n_rows bigint, n_errors bigint"
 
@@ -37,12 +38,12 @@ def full_refresh_run(spark: SparkSession, pages: DataFrame, places: DataFrame, m
         provinces = place_hierarchy(places.where(F.col("level") == "province"), mapping)
         n_listings = provinces.select(U.directory_url(U.DEFAULT_BASE, F.col("dept"), F.col("prov"),
                                                       F.lit(2025)).alias("url")).distinct().count()
-        directory = build_directory(pages, places, mapping).checkpoint()
+        directory = checkpointed(build_directory(pages, places, mapping))
         directory_path = f"{out_dir}/json/distritos.json"
         publish.write_directory_file(directory, directory_path)
         summary.append(("build_directory", None, n_listings, _listing_pages(pages, provinces),
                         directory.count(), 0))
-        written = read_directory_json(publish.read_directory_file(spark, directory_path), directory_path).checkpoint()
+        written = checkpointed(read_directory_json(publish.read_directory_file(spark, directory_path), directory_path))
 
         # 2-4. facts
         for level in ("region", "province", "district"):
@@ -58,9 +59,9 @@ def full_refresh_run(spark: SparkSession, pages: DataFrame, places: DataFrame, m
         for level, sub in publish.LEVEL_FOLDERS.items():
             records, slice_errors, write_places = publish.merged_extract(
                 level, pages, places, mapping, written, extract_files)
-            records = records.checkpoint()
+            records = checkpointed(records)
             publish.write_extract_files(records, write_places, f"{out_dir}/json/{sub}", replace_all=False)
-            slice_errors = slice_errors.checkpoint()
+            slice_errors = checkpointed(slice_errors)
             slice_errors.write.mode("overwrite").parquet(f"{out_dir}/slice_errors/level={level}")
             reqs = publish.extract_requests(level, places, mapping, written)
             used = pages.join(reqs.select("url"), "url", "left_semi").where(F.col("html").isNotNull()) \

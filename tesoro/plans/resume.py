@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tesoro.operators.loads import FACT_OUTPUT_COLUMNS
 from tesoro.plans import ingest
 from tesoro.sources import fs
+from tesoro.session import checkpointed
 
 
 class LoadInterrupted(RuntimeError):
@@ -52,7 +53,7 @@ def resumable_district_ingest(spark: SparkSession, pages: DataFrame, places: Dat
     if not fs.exists(spark, f"{staged}/facts/_SUCCESS") or not fs.exists(spark, f"{staged}/audit/_SUCCESS") \
             or not fs.exists(spark, f"{staged}/errors/_SUCCESS"):
         result = ingest.load_level("district", pages, places, mapping, directory, place_filter=place_filter)
-        loads = result.loads.checkpoint()
+        loads = checkpointed(result.loads)
         done = ingest.LoadResult(result.requests, loads)
         done.facts.withColumn("bucket", _bucket(F.col("page_id"), n_buckets)).write.mode("overwrite") \
             .partitionBy("bucket").parquet(f"{staged}/facts")

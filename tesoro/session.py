@@ -61,3 +61,13 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared work root for one run of a job."""
     return f"{work_root(spark)}/tesoro-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the session's checkpoint folder, making sure the session has one.
+
+    Cuts the lineage of a result that later steps read more than once, so it
+    is computed once and survives the loss of the executors that computed it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -24,6 +24,7 @@ from tesoro.functions import urls as U
 from tesoro.functions.values import typed_row
 from tesoro.plans import sinks
 from tesoro.sources import fs
+from tesoro.session import checkpointed
 
 PAGES_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
@@ -78,7 +79,7 @@ def stream_page_ingest(spark: SparkSession, stream: DataFrame, requests: DataFra
             seen = spark.read.parquet(*[f"{seen_root}/{d}" for d in earlier])
             pages = pages.join(seen, "page_id", "left_anti")
         matched = pages.join(checked_broadcast(wanted), "url", "inner")
-        loads = stride_loads(matched).checkpoint()
+        loads = checkpointed(stride_loads(matched))
         facts_of(loads).write.mode("overwrite").parquet(f"{facts_root}/batch={batch_id}")
         page_errors = errors_of(wanted.limit(0), loads).where(F.col("page_id").isNotNull())
         page_errors.write.mode("overwrite").parquet(f"{errors_root}/batch={batch_id}")
