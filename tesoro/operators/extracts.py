@@ -19,6 +19,7 @@ from tesoro.functions.values import compact_amount
 from tesoro.operators.ordering import number_within
 from tesoro.operators.pages import distinct_pages, parse_pages
 from tesoro.schemas import EXTRACT_FIELDS
+from tesoro.sources.files import READ_EXTRACT_JSON_SQL
 
 
 def extract_scope(url: Column) -> Column:
@@ -144,3 +145,13 @@ def sort_extract(records: DataFrame) -> DataFrame:
     """Records of each extract file re-ordered by (t, c) as strings, keeping file order on ties."""
     out = sort_records(records.withColumnRenamed("position", "_pos"), ["file_path"], "_pos")
     return out.select("file_path", "position", *EXTRACT_FIELDS)
+
+
+# Reference SQL (DuckDB dialect) for ``sort_extract``.
+SORT_EXTRACT_SQL = "WITH recs AS (" + READ_EXTRACT_JSON_SQL + """)
+SELECT file_path,
+       CAST(row_number() OVER (PARTITION BY file_path ORDER BY t ASC NULLS FIRST, c ASC NULLS FIRST, position) - 1
+            AS INTEGER) AS position,
+       a, g, op, c, p, d, i, t
+FROM recs
+"""

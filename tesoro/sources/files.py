@@ -104,3 +104,18 @@ def csv_fields(record: Column) -> Column:
 
 
 FACT_CSV_HEADER = ";".join(FACT_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for ``read_extract_json``: valid JSON arrays only, one row per element.
+READ_EXTRACT_JSON_SQL = r"""
+WITH f AS (SELECT file_path, body FROM extract_files WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+e AS (SELECT file_path, t.i AS position, json_extract(body, '$[' || t.i || ']') AS r
+      FROM f, range(CAST(json_array_length(body) AS BIGINT)) AS t(i))
+SELECT file_path, regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\.json$', '') AS place,
+       CAST(position AS INTEGER) AS position,
+       json_extract_string(r, '$.a') AS a, json_extract_string(r, '$.g') AS g,
+       json_extract_string(r, '$.op') AS op, json_extract_string(r, '$.c') AS c,
+       CAST(json_extract(r, '$.p') AS DOUBLE) AS p, CAST(json_extract(r, '$.d') AS DOUBLE) AS d,
+       CAST(json_extract(r, '$.i') AS DOUBLE) AS i, json_extract_string(r, '$.t') AS t
+FROM e
+"""

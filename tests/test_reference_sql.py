@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
+from tesoro.operators import extracts as X
 from tesoro.operators import facts as FQ
 from tesoro.operators import pages as P
 from tesoro.operators import requests as R
 from tesoro.operators import spending as S
 from tesoro.plans import catalog as C
 from tesoro.plans import query as Q
+from tesoro.sources import files as FS
 
 CASES = {
     "count_facts": (C.count_facts, FQ.COUNT_FACTS_SQL),
@@ -40,6 +42,8 @@ CASES = {
     "place_hierarchy": (C.place_hierarchy, R.PLACE_HIERARCHY_SQL),
     "latest_fetch_per_url": (C.latest_fetch_per_url, P.LATEST_FETCH_PER_URL_SQL),
     "stale_urls": (C.stale_urls, P.STALE_URLS_SQL),
+    "read_extract_json": (C.read_extract_json, FS.READ_EXTRACT_JSON_SQL),
+    "sort_extract": (C.sort_extract, X.SORT_EXTRACT_SQL),
 }
 
 
