@@ -119,3 +119,17 @@ SELECT file_path, regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\.js
        CAST(json_extract(r, '$.i') AS DOUBLE) AS i, json_extract_string(r, '$.t') AS t
 FROM e
 """
+
+
+# Reference SQL (DuckDB dialect) for ``read_directory_json`` of the current directory file:
+# one row per key, the value of its last occurrence.
+READ_DIRECTORY_JSON_SQL = r"""
+WITH f AS (SELECT body FROM directory_files WHERE file_path = 'json/distritos.json' AND json_valid(body)),
+m AS (
+  SELECT regexp_extract_all(body, '"([^"\\]*)"\s*:\s*("[^"\\]*"|[^,}\s]+)', 1) AS ks,
+         regexp_extract_all(body, '"([^"\\]*)"\s*:\s*("[^"\\]*"|[^,}\s]+)', 2) AS vs
+  FROM f
+),
+e AS (SELECT ks[i] AS k, vs[i] AS v, i FROM m, range(1, len(ks) + 1) AS t(i))
+SELECT k AS ubigeo, trim(arg_max(v, i), '"') AS entity_code FROM e GROUP BY k
+"""

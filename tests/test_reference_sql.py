@@ -43,6 +43,7 @@ CASES = {
     "latest_fetch_per_url": (C.latest_fetch_per_url, P.LATEST_FETCH_PER_URL_SQL),
     "stale_urls": (C.stale_urls, P.STALE_URLS_SQL),
     "read_extract_json": (C.read_extract_json, FS.READ_EXTRACT_JSON_SQL),
+    "read_directory_json": (C.read_directory_json, FS.READ_DIRECTORY_JSON_SQL),
     "sort_extract": (C.sort_extract, X.SORT_EXTRACT_SQL),
 }
 
