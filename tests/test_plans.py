@@ -35,3 +35,17 @@ def test_page_status_has_no_python_and_one_shuffle(spark, sf001, capsys):
     assert "EvalPython" not in plan
     # Only the de-duplication of page copies (and the spreading of a small input) shuffle.
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_query_prunes_year_partitions_of_loaded_facts(spark, sf001, capsys, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tesoro.plans import sinks
+
+    facts = TB.budget_facts(spark, sf001).limit(200).withColumn("page_id", F.lit(1).cast("long")) \
+        .withColumn("row_no", F.lit(0))
+    target = str(tmp_path / "facts")
+    sinks.append_facts(facts, target, "test-load")
+    plan = plan_of(query.budget_execution(sinks.read_facts(spark, target), "1401", "c"), capsys)
+    partition_filters = [line for line in plan.splitlines() if "PartitionFilters" in line][0]
+    assert "anio" in partition_filters and "2016" in partition_filters
