@@ -5,13 +5,19 @@ Each job is a function of ``(spark, folder)`` and returns its whole result.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tesoro.llm.cross_entropy import scored
+from tesoro.llm.merge_dropout import decoded, encoded
+from tesoro.llm.ordinal_quality import graded
 from tesoro.llm.packing import checksum, default_tokenizer, pack
+from tesoro.llm.piecewise_hash import compare_neighbours
+from tesoro.llm.rule_cascade import judged
 from tesoro.llm.simhash_neighbours import near_duplicate_groups
 from tesoro.llm.substring_dedup import remove_repeated_passages
 from tesoro.llm.suffix_dedup import remove_repeats
@@ -70,3 +76,39 @@ def piece_checksums(pieces: DataFrame) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host and path, the rule that fits, and the verdict by it or by the character models."""
     return judge(table(spark, folder, "pages"), URL_RULES)
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what the quality rules measure, and whether they keep it."""
+    out = judged(table(spark, folder, "documents").select("doc_id", "text"))
+    return out.select("doc_id", "measures.*", "base_failed", "kept")
+
+
+def piecewise_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its piecewise fingerprint, and how alike that is to those of the next document and of a half-overwritten text."""
+    return compare_neighbours(table(spark, folder, "documents"))
+
+
+def ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """``labels`` as grades: 0 toxic, 1 poor, 2 good; null where a label that decides is missing."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, F.when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2))
+    return table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the expected grade (0 toxic, 1 poor, 2 good), the chance of a good one, and whether that is over one half."""
+    out = graded(table(spark, folder, "documents"), ratings(spark, folder))
+    return out.select("doc_id", "expected_grade", "at_least", F.col("at_least")[1].alias("good"), (F.col("at_least")[1] > 0.5).alias("kept"))
+
+
+def merge_dropout_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in SentencePiece ids with a tenth of the merges left out, and a digest of what the ids decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    out = decoded(encoded(table(spark, folder, "documents"), model, rate=0.1, seed=1), model, text_col="decoded")
+    return out.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much better a model of documents rated good predicts its words than one of all documents."""
+    good = ratings(spark, folder).filter("grade = 2")
+    return scored(table(spark, folder, "documents"), good)

@@ -13,6 +13,7 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tesoro.llm.arrays import blocks, list_column
+from tesoro.llm.arrays import blocks, list_column, ramp
+from tesoro.llm.vocabulary import WordNumbers
 
 PIECE = "id {kind}, start bigint, length bigint, ids array<int>, doc_tokens bigint, sequence_id bigint, offset bigint, tier bigint, step_group bigint"
 
@@ -28,42 +30,36 @@ PIECE = "id {kind}, start bigint, length bigint, ids array<int>, doc_tokens bigi
 class WordEncoder:
     """Token ids of texts by a tokenizer whose words don't depend on each other, with a bounded store of words seen."""
 
-    def __init__(self, path: str, most_words: int = 200_000) -> None:
+    def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.most_words = most_words
-        self.clear()
+        self.words = WordNumbers(self.learn, self.forget, most=1_000_000)
+        self.forget()
 
-    def clear(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.ids = np.zeros(1 << 20, dtype=np.int32)
-        self.ends = [0]
+    def forget(self) -> None:
+        self.ids, self.ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
+
+    def learn(self, words: list[bytes]) -> None:
+        codes = [code.ids for code in self.tokenizer.encode_batch([word.decode() for word in words], add_special_tokens=False)]
+        self.ids = np.concatenate([self.ids, *(np.array(ids, dtype=np.int32) for ids in codes)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in codes], dtype=np.int64)])
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        words = [text.split() for text in texts]
-        if len(self.number) > self.most_words:
-            self.clear()
-        new = list({word for own in words for word in own if word not in self.number})
-        for word, code in zip(new, self.tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)):
-            ids = code.ids
-            end = self.ends[-1] + len(ids)
-            if end > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), dtype=np.int32)])
-            self.ids[self.ends[-1]: end] = ids
-            self.number[word] = len(self.ends) - 1
-            self.ends.append(end)
-        ends, known = np.array(self.ends), self.number.__getitem__
         out = []
-        for own in words:
-            which = np.fromiter(map(known, own), dtype=np.int64, count=len(own))
-            sizes = ends[which + 1] - ends[which]
-            last = np.cumsum(sizes)
-            out.append(self.ids[np.arange(last[-1] if len(last) else 0) + np.repeat(ends[which] - last + sizes, sizes)])
+        for which in self.words.of(texts):
+            sizes = self.ends[which + 1] - self.ends[which]
+            out.append(self.ids[np.repeat(self.ends[which], sizes) + ramp(sizes)])
         return out
 
 
+@lru_cache(maxsize=1)
+def encoder_for(tokenizer_path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that words are looked up once."""
+    return WordEncoder(tokenizer_path)
+
+
 class Packer:
     """Packs the documents of one task. ``put`` and ``close`` return full sequences: a tier and its pieces.
 
@@ -131,7 +127,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_i
     kind = docs.schema[id_col].dataType.simpleString()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(tokenizer_path), Packer(list(tiers))
+        encoder, packer = encoder_for(tokenizer_path), Packer(list(tiers))
         number = TaskContext.get().partitionId() << 32
         made = dict.fromkeys(tiers, 0)
         held: dict[int, list] = {}  # waiting documents: id, tokens, and how many of them are still to be packed

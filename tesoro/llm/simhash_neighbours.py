@@ -10,15 +10,16 @@ compares those in full. So the pairs found are exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from tesoro.llm.arrays import U, blocks, runs_of_sums
+from tesoro.llm.arrays import U, runs_of_sums
 from tesoro.llm.components import connected_components
 from tesoro.session import checkpointed
 
@@ -27,31 +28,31 @@ LEAF = 48
 UPPER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
-def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
-    """``id_col`` and ``fingerprint``, a 64-bit SimHash as a signed number."""
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh64_intdigest
-        for batch in blocks(batches, "text", 1 << 20):
-            hashes, counts = [], []
-            for text in batch.column("text"):
-                words = (text.as_buffer().to_pybytes() if text.is_valid else b"").translate(UPPER).split()
-                if len(words) > shingle:
-                    grams = map(b" ".join, zip(*(words[k:] for k in range(shingle))))
-                else:
-                    grams = [b" ".join(words)] if words else []
-                before = len(hashes)
-                hashes.extend([digest(gram, 42) for gram in grams])
-                counts.append(len(hashes) - before)
-            counts = np.array(counts)
-            bits = np.unpackbits(np.array(hashes, dtype="<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-            majority = runs_of_sums(bits, counts) * 2 > counts[:, None]
-            prints = np.packbits(majority, axis=1, bitorder="little").view("<u8")[:, 0]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(sketch, f"id {kind}, fingerprint bigint").withColumnRenamed("id", id_col)
+def sketch_of(shingle: int) -> Callable[[Column], Column]:
+    """The 64-bit SimHash of a text column, as a signed number."""
+
+    @F.arrow_udf(LongType())
+    def sketch(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in parts:
+            yield pa.array(np.concatenate([sketches(texts[k: k + 256], shingle) for k in range(0, len(texts), 256)] or [np.zeros(0, dtype=np.int64)]))
+
+    return sketch
+
+
+def sketches(texts: pa.Array, shingle: int) -> np.ndarray:
+    digest = xxhash.xxh64_intdigest
+    hashes: list[int] = []
+    counts = []
+    for text in texts.cast(pa.binary()).fill_null(b"").to_pylist():
+        words = text.translate(UPPER).split()
+        grams = map(b" ".join, zip(*(words[k:] for k in range(shingle)))) if len(words) > shingle else [b" ".join(words)] if words else []
+        before = len(hashes)
+        hashes.extend([digest(gram, 42) for gram in grams])
+        counts.append(len(hashes) - before)
+    counts = np.array(counts)
+    bits = np.unpackbits(np.array(hashes, dtype="<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    majority = runs_of_sums(bits, counts) * 2 > counts[:, None]
+    return np.packbits(majority, axis=1, bitorder="little").view("<i8")[:, 0]
 
 
 class Node:
@@ -160,6 +161,14 @@ def join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             root[:] = root[root]
 
 
+def grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, most_bits: int) -> DataFrame:
+    """``id, row, fingerprint, root``: rows of the same group have the same root. ``row`` is a hash of id and text."""
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"), sketch_of(shingle)(F.col(text_col)).alias("fingerprint"))
+    prints = checkpointed(rows)
+    return prints.join(connected_components(links(prints, most_bits)).withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "id", "row", "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, most_bits: int = 2) -> DataFrame:
     """``id_col``, ``fingerprint`` (16 hex digits) and ``component_id``, the least id reachable over close fingerprints.
 
@@ -167,11 +176,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     words without ASCII white space, repeats counted); fewer words than a
     shingle make one, and a text without words or a null has fingerprint 0,
     linked like any other. Texts link at ``most_bits`` different bits or fewer.
-    Repeated rows stay and share a component; null ids never name one. Other columns are dropped.
+    Repeated rows stay and share a component; null ids never name one unless it has no other. Other columns are dropped.
+    """
+    rows = grouped(docs, id_col, text_col, shingle, most_bits)
+    named = rows.join(rows.groupBy("root").agg(F.min("id").alias("component_id")), "root")
+    return named.select(F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, most_bits: int = 2) -> DataFrame:
+    """One row of ``docs`` for each group of near copies, with its columns: that with the least id, a null id last.
+
+    Groups are those of ``near_duplicate_groups``.
     """
-    prints = checkpointed(fingerprints(docs, id_col, text_col, shingle))
-    least = prints.groupBy("fingerprint").agg(F.min(id_col).alias("least"))
-    groups = connected_components(links(prints, most_bits)).withColumnRenamed("node", "fingerprint")
-    whole = checkpointed(least.join(groups, "fingerprint", "left").select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
-    named = whole.join(whole.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(id_col, F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    best = grouped(docs, id_col, text_col, shingle, most_bits).groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("x"))
+    whole = docs.select(F.struct("*").alias("doc"), F.xxhash64(id_col, text_col).alias("row"))
+    return whole.join(best.select("x.row"), "row", "left_semi").dropDuplicates(["row"]).select("doc.*")

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tesoro.llm.arrays import U, blocks, chunks, flat, gram_hashes, list_column, mixed, ramp, span_hashes
 from tesoro.llm.routing import SENT, bucket_count, runs, send, settled
@@ -134,7 +135,9 @@ def repeat_intervals(common: np.ndarray, before: np.ndarray) -> list[tuple[int,
 
     ``before`` is that byte, or -1 where a piece starts, which differs from all.
     """
-    found = []
+    found: list[tuple[int, int, int]] = []
+    if not len(common):
+        return found
     stack = [[0, 0, -1]]  # common prefix, first suffix, byte before or -1
     previous = before.tolist()
     for i, shared in enumerate([*common.tolist()[1:], 0], 1):
@@ -253,40 +256,57 @@ def repeat_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                        F.col("x.groups").alias("group"))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
-                   whole_characters: bool = False) -> DataFrame:
+def cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array, whole_characters: bool) -> pa.StructArray:
+    """Each text without the bytes of its spans, with their numbers."""
+    data, offsets = flat(texts)
+    removed = np.zeros(len(data) + 1, dtype=np.int32)
+    base = np.repeat(offsets[:-1], starts.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    np.add.at(removed, base + np.asarray(starts.flatten()), 1)
+    np.add.at(removed, base + np.asarray(ends.flatten()), -1)
+    removed = np.cumsum(removed[:-1]) > 0
+    if whole_characters and len(data):
+        first = np.flatnonzero(data & 0xC0 != 0x80)
+        removed = np.repeat(np.logical_and.reduceat(removed, first), np.diff(np.append(first, len(data))))
+    begins = removed & ~np.concatenate([[False], removed])[: len(removed)]
+    borders = offsets[:-1][offsets[:-1] < len(data)]
+    begins[borders] = removed[borders]
+    gone = np.concatenate([[0], np.cumsum(removed)])[offsets]
+    spans = np.concatenate([[0], np.cumsum(begins)])[offsets]
+    kept = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets - gone), pa.py_buffer(data[~removed])])
+    columns = [pa.array(np.diff(offsets)), pa.array(np.diff(gone)), pa.array(np.diff(spans)), kept.cast(pa.binary())]
+    return pa.StructArray.from_arrays(columns, ["n_bytes", "n_removed", "n_spans", "kept"])
+
+
+def cut(docs: DataFrame, id_col: str, text_col: str, length: int, whole_characters: bool) -> DataFrame:
+    """``doc``, a struct of the columns of ``docs``, and ``cut``: ``n_bytes, n_removed, n_spans, kept``."""
+
+    @F.arrow_udf(StructType.fromDDL("n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
+    def spans_out(parts: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in parts:
+            slices = [cut_out(*(x[k: k + 1000] for x in columns), whole_characters) for k in range(0, len(columns[0]), 1000)]
+            yield pa.concat_arrays(slices) if slices else cut_out(*columns, whole_characters)
+
+    whole = docs.select(F.struct("*").alias("doc"), F.xxhash64(id_col, text_col).alias("row"))
+    found = whole.join(repeats(_keyed(docs, id_col, text_col), length), "row", "left")
+    return found.select("doc", spans_out(F.col("doc")[text_col], "starts", "ends").alias("cut"))
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
     """Each text without the bytes of strings of ``length`` bytes that start anywhere else as well.
 
     All occurrences go, the first included, and texts are judged as they came.
     Returns ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal runs
-    removed) and ``kept`` (binary); other columns are dropped.
-    ``whole_characters`` leaves a character that a span covers in part, so that
-    ``kept`` is valid UTF-8. A null text is empty; repeated rows repeat each
-    other's strings.
+    removed) and ``kept`` (binary, as a span may end inside a character); other columns
+    are dropped. A null text is empty; repeated rows repeat each other's strings.
     """
-    rows = _keyed(docs, id_col, text_col)
+    slim = docs.select(id_col, text_col)
+    return cut(slim, id_col, text_col, length, whole_characters=False).select(F.col("doc")[id_col].alias(id_col), "cut.*")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
-            data, offsets = flat(batch.column("text"))
-            removed = np.zeros(len(data) + 1, dtype=np.int64)
-            marks = batch.column("starts")
-            base = np.repeat(offsets[:-1], marks.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            np.add.at(removed, base + np.asarray(marks.flatten()), 1)
-            np.add.at(removed, base + np.asarray(batch.column("ends").flatten()), -1)
-            removed = np.cumsum(removed[:-1]) > 0
-            if whole_characters:
-                first = np.flatnonzero(data & 0xC0 != 0x80)
-                if len(first):
-                    removed = np.repeat(np.logical_and.reduceat(removed, first), np.diff(np.append(first, len(data))))
-            starts = removed & ~np.concatenate([[False], removed[:-1]])
-            starts[offsets[:-1][offsets[:-1] < len(data)]] = removed[offsets[:-1][offsets[:-1] < len(data)]]
-            gone = np.concatenate([[0], np.cumsum(removed)])[offsets]
-            spans = np.concatenate([[0], np.cumsum(starts)])[offsets]
-            kept = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets - gone), pa.py_buffer(data[~removed])])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(offsets)), pa.array(np.diff(gone)), pa.array(np.diff(spans)),
-                                              kept.cast(pa.binary())], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    out = rows.join(repeats(rows, length), "row", "left").mapInArrow(cut, f"id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-    return out.withColumnRenamed("id", id_col)
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
+    """``docs`` with what ``remove_repeats`` finds cut out of the texts, but for characters that a span covers in part.
+
+    All rows and columns stay; a null text becomes empty.
+    """
+    out = cut(docs, id_col, text_col, length, whole_characters=True)
+    return out.select(F.col("doc").withField(f"`{text_col}`", F.col("cut.kept").cast("string")).alias("doc")).select("doc.*")
