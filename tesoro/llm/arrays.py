@@ -54,7 +54,7 @@ def chunks(offsets: np.ndarray, most: int = 1 << 18) -> Iterator[tuple[int, int]
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """``BASE ** i`` and ``BASE ** -i`` modulo 2**64 for ``i < n``."""
     if len(_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
+        size = 1 << int(n - 1).bit_length()
         for k, base in enumerate((BASE, INVERSE)):
             steps = np.full(size, base, dtype=U)
             steps[0] = 1
@@ -72,12 +72,26 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each slice ``data[start:end]``, equal for equal bytes."""
-    up, down = powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=U)
-    np.cumsum((data.astype(U) + U(1)) * up[:-1], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * down[starts])
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, most: int = 1 << 18) -> np.ndarray:
+    """A 64-bit hash of each slice ``data[start:end]``, equal for equal bytes.
+
+    Works on stretches of about ``most`` bytes, so that memory doesn't follow the size of ``data``.
+    """
+    if len(starts) and (starts[1:] < starts[:-1]).any():
+        order = np.argsort(starts)
+        out = np.empty(len(starts), dtype=U)
+        out[order] = span_hashes(data, starts[order], ends[order], most)
+        return out
+    out = np.empty(len(starts), dtype=U)
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data) + most, most)), len(starts)))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        low, high = starts[a], max(ends[a:b].max(), starts[b - 1])
+        up, down = powers(high - low + 1)
+        sums = np.zeros(high - low + 1, dtype=U)
+        np.cumsum((data[low:high].astype(U) + U(1)) * up[:-1], out=sums[1:])
+        first, last = starts[a:b] - low, ends[a:b] - low
+        out[a:b] = (sums[last] - sums[first]) * down[first]
+    return mixed(out)
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -123,3 +137,14 @@ def runs_of_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     if some.any():
         out[some] = np.add.reduceat(values, (np.cumsum(counts) - counts)[some], axis=0, dtype=np.int32)
     return out
+
+
+def binary_column(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """An Arrow binary column of the raw bytes of consecutive slices of ``values``."""
+    ends = np.concatenate([[0], np.cumsum(lengths)]) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def raw_values(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values of a column that ``binary_column`` made, in one array."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)

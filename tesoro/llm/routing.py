@@ -18,9 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesoro.llm.arrays import U, list_column
+from tesoro.llm.arrays import U, binary_column, list_column, raw_values
 
-SENT = "bucket int, keys array<bigint>, rows array<bigint>, ranks array<bigint>, places array<int>"
+#: ``keys`` and ``lows`` hold a number for each occurrence, the others one for each run of occurrences in a row of the corpus.
+SENT = "bucket int, keys binary, lows binary, rows binary, ranks binary, highs binary, sizes binary"
+#: When an occurrence of a key counts as repeated: a smaller rank has the key, another rank has it, or it simply occurs again.
+LATER, OTHER, AGAIN = "later", "other", "again"
 FOUND = "row bigint, places array<int>"
 
 
@@ -42,44 +45,56 @@ def extremes(keys: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.repeat(np.minimum.reduceat(ranks, first), sizes), np.repeat(np.maximum.reduceat(ranks, first), sizes)
 
 
-def send(keys: np.ndarray, rows: np.ndarray, ranks: np.ndarray, places: np.ndarray, buckets: int,
-         later_only: bool) -> pa.RecordBatch:
-    """Occurrences of one block as one row for each bucket.
+def send(keys: np.ndarray, rows: np.ndarray, ranks: np.ndarray, places: np.ndarray, buckets: int, mode: str) -> pa.RecordBatch:
+    """Occurrences of one block, in the order of their rows and places, as one row for each bucket.
 
-    ``later_only``: an occurrence counts as repeated if a smaller rank has the
-    key; otherwise, if any other rank has it.
+    Ranks are one for each row of the corpus. But for ``LATER``, whose answers are
+    final, only 32 bits of the keys are sent: a bucket is small enough for few keys
+    to be mistaken for another.
     """
-    order = np.argsort(keys, kind="stable")
-    keys, rows, ranks, places = keys[order], rows[order], ranks[order], places[order]
-    least, most = extremes(keys, ranks)
-    known = ranks > least if later_only else (ranks > least) & (ranks < most)
+    own = np.arange(len(keys)) if mode == AGAIN else ranks
+    order = np.argsort(keys)
+    least, most = extremes(keys[order], own[order])
+    known = np.empty(len(keys), dtype=bool)
+    known[order] = own[order] > least if mode == LATER else (own[order] > least) & (own[order] < most)
     bucket = ((keys >> U(32)) * U(buckets) >> U(32)).astype(np.int64)
     bucket[known] = -1 - rows[known] % buckets
+    keys = np.where(known, U(0), keys)
     order = np.argsort(bucket, kind="stable")
-    bucket = bucket[order]
+    bucket, keys, rows, ranks, places = (x[order] for x in (bucket, keys, rows, ranks, places))
+    high = places >> 16
+    fresh = np.ones(len(bucket), dtype=bool)
+    fresh[1:] = (bucket[1:] != bucket[:-1]) | (rows[1:] != rows[:-1]) | (high[1:] != high[:-1])
+    run = np.flatnonzero(fresh)
+    sizes = np.diff(np.append(run, len(bucket)))
     first = runs(bucket)
-    sizes = np.diff(np.append(first, len(bucket)))
-    columns = [list_column(x[order], sizes) for x in (keys.view(np.int64), rows, ranks, places.astype(np.int32))]
-    return pa.RecordBatch.from_arrays([pa.array(bucket[first].astype(np.int32)), *columns], ["bucket", "keys", "rows", "ranks", "places"])
+    each, parts = np.diff(np.append(first, len(bucket))), np.diff(np.append(np.searchsorted(run, first), len(run)))
+    keys = keys if mode == LATER else keys.astype(np.uint32)
+    columns = [binary_column(keys, each), binary_column(places.astype(np.uint16), each)]
+    columns += [binary_column(x, parts) for x in (rows[run], ranks[run], high[run].astype(np.int32), sizes.astype(np.int32))]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[first].astype(np.int32)), *columns], ["bucket", "keys", "lows", "rows", "ranks", "highs", "sizes"])
 
 
-def settle(table: pa.Table, later_only: bool) -> pa.Table:
+def settle(table: pa.Table, mode: str) -> pa.Table:
     """The repeated occurrences of one bucket: for each row of the corpus, the places that have them."""
-    keys, rows, ranks, places = (np.concatenate([np.zeros(0, kind), *(np.asarray(c.flatten()) for c in table.column(x).chunks)]).astype(kind)
-                                 for x, kind in (("keys", np.int64), ("rows", np.int64), ("ranks", np.int64), ("places", np.int32)))
+    sizes = raw_values(table.column("sizes"), np.int32)
+    rows, ranks = (np.repeat(raw_values(table.column(x), np.int64), sizes) for x in ("rows", "ranks"))
+    places = np.repeat(raw_values(table.column("highs"), np.int32), sizes) << 16 | raw_values(table.column("lows"), np.uint16).astype(np.int32)
     if table.column("bucket")[0].as_py() >= 0:
-        order = np.argsort(keys, kind="stable")
+        keys = raw_values(table.column("keys"), U if mode == LATER else np.uint32)
+        ranks = np.arange(len(keys)) if mode == AGAIN else ranks
+        order = np.argsort(keys)
         keys, rows, ranks, places = keys[order], rows[order], ranks[order], places[order]
         least, most = extremes(keys, ranks)
-        again = ranks > least if later_only else least < most
+        again = ranks > least if mode == LATER else least < most
         rows, places = rows[again], places[again]
-    order = np.argsort(rows, kind="stable")
+    order = np.argsort(rows)
     rows, places = rows[order], places[order]
     first = runs(rows)
     return pa.table({"row": rows[first], "places": list_column(places, np.diff(np.append(first, len(rows))))})
 
 
-def settled(sent: DataFrame, later_only: bool) -> DataFrame:
+def settled(sent: DataFrame, mode: str) -> DataFrame:
     """``row, places``: every place of a row whose key is repeated."""
-    found = sent.groupBy("bucket").applyInArrow(lambda table: settle(table, later_only), FOUND)
+    found = sent.groupBy("bucket").applyInArrow(lambda table: settle(table, mode), FOUND)
     return found.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tesoro.llm.arrays import BASE, U, blocks, chunks, flat, mixed, powers, ramp, span_hashes, word_spans
-from tesoro.llm.routing import SENT, bucket_count, send, settled
+from tesoro.llm.routing import LATER, OTHER, SENT, bucket_count, send, settled
 
 PERIOD = 7
 COVER = np.array([0, 1, 3])  # every difference modulo 7 is that of two of these
@@ -72,8 +72,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             place = ramp(counts)
             of = np.repeat(np.arange(len(counts)), counts)
             at = np.flatnonzero(np.isin(place % PERIOD, COVER) & (place + anchor <= counts[of]) & (counts[of] >= window))
-            row, doc = (np.asarray(batch.column(x)) for x in ("row", "id"))
-            yield send(_phrases(words, at, anchor), row[of[at]], doc[of[at]], place[at], buckets, later_only=False)
+            row = np.asarray(batch.column("row"))[of[at]]
+            yield send(_phrases(words, at, anchor), row, row, place[at], buckets, OTHER)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -89,7 +89,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             of = np.repeat(np.arange(len(counts)), counts)
             at = np.flatnonzero((np.cumsum(near[:-1]) > 0) & (place + window <= counts[of]))
             row, doc = (np.asarray(batch.column(x)) for x in ("row", "id"))
-            yield send(_phrases(words, at, window), row[of[at]], doc[of[at]], place[at], buckets, later_only=True)
+            yield send(_phrases(words, at, window), row[of[at]], doc[of[at]], place[at], buckets, LATER)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -108,7 +108,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
                                               pa.array(kept, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "kept"])
 
-    shared = settled(rows.mapInArrow(anchors, SENT), later_only=False)
-    repeated = settled(rows.join(shared, "row").mapInArrow(windows, SENT), later_only=True)
+    shared = settled(rows.mapInArrow(anchors, SENT), OTHER)
+    repeated = settled(rows.join(shared, "row").mapInArrow(windows, SENT), LATER)
     out = rows.join(repeated, "row", "left").mapInArrow(cut, "id bigint, n_words bigint, n_removed bigint, kept string")
     return out.withColumnRenamed("id", id_col)

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tesoro.llm.arrays import U, blocks, chunks, flat, gram_hashes, list_column, mixed, ramp, span_hashes
-from tesoro.llm.routing import SENT, bucket_count, runs, send, settled
+from tesoro.llm.arrays import U, blocks, chunks, flat, gram_hashes, list_column, ramp, span_hashes
+from tesoro.llm.routing import AGAIN, SENT, bucket_count, runs, send, settled
 
 GRAM = 64
 PIECES = "bucket int, text binary, sizes array<int>, rows array<bigint>, starts array<int>, groups array<bigint>"
@@ -210,8 +210,8 @@ def repeats(rows: DataFrame, length: int) -> DataFrame:
             text, place, key, *_ = picked(batch, length)
             single = np.concatenate([[True], (place[1:] != place[:-1]) | (text[1:] != text[:-1])])[: len(text)]
             text, place, key = text[single], place[single], key[single]
-            copy = mixed(np.asarray(batch.column("copy")).astype(U))
-            yield send(key, np.asarray(batch.column("row"))[text], (copy[text] + place.astype(U)).view(np.int64), place, buckets, later_only=False)
+            row = np.asarray(batch.column("row"))[text]
+            yield send(key, row, row, place, buckets, AGAIN)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -234,7 +234,7 @@ def repeats(rows: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(bucket[first].astype(np.int32)), pa.array(texts, pa.binary()), *columns],
                                              ["bucket", "text", "sizes", "rows", "starts", "groups"])
 
-    shared = settled(rows.withColumn("copy", F.monotonically_increasing_id()).mapInArrow(anchors, SENT), later_only=False)
+    shared = settled(rows.mapInArrow(anchors, SENT), AGAIN)
     found = rows.join(shared, "row").mapInArrow(pieces, PIECES).groupBy("bucket").applyInArrow(lambda t: _repeats(t, length), SPANS)
     return found.groupBy("row").agg(*(F.flatten(F.collect_list(x)).alias(x) for x in ("starts", "ends", "groups")))
 
