@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tesoro.llm.arrays import U, gram_hashes, span_hashes
-from tesoro.llm.routing import bucket_count
+from tesoro.llm.routing import home_count
 
 LEAST = 3  # bytes of a chunk at the least size
 LENGTH = 64  # characters of a signature, about
@@ -88,7 +88,7 @@ def next_to_each_other(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
     before, as ``follows``; the greatest id follows the least. Only ids are
     counted beforehand, and texts move once.
     """
-    parts = bucket_count(docs.sparkSession)
+    parts = home_count(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     borders = np.unique(np.array(rows.select(F.percentile_approx("id", [k / parts for k in range(1, parts)] or [0.5], 10_000)).first()[0] or [], dtype=np.int64))
     known = F.coalesce("id", F.lit(-(2**63)))  # pandas would turn numbers with nulls into floats

@@ -6,7 +6,7 @@ a key with many occurrences in a block only two leave for the key's bucket, and
 the others, known to be repeated, travel in buckets of their own. So what one
 bucket gets of a single key is bounded by the number of blocks, not of rows.
 
-The number of buckets is ``spark.sql.shuffle.partitions``; a bucket is held in
+There are eight buckets for each of ``spark.sql.shuffle.partitions``; a bucket is held in
 memory by one task, so that setting has to grow with the data, as for any
 shuffle.
 """
@@ -24,13 +24,17 @@ from tesoro.llm.arrays import U, binary_column, list_column, raw_values
 SENT = "bucket int, keys binary, lows binary, rows binary, ranks binary, highs binary, sizes binary"
 #: When an occurrence of a key counts as repeated: a smaller rank has the key, another rank has it, or it simply occurs again.
 LATER, OTHER, AGAIN = "later", "other", "again"
-FOUND = "row bigint, places array<int>"
+FOUND = "home int, rows binary, places binary"
 
 
-def bucket_count(spark: SparkSession) -> int:
+def home_count(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def bucket_count(spark: SparkSession) -> int:
+    return 8 * home_count(spark)
+
+
 def runs(keys: np.ndarray) -> np.ndarray:
     """Starts of the runs of equal values in sorted ``keys``."""
     return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, dtype=np.int64)
@@ -75,8 +79,8 @@ def send(keys: np.ndarray, rows: np.ndarray, ranks: np.ndarray, places: np.ndarr
     return pa.RecordBatch.from_arrays([pa.array(bucket[first].astype(np.int32)), *columns], ["bucket", "keys", "lows", "rows", "ranks", "highs", "sizes"])
 
 
-def settle(table: pa.Table, mode: str) -> pa.Table:
-    """The repeated occurrences of one bucket: for each row of the corpus, the places that have them."""
+def settle(table: pa.Table, mode: str, homes: int) -> pa.Table:
+    """The repeated occurrences of one bucket: the places that have them, by home."""
     sizes = raw_values(table.column("sizes"), np.int32)
     rows, ranks = (np.repeat(raw_values(table.column(x), np.int64), sizes) for x in ("rows", "ranks"))
     places = np.repeat(raw_values(table.column("highs"), np.int32), sizes) << 16 | raw_values(table.column("lows"), np.uint16).astype(np.int32)
@@ -88,13 +92,34 @@ def settle(table: pa.Table, mode: str) -> pa.Table:
         least, most = extremes(keys, ranks)
         again = ranks > least if mode == LATER else least < most
         rows, places = rows[again], places[again]
-    order = np.argsort(rows)
-    rows, places = rows[order], places[order]
-    first = runs(rows)
-    return pa.table({"row": rows[first], "places": list_column(places, np.diff(np.append(first, len(rows))))})
+    return to_homes(rows, {"places": places}, homes)
+
+
+def to_homes(rows: np.ndarray, values: dict[str, np.ndarray], homes: int) -> pa.Table:
+    """Values found for rows of the corpus, as one row for each home, a share of all rows by their keys."""
+    home = rows % homes
+    order = np.argsort(home, kind="stable")
+    first = runs(home[order])
+    sizes = np.diff(np.append(first, len(rows)))
+    columns = {"home": home[order][first].astype(np.int32), "rows": binary_column(rows[order], sizes)}
+    return pa.table(columns | {name: binary_column(x[order], sizes) for name, x in values.items()})
+
+
+def gathered(found: DataFrame, kinds: dict[str, type]) -> DataFrame:
+    """``row`` and, for each name, the array of all values that ``to_homes`` sent for the row."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        rows = raw_values(table.column("rows"), np.int64)
+        order = np.argsort(rows, kind="stable")
+        first = runs(rows[order])
+        sizes = np.diff(np.append(first, len(rows)))
+        return pa.table({"row": rows[order][first]} | {name: list_column(raw_values(table.column(name), kind)[order], sizes) for name, kind in kinds.items()})
+
+    names = {np.int32: "int", np.int64: "bigint"}
+    return found.groupBy("home").applyInArrow(gather, ", ".join(["row bigint", *(f"{name} array<{names[kind]}>" for name, kind in kinds.items())]))
 
 
 def settled(sent: DataFrame, mode: str) -> DataFrame:
     """``row, places``: every place of a row whose key is repeated."""
-    found = sent.groupBy("bucket").applyInArrow(lambda table: settle(table, mode), FOUND)
-    return found.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"))
+    homes = home_count(sent.sparkSession)
+    return gathered(sent.groupBy("bucket").applyInArrow(lambda table: settle(table, mode, homes), FOUND), {"places": np.int32})

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tesoro.llm.arrays import U, blocks, chunks, flat, gram_hashes, list_column, ramp, span_hashes
-from tesoro.llm.routing import AGAIN, SENT, bucket_count, runs, send, settled
+from tesoro.llm.routing import AGAIN, SENT, bucket_count, gathered, home_count, runs, send, settled, to_homes
 
 GRAM = 64
 PIECES = "bucket int, text binary, sizes array<int>, rows array<bigint>, starts array<int>, groups array<bigint>"
-SPANS = "row bigint, starts array<int>, ends array<int>, groups array<bigint>"
+SPANS = "home int, rows binary, starts binary, ends binary, groups binary"
 
 
 def picks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -154,20 +154,16 @@ def repeat_intervals(common: np.ndarray, before: np.ndarray) -> list[tuple[int,
     return found
 
 
-def _by_row(row: np.ndarray, start: np.ndarray, end: np.ndarray, group: np.ndarray) -> pa.Table:
-    order = np.argsort(row, kind="stable")
-    first = runs(row[order])
-    sizes = np.diff(np.append(first, len(row)))
-    return pa.table({"row": row[order][first], "starts": list_column(start[order].astype(np.int32), sizes),
-                     "ends": list_column(end[order].astype(np.int32), sizes), "groups": list_column(group[order], sizes)})
+def _spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, groups: np.ndarray, homes: int) -> pa.Table:
+    return to_homes(rows, {"starts": starts.astype(np.int32), "ends": ends.astype(np.int32), "groups": groups}, homes)
 
 
-def _repeats(table: pa.Table, length: int) -> pa.Table:
-    """The repeats among the pieces of one bucket, by row of the corpus."""
+def _repeats(table: pa.Table, length: int, homes: int) -> pa.Table:
+    """The repeats among the pieces of one bucket, by home."""
     sizes, rows, starts, groups = (np.concatenate([np.zeros(0, kind), *(np.asarray(c.flatten()) for c in table.column(x).chunks)]).astype(kind)
                                    for x, kind in (("sizes", np.int64), ("rows", np.int64), ("starts", np.int64), ("groups", np.int64)))
     if table.column("bucket")[0].as_py() < 0:  # known to be repeated as a whole
-        return _by_row(rows, starts, starts + sizes, groups)
+        return _spans(rows, starts, starts + sizes, groups, homes)
     data = np.frombuffer(b"".join(table.column("text").to_pylist()) + bytes(8), dtype=np.uint8)
     at = np.cumsum(sizes) - sizes
     _, one, which, copies = np.unique(groups, return_index=True, return_inverse=True, return_counts=True)
@@ -191,7 +187,7 @@ def _repeats(table: pa.Table, length: int) -> pa.Table:
     first = np.cumsum(copies) - copies
     own = order[np.repeat(first[piece], copies[piece]) + ramp(copies[piece])]
     offset, size, group = (np.repeat(x, copies[piece]) for x in (offset, size, group))
-    return _by_row(rows[own], starts[own] + offset, starts[own] + offset + size, group)
+    return _spans(rows[own], starts[own] + offset, starts[own] + offset + size, group, homes)
 
 
 def repeats(rows: DataFrame, length: int) -> DataFrame:
@@ -203,7 +199,7 @@ def repeats(rows: DataFrame, length: int) -> DataFrame:
     """
     if length < GRAM + 8:
         raise ValueError(f"length must be {GRAM + 8} bytes at least")
-    buckets = bucket_count(rows.sparkSession)
+    buckets, homes = bucket_count(rows.sparkSession), home_count(rows.sparkSession)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -235,8 +231,8 @@ def repeats(rows: DataFrame, length: int) -> DataFrame:
                                              ["bucket", "text", "sizes", "rows", "starts", "groups"])
 
     shared = settled(rows.mapInArrow(anchors, SENT), AGAIN)
-    found = rows.join(shared, "row").mapInArrow(pieces, PIECES).groupBy("bucket").applyInArrow(lambda t: _repeats(t, length), SPANS)
-    return found.groupBy("row").agg(*(F.flatten(F.collect_list(x)).alias(x) for x in ("starts", "ends", "groups")))
+    found = rows.join(shared, "row").mapInArrow(pieces, PIECES).groupBy("bucket").applyInArrow(lambda t: _repeats(t, length, homes), SPANS)
+    return gathered(found, {"starts": np.int32, "ends": np.int32, "groups": np.int64})
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
