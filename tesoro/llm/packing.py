@@ -14,6 +14,7 @@ import zlib
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +43,10 @@ class WordEncoder:
         self.ids, self.ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
 
     def learn(self, words: list[bytes]) -> None:
-        codes = [code.ids for code in self.tokenizer.encode_batch([word.decode() for word in words], add_special_tokens=False)]
-        self.ids = np.concatenate([self.ids, *(np.array(ids, dtype=np.int32) for ids in codes)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in codes], dtype=np.int64)])
+        codes = [code.ids for code in self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)]
+        ends = self.ends[-1] + np.cumsum([len(ids) for ids in codes], dtype=np.int64)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(codes), dtype=np.int32)])
+        self.ends = np.concatenate([self.ends, ends])
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         out = []

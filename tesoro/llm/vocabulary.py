@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -26,7 +27,7 @@ class WordNumbers:
             self.forget()
         words = [self.split(text) for text in texts]
         known = self.number
-        new = list(dict.fromkeys(word for own in words for word in own if word not in known))
+        new = list(set(chain.from_iterable(words)).difference(known))
         self.learn(new)
         known.update(zip(new, range(len(known), len(known) + len(new))))
         return [np.fromiter(map(known.__getitem__, own), dtype=np.int64, count=len(own)) for own in words]
