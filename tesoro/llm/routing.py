@@ -6,7 +6,7 @@ a key with many occurrences in a block only two leave for the key's bucket, and
 the others, known to be repeated, travel in buckets of their own. So what one
 bucket gets of a single key is bounded by the number of blocks, not of rows.
 
-There are eight buckets for each of ``spark.sql.shuffle.partitions``; a bucket is held in
+The number of buckets is ``spark.sql.shuffle.partitions``; a bucket is held in
 memory by one task, so that setting has to grow with the data, as for any
 shuffle.
 """
@@ -27,12 +27,8 @@ LATER, OTHER, AGAIN = "later", "other", "again"
 FOUND = "home int, rows binary, places binary"
 
 
-def home_count(spark: SparkSession) -> int:
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def bucket_count(spark: SparkSession) -> int:
-    return 8 * home_count(spark)
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def runs(keys: np.ndarray) -> np.ndarray:
@@ -121,5 +117,5 @@ def gathered(found: DataFrame, kinds: dict[str, type]) -> DataFrame:
 
 def settled(sent: DataFrame, mode: str) -> DataFrame:
     """``row, places``: every place of a row whose key is repeated."""
-    homes = home_count(sent.sparkSession)
+    homes = bucket_count(sent.sparkSession)
     return gathered(sent.groupBy("bucket").applyInArrow(lambda table: settle(table, mode, homes), FOUND), {"places": np.int32})

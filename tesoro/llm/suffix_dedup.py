@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tesoro.llm.arrays import U, blocks, chunks, flat, gram_hashes, list_column, ramp, span_hashes
-from tesoro.llm.routing import AGAIN, SENT, bucket_count, gathered, home_count, runs, send, settled, to_homes
+from tesoro.llm.routing import AGAIN, SENT, bucket_count, gathered, runs, send, settled, to_homes
 
 GRAM = 64
-PIECES = "bucket int, text binary, sizes array<int>, rows array<bigint>, starts array<int>, groups array<bigint>"
+PORTION = 1 << 20  # bytes of pieces searched at a time
+PIECES = "bucket int, text binary, keys array<int>, sizes array<int>, rows array<bigint>, starts array<int>, groups array<bigint>"
 SPANS = "home int, rows binary, starts binary, ends binary, groups binary"
 
 
@@ -158,48 +159,69 @@ def _spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, groups: np.nd
     return to_homes(rows, {"starts": starts.astype(np.int32), "ends": ends.astype(np.int32), "groups": groups}, homes)
 
 
-def _repeats(table: pa.Table, length: int, homes: int) -> pa.Table:
+def _repeats(table: pa.Table, length: int, homes: int, nested: bool) -> pa.Table:
     """The repeats among the pieces of one bucket, by home."""
-    sizes, rows, starts, groups = (np.concatenate([np.zeros(0, kind), *(np.asarray(c.flatten()) for c in table.column(x).chunks)]).astype(kind)
-                                   for x, kind in (("sizes", np.int64), ("rows", np.int64), ("starts", np.int64), ("groups", np.int64)))
+    keys, sizes, rows, starts, groups = (np.concatenate([np.zeros(0, np.int64), *(np.asarray(c.flatten()) for c in table.column(x).chunks)]).astype(np.int64)
+                                         for x in ("keys", "sizes", "rows", "starts", "groups"))
     if table.column("bucket")[0].as_py() < 0:  # known to be repeated as a whole
         return _spans(rows, starts, starts + sizes, groups, homes)
-    data = np.frombuffer(b"".join(table.column("text").to_pylist()) + bytes(8), dtype=np.uint8)
+    data = b"".join(table.column("text").to_pylist())
     at = np.cumsum(sizes) - sizes
+    # pieces of different anchors have nothing in common, so some anchors are searched at a time
+    order = np.argsort(keys, kind="stable")
+    first = runs(keys[order])
+    part = (np.cumsum(sizes[order]) - sizes[order])[first] // PORTION
+    cuts = np.append(first[runs(part)], len(order))
+    found = [_search(data, at[own], sizes[own], groups[own], own, length, nested) for own in (order[a:b] for a, b in zip(cuts[:-1], cuts[1:]))]
+    own, offset, size, group = (np.concatenate(x) for x in zip(*found))
+    return _spans(rows[own], starts[own] + offset, starts[own] + offset + size, group, homes)
+
+
+def _search(body: bytes, at: np.ndarray, sizes: np.ndarray, groups: np.ndarray, names: np.ndarray, length: int, nested: bool) -> tuple[np.ndarray, ...]:
+    """Repeats among some pieces: name of the piece, offset in it, size and group."""
     _, one, which, copies = np.unique(groups, return_index=True, return_inverse=True, return_counts=True)
-    # suffixes of the distinct pieces
-    count = sizes[one] - length + 1
+    data = np.frombuffer(b"".join([body[a: a + n] for a, n in zip(at[one].tolist(), sizes[one].tolist())]) + bytes(8), dtype=np.uint8)
+    at, sizes = np.cumsum(sizes[one]) - sizes[one], sizes[one]
+    count = sizes - length + 1
     piece = np.repeat(np.arange(len(one)), count)
     offset = ramp(count)
-    begin, end = at[one][piece] + offset, (at[one] + sizes[one])[piece]
+    begin, end = at[piece] + offset, (at + sizes)[piece]
     order, common = ordered_suffixes(data, begin, end, length)
     before = np.where(offset[order] > 0, data[begin[order] - 1].astype(np.int64), -1)
     found = np.array(repeat_intervals(common, before), dtype=np.int64).reshape(-1, 3)
-    members = found[:, 1] - found[:, 0] + 1
-    member = order[np.repeat(found[:, 0], members) + ramp(members)]
+    if nested:
+        members = found[:, 1] - found[:, 0] + 1
+        member, size = order[np.repeat(found[:, 0], members) + ramp(members)], np.repeat(found[:, 2], members)
+    else:
+        longest = np.zeros(len(order), dtype=np.int64)
+        for low, high, shared in found[np.argsort(found[:, 2], kind="stable")].tolist():
+            longest[low: high + 1] = shared
+        member, size = order[longest > 0], longest[longest > 0]
     whole = np.flatnonzero(copies > 1)  # equal pieces are one suffix each, and repeated up to their ends
-    piece = np.concatenate([piece[member], whole])
-    offset = np.concatenate([offset[member], np.zeros(len(whole), dtype=np.int64)])
-    size = np.concatenate([np.repeat(found[:, 2], members), sizes[one][whole]])
-    group = span_hashes(data, at[one][piece] + offset, at[one][piece] + offset + size).view(np.int64)
+    if not nested:  # nothing in such a piece is longer than itself
+        other = copies[piece[member]] == 1
+        member, size = member[other], size[other]
+    piece, offset = np.concatenate([piece[member], whole]), np.concatenate([offset[member], np.zeros(len(whole), dtype=np.int64)])
+    size = np.concatenate([size, sizes[whole]])
+    group = span_hashes(data, at[piece] + offset, at[piece] + offset + size).view(np.int64)
     # every piece that the distinct one stands for
     order = np.argsort(which, kind="stable")
     first = np.cumsum(copies) - copies
     own = order[np.repeat(first[piece], copies[piece]) + ramp(copies[piece])]
-    offset, size, group = (np.repeat(x, copies[piece]) for x in (offset, size, group))
-    return _spans(rows[own], starts[own] + offset, starts[own] + offset + size, group, homes)
+    return names[own], *(np.repeat(x, copies[piece]) for x in (offset, size, group))
 
 
-def repeats(rows: DataFrame, length: int) -> DataFrame:
+def repeats(rows: DataFrame, length: int, nested: bool = False) -> DataFrame:
     """``row, starts, ends, groups``: where each row's ``text`` has strings of ``length`` bytes or more that occur again.
 
     ``rows`` has ``row``, a 64-bit key of the row, and ``text``. Equal groups
     are equal strings. A repeat longer than a piece comes as several that
-    overlap by ``length - 1`` bytes or more.
+    overlap by ``length - 1`` bytes or more. A string that starts a longer repeat
+    comes only as that one, unless ``nested``.
     """
     if length < GRAM + 8:
         raise ValueError(f"length must be {GRAM + 8} bytes at least")
-    buckets, homes = bucket_count(rows.sparkSession), home_count(rows.sparkSession)
+    buckets = bucket_count(rows.sparkSession)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -226,12 +248,12 @@ def repeats(rows: DataFrame, length: int) -> DataFrame:
             body = memoryview(data.tobytes())
             texts = [b"".join([body[a:b] for a, b in zip(begin[own].tolist(), (begin + size)[own].tolist())]) if bucket[k] >= 0 else b""
                      for k, own in zip(first.tolist(), np.split(alone, first[1:]))]
-            columns = [list_column(x[alone], sizes) for x in (size.astype(np.int32), row, start.astype(np.int32), group)]
+            columns = [list_column(x[alone], sizes) for x in (key.astype(np.uint32).view(np.int32), size.astype(np.int32), row, start.astype(np.int32), group)]
             yield pa.RecordBatch.from_arrays([pa.array(bucket[first].astype(np.int32)), pa.array(texts, pa.binary()), *columns],
-                                             ["bucket", "text", "sizes", "rows", "starts", "groups"])
+                                             ["bucket", "text", "keys", "sizes", "rows", "starts", "groups"])
 
     shared = settled(rows.mapInArrow(anchors, SENT), AGAIN)
-    found = rows.join(shared, "row").mapInArrow(pieces, PIECES).groupBy("bucket").applyInArrow(lambda t: _repeats(t, length, homes), SPANS)
+    found = rows.join(shared, "row").mapInArrow(pieces, PIECES).groupBy("bucket").applyInArrow(lambda t: _repeats(t, length, buckets, nested), SPANS)
     return gathered(found, {"starts": np.int32, "ends": np.int32, "groups": np.int64})
 
 
@@ -246,7 +268,7 @@ def repeat_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     occurrences; repeated rows of the input are occurrences of their own.
     """
     rows = _keyed(docs, id_col, text_col)
-    found = rows.drop("text").join(repeats(rows, length), "row")
+    found = rows.drop("text").join(repeats(rows, length, nested=True), "row")
     each = found.select("id", F.explode(F.array_distinct(F.arrays_zip("starts", "ends", "groups"))).alias("x"))
     return each.select(F.col("id").alias(id_col), F.col("x.starts").alias("start"), (F.col("x.ends") - F.col("x.starts")).alias("length"),
                        F.col("x.groups").alias("group"))
