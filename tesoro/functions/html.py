@@ -71,11 +71,12 @@ def decode_entities(text: Column) -> Column:
     def piece(part: Column, index: Column) -> Column:
         ref = F.regexp_extract(part, _ENTITY_HEAD, 1)
         is_hex = ref.startswith("#x") | ref.startswith("#X")
-        digits = F.when(is_hex, F.substring(ref, 3, 8)).otherwise(F.substring(ref, 2, 8))
-        as_hex = F.when(is_hex, F.upper(digits)).otherwise(F.conv(digits, 10, 16))
-        numeric = F.when(
-            ref.startswith("#") & (F.length(as_hex) <= 6),
-            F.decode(F.unhex(F.lpad(as_hex, 8, "0")), "UTF-32"),
+        number = F.when(is_hex, F.conv(F.substring(ref, 3, 8), 16, 10)).otherwise(F.substring(ref, 2, 8)).try_cast("int")
+        valid = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+        numeric = (
+            F.when(~valid, F.lit("\ufffd"))
+            .when(number.between(1, 8) | number.between(14, 31), F.lit(""))  # control characters, cell marks among them
+            .when(valid, F.decode(F.unhex(F.lpad(F.hex(F.when(valid, number).otherwise(32)), 8, "0")), "UTF-32"))
         )
         value = F.when(ref.startswith("#"), numeric).otherwise(F.try_element_at(names, ref))
         rest = F.substr(part, F.length(ref) + 2)
@@ -110,7 +111,7 @@ def fragment_cells(fragment: Column, strip: bool = True) -> Column:
     cells is dropped, the remaining tags are removed and entities decoded over
     the whole string at once; only then is it split into cells.
     """
-    marked = F.regexp_replace(fragment, _HEADER_CELLS, "")
+    marked = F.regexp_replace(F.translate(fragment, CELL_START, ""), _HEADER_CELLS, "")
     marked = F.regexp_replace(marked, _CELL_OPEN, CELL_START)
     marked = F.regexp_replace(marked, _CELL_CLOSE, "")
     text = decode_entities(F.regexp_replace(marked, _ANY_TAG, ""))
@@ -127,7 +128,7 @@ def _after_first(pieces: Column) -> Column:
 
 def table_rows(table: Column) -> Column:
     """The ``tr`` elements of a table as HTML fragments, in order."""
-    return _after_first(F.split(F.regexp_replace(table, _ROW_OPEN, ROW_START), ROW_START))
+    return _after_first(F.split(F.regexp_replace(F.translate(table, ROW_START, ""), _ROW_OPEN, ROW_START), ROW_START))
 
 
 def stride_groups(cells: Column, size: int = 10) -> Column:

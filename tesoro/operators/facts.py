@@ -66,13 +66,13 @@ def quality_reason() -> F.Column:
     amount_null = F.lit(False)
     for name in AMOUNT_COLUMNS:
         amount_null = amount_null | c(name).isNull()
-    code_ok = ((c("tipo_gasto") == "c") & c("codigo").rlike("^[0-9]{4}$")) | (
-        (c("tipo_gasto") == "f") & c("codigo").rlike("^[0-9]{2}$")
+    code_ok = ((c("tipo_gasto") == "c") & c("codigo").rlike(r"^[0-9]{4}\z")) | (
+        (c("tipo_gasto") == "f") & c("codigo").rlike(r"^[0-9]{2}\z")
     )
     return (
         F.when(key_null, F.lit("null_key"))
         .when(~c("nivel_gobierno").isin("R", "M"), F.lit("bad_level"))
-        .when(~c("ubigeo").rlike("^([0-9]{2}|[0-9]{4}|[0-9]{6})$"), F.lit("bad_ubigeo"))
+        .when(~c("ubigeo").rlike(r"^([0-9]{2}|[0-9]{4}|[0-9]{6})\z"), F.lit("bad_ubigeo"))
         .when(~c("tipo_gasto").isin("c", "f"), F.lit("bad_type"))
         .when(~c("acti_proy").isin("1", "2", "3"), F.lit("bad_scope"))
         .when(~code_ok, F.lit("bad_code"))
@@ -91,15 +91,18 @@ def quarantined_rows(facts: DataFrame) -> DataFrame:
     return facts.withColumn("reason", quality_reason()).where(F.col("reason").isNotNull())
 
 
-def progress_check(facts: DataFrame, tolerance: float = 0.05) -> DataFrame:
-    """Rows whose printed progress differs from 100 * devengado / pim by more than rounding."""
+def progress_check(facts: DataFrame) -> DataFrame:
+    """Rows whose printed progress differs from 100 * devengado / pim by more than rounding, 0.05.
+
+    Compared in whole numbers, so a difference of exactly 0.05 is rounding.
+    """
+    gap = F.abs((F.col("avance") * 10).cast("decimal(5,0)") * F.col("pim").cast("decimal(19,0)") - F.lit(1000).cast("decimal(4,0)") * F.col("devengado").cast("decimal(19,0)"))
     computed = F.lit(100.0) * F.col("devengado").cast("double") / F.col("pim").cast("double")
     rows = facts.where(
         F.col("avance").isNotNull() & F.col("pim").isNotNull() & F.col("devengado").isNotNull()
-        & (F.col("pim") > 0)
+        & (F.col("pim") > 0) & (2 * gap > F.col("pim"))
     ).select("id", "avance", computed.alias("computed"))
-    rows = rows.withColumn("diff", F.col("avance").cast("double") - F.col("computed"))
-    return rows.where(F.abs(F.col("diff")) > tolerance)
+    return rows.withColumn("diff", F.col("avance").cast("double") - F.col("computed"))
 
 
 def orphan_fact_places(facts: DataFrame, places: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -227,7 +230,7 @@ SELECT id, avance, 100.0 * CAST(devengado AS DOUBLE) / CAST(pim AS DOUBLE) AS co
        CAST(avance AS DOUBLE) - 100.0 * CAST(devengado AS DOUBLE) / CAST(pim AS DOUBLE) AS diff
 FROM budget_facts
 WHERE avance IS NOT NULL AND pim IS NOT NULL AND devengado IS NOT NULL AND pim > 0
-  AND abs(CAST(avance AS DOUBLE) - 100.0 * CAST(devengado AS DOUBLE) / CAST(pim AS DOUBLE)) > 0.05
+  AND 2 * abs(CAST(avance * 10 AS HUGEINT) * pim - 1000 * CAST(devengado AS HUGEINT)) > pim
 """
 
 ORPHAN_FACT_PLACES_SQL = """

@@ -110,8 +110,7 @@ def missing_reports(requests: DataFrame, pages: DataFrame) -> DataFrame:
         F.count_distinct(F.when(~F.col("has_html"), F.col("page_id"))).alias("n_failed"),
     )
     joined = requests.join(broadcast_subset(per_url), "url", "left")
-    asks_none = F.coalesce(F.col("url").contains("&7=None&"), F.lit(False))
-    missing = joined.where(~F.coalesce(F.col("_has_body"), F.lit(False)) | asks_none)
+    missing = joined.where(~F.coalesce(F.col("_has_body"), F.lit(False)))
     return missing.select(
         "level", "ubigeo", "gasto", "ap", "anio", "url",
         F.coalesce(F.col("n_failed"), F.lit(0)).alias("n_failed"),

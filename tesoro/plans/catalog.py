@@ -26,6 +26,7 @@ from tesoro.operators.loads import FACT_OUTPUT_COLUMNS
 from tesoro.plans import csv_io, ingest, publish, query, refresh, resume, sinks
 from tesoro.schemas import EXTRACT_FIELDS, FACT_COLUMNS
 from tesoro.session import new_run_dir, checkpointed
+from tesoro.sources import fs
 from tesoro.sources import tables as TB
 from tesoro.sources.files import read_directory_json as _read_directory_json
 from tesoro.sources.files import read_extract_json as _read_extract_json
@@ -447,6 +448,10 @@ def export_facts_csv(spark, folder):
 # --- streams ---------------------------------------------------------------------------------
 
 def _stream(spark, folder, max_files: int | None = None):
+    table = f"{folder}/report_pages.parquet"
+    if fs.is_dir(spark, table):
+        return SP.page_stream(spark, table, max_files_per_trigger=max_files)
+    # Spark streams folders only, so a single file is picked out of its folder by name
     return SP.page_stream(spark, folder, glob="report_pages.parquet", max_files_per_trigger=max_files)
 
 

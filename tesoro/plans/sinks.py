@@ -38,9 +38,12 @@ AUDIT_SCHEMA = T.StructType([
 
 
 def append_facts(facts: DataFrame, target: str, load_id: str) -> None:
-    """Appends fact rows (page_id, row_no, 15 columns) to the year-partitioned fact table."""
+    """Appends fact rows (page_id, row_no, 15 columns) to the year-partitioned fact table.
+
+    Rows are brought together by year, but a large year is split over several tasks.
+    """
     rows = facts.withColumn("load_id", F.lit(load_id)).select(*LOADED_FACT_SCHEMA.fieldNames())
-    rows.repartition("anio").sortWithinPartitions("anio", "ubigeo").write.mode("append") \
+    rows.hint("rebalance", "anio").sortWithinPartitions("anio", "ubigeo").write.mode("append") \
         .partitionBy("anio").parquet(target)
 
 

@@ -33,7 +33,7 @@ def directory_entries(files: DataFrame) -> DataFrame:
     checked = files.select(
         "file_path",
         F.when(
-            F.json_object_keys(F.col("body")).isNull(),
+            F.coalesce(F.size(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<map<string,string>>")) != 1, F.lit(True)),
             F.raise_error(F.concat(F.lit("directory file is not a complete JSON object: "), F.col("file_path"))),
         ).otherwise(F.col("body")).alias("body"),
     )
@@ -53,8 +53,14 @@ def directory_entries(files: DataFrame) -> DataFrame:
 
 
 def read_directory_json(files: DataFrame, file_path: str) -> DataFrame:
-    """One row per district of the directory file ``file_path``; a repeated key keeps its last value."""
-    entries = directory_entries(files.where(F.col("file_path") == file_path))
+    """One row per district of the directory file ``file_path``; a repeated key keeps its last value.
+
+    A path that is not among ``files`` is an error: without a directory every district would lose its code.
+    """
+    chosen = files.where(F.col("file_path") == file_path)
+    if chosen.isEmpty():
+        raise ValueError(f"no directory file {file_path}")
+    entries = directory_entries(chosen)
     return entries.groupBy("ubigeo").agg(F.max_by("entity_code", "pos").alias("entity_code"))
 
 
@@ -67,7 +73,8 @@ def read_extract_json(files: DataFrame) -> DataFrame:
     """One row per record of each extract file; empty, truncated or invalid files give no rows."""
     parsed = files.select(
         "file_path",
-        F.from_json(F.col("body"), "array<" + EXTRACT_RECORD_SCHEMA.simpleString() + ">").alias("_records"),
+        # as the only member of an object, so that text after the array makes the body invalid
+        F.from_json(F.concat(F.lit('{"v":'), "body", F.lit("}")), "v array<" + EXTRACT_RECORD_SCHEMA.simpleString() + ">")["v"].alias("_records"),
     )
     rows = parsed.select("file_path", F.posexplode("_records").alias("position", "r"))
     return rows.select(
@@ -81,9 +88,9 @@ def read_extract_json(files: DataFrame) -> DataFrame:
 
 # A field is either quoted (doubled quotes inside, may span lines) or plain text without
 # separators, quotes or line breaks. A record is fields joined by ';'.
-_CSV_FIELD = r'"[^"]*(?:""[^"]*)*"|[^;"\r\n]*'
+_CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^;"\r\n]*'
 _CSV_RECORD = r'(?:' + _CSV_FIELD + r')(?:;(?:' + _CSV_FIELD + r'))*'
-_CSV_SPLIT = r'(?:^|;)(' + _CSV_FIELD + r')'
+_CSV_SPLIT = r';(' + _CSV_FIELD + r')'  # of a record with a ';' put before it
 
 
 def csv_records(body: Column) -> Column:
@@ -93,7 +100,7 @@ def csv_records(body: Column) -> Column:
 
 def csv_fields(record: Column) -> Column:
     """Fields of one record: quoted fields unquoted with doubled quotes undone, empty plain fields null."""
-    raw = F.regexp_extract_all(record, F.lit(_CSV_SPLIT), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(_CSV_SPLIT), 1)
 
     def value(f: Column) -> Column:
         quoted = f.startswith('"')
