@@ -33,9 +33,8 @@ def directory_entries(files: DataFrame) -> DataFrame:
     checked = files.select(
         "file_path",
         F.when(
-            # in brackets, text after the object shows as a second element or as an error
-            F.json_object_keys(F.col("body")).isNull()
-            | F.coalesce(F.size(F.from_json(F.concat(F.lit('{"v":['), "body", F.lit("]}")), "v array<string>")["v"]) != 1, F.lit(True)),
+            # json_object_keys overlooks text after the object; codes and their values hold no braces
+            F.json_object_keys(F.col("body")).isNull() | ~F.col("body").rlike(r"^\s*\{[^{}]*+\}\s*\z"),
             F.raise_error(F.concat(F.lit("directory file is not a complete JSON object: "), F.col("file_path"))),
         ).otherwise(F.col("body")).alias("body"),
     )
