@@ -25,6 +25,9 @@ from tesoro.llm.vocabulary import WordNumbers
 
 VARIANTS = 4
 UNITS = re.compile(r" *[^ \n]+| +|\n")  # no piece of the model reaches over these borders
+CHARACTERS = 0x110000
+SPREAD = 0x9E3779B97F4A7C15
+NONE = np.int32(2**31 - 1)
 
 
 class Pieces:
@@ -46,6 +49,73 @@ class Pieces:
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 piece = piece.replace("▁", " ")
                 self.id[piece], self.rank[piece], self.bytes[i] = i, -model.get_score(i), piece.encode()
+        self.number_symbols()
+
+    def number_symbols(self) -> None:
+        """Tables for ``split_short``: characters are symbols by their code points, longer pieces follow in order of merging."""
+        merged = sorted((piece for piece in self.id if len(piece) > 1), key=self.rank.__getitem__)
+        symbol = {piece: CHARACTERS + k for k, piece in enumerate(merged)}
+        symbol |= {piece: ord(piece) for piece in self.id if len(piece) == 1}
+        self.symbol_id = np.full(CHARACTERS + len(merged), -1, dtype=np.int32)
+        self.symbol_id[list(symbol.values())] = [self.id[piece] for piece in symbol]
+        pairs = {symbol[piece[:k]] << 32 | symbol[piece[k:]]: place for place, piece in enumerate(merged)
+                 for k in range(1, len(piece)) if piece[:k] in symbol and piece[k:] in symbol}
+        self.pairs = np.array(sorted(pairs), dtype=np.int64)
+        self.place = np.array([pairs[pair] for pair in self.pairs.tolist()], dtype=np.int32)
+
+    def split_all(self, units: list[str], rate: float, keys: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """``split`` of every unit, some at a time: which units, their ids in a row, and how many each has."""
+        sizes = np.fromiter(map(len, units), dtype=np.int64, count=len(units))
+        codes = np.frombuffer("".join(units).encode("utf-32-le"), dtype=np.uint32)
+        strange = np.logical_or.reduceat(self.symbol_id[codes] < 0, np.cumsum(sizes) - sizes) if units else sizes > 0
+        alone = strange | (sizes > 63)
+        for k in np.flatnonzero(alone).tolist():
+            ids = self.split(units[k], rate, keys[k])
+            yield np.array([k]), np.array(ids, dtype=np.int32), np.array([len(ids)])
+        short = np.flatnonzero(~alone)
+        short = short[np.argsort(sizes[short], kind="stable")]
+        for own in np.split(short, range(4096, len(short), 4096)):
+            if len(own):
+                yield own, *self.split_short([units[k] for k in own.tolist()], rate, [keys[k] for k in own.tolist()])
+
+    def split_short(self, units: list[str], rate: float, keys: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """``split`` of units of up to 63 characters that the model knows, one merge in each of them at a time.
+
+        Arrays have a row for each place in a unit and a column for each unit.
+        """
+        sizes = np.fromiter(map(len, units), dtype=np.int64, count=len(units))
+        width, every = int(sizes.max()), np.arange(len(units))
+        symbol = np.zeros((width + 1, len(units)), dtype=np.int64)
+        symbol[ramp(sizes), np.repeat(every, sizes)] = np.frombuffer("".join(units).encode("utf-32-le"), dtype=np.uint32)
+        after = np.repeat(np.arange(1, width + 2)[:, None], len(units), axis=1)
+        before = after - 2
+        agenda = np.full((width, len(units)), NONE)
+        if rate:
+            drawn = np.array([xxhash.xxh64_intdigest(unit.encode(), key) for unit, key in zip(units, keys)], dtype=U)
+
+        def offer(i: np.ndarray, unit: np.ndarray) -> None:
+            middle = after[i, unit]
+            pair = symbol[i, unit] << 32 | symbol[middle, unit]
+            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            known = self.pairs[at] == pair
+            if rate:
+                candidate = drawn[unit] ^ ((i << 20) + after[np.minimum(middle, width), unit]).astype(U)
+                known &= candidate * U(SPREAD) >> U(32) >= U(int(rate * 2**32))
+            agenda[i, unit] = np.where(known, self.place[at] << 6 | i, NONE)
+
+        offer(ramp(sizes), np.repeat(every, sizes))
+        while len(unit := np.flatnonzero((best := agenda.min(axis=0)) < NONE)):
+            best = best[unit]
+            i = (best & 63).astype(np.int64)
+            middle = after[i, unit]
+            end = after[middle, unit]
+            symbol[i, unit], symbol[middle, unit] = CHARACTERS + (best >> 6), 0
+            after[i, unit], before[end, unit], agenda[middle, unit] = end, i, NONE
+            offer(i, unit)
+            left = before[i, unit]
+            offer(left[left >= 0], unit[left >= 0])
+        there = symbol.T > 0
+        return self.symbol_id[symbol.T[there]], there.sum(axis=1)
 
     def split(self, unit: str, rate: float, key: int) -> list[int]:
         """Ids of one unit; ``key`` decides which merges are left out."""
@@ -61,7 +131,7 @@ class Pieces:
             middle = after[i]
             if not middle or middle >= end or after[middle] != end:
                 continue
-            if rate and ((drawn ^ (i << 20) + end) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF) >> 32 < below:
+            if rate and ((drawn ^ (i << 20) + end) * SPREAD & 0xFFFFFFFFFFFFFFFF) >> 32 < below:
                 continue
             after[i], after[middle] = end, 0
             if end < size:
@@ -105,21 +175,28 @@ class DropoutEncoder:
         self.first = np.concatenate([self.first, np.full(more, -1)])
         self.size = np.concatenate([self.size, np.zeros(more, dtype=np.int64)])
 
-    def encode(self, texts: list[str], keys: np.ndarray) -> Iterator[np.ndarray]:
-        """Ids of each text; equal texts with equal keys get equal ids."""
-        for units, key in zip(self.units.of(texts), keys.tolist()):
-            if self.rate:
-                place = np.arange(len(units), dtype=U) + U(key & 0xFFFFFFFFFFFFFFFF)
-                units = units * self.variants + (mixed(place) % U(self.variants)).astype(np.int64)
-            for which in np.unique(units[self.first[units] < 0]).tolist():
-                ids = self.pieces.split(self.texts[which // self.variants], self.rate, self.seed * self.variants + which % self.variants)
-                if self.used + len(ids) > len(self.ids):
-                    self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), dtype=np.int32)])
-                self.ids[self.used: self.used + len(ids)] = ids
-                self.first[which], self.size[which] = self.used, len(ids)
-                self.used += len(ids)
-            sizes = self.size[units]
-            yield self.ids[np.repeat(self.first[units], sizes) + ramp(sizes)]
+    def encode(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each has; equal texts with equal keys get equal ids."""
+        found = self.units.of(texts)
+        counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        units = np.concatenate([np.zeros(0, dtype=np.int64), *found])
+        if self.rate:
+            place = ramp(counts).astype(U) + np.repeat(keys.astype(np.int64).view(U), counts)
+            units = units * self.variants + (mixed(place) % U(self.variants)).astype(np.int64)
+        self.split(np.unique(units[self.first[units] < 0]))
+        sizes = self.size[units]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
+        return self.ids[np.repeat(self.first[units], sizes) + ramp(sizes)], np.diff(ends)
+
+    def split(self, which: np.ndarray) -> None:
+        """Adds these segmentations to the store."""
+        keys = (self.seed * self.variants + which % self.variants).tolist()
+        for own, ids, sizes in self.pieces.split_all([self.texts[k] for k in (which // self.variants).tolist()], self.rate, keys):
+            if self.used + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), dtype=np.int32)])
+            self.ids[self.used: self.used + len(ids)] = ids
+            self.first[which[own]], self.size[which[own]] = self.used + np.cumsum(sizes) - sizes, sizes
+            self.used += len(ids)
 
 
 @lru_cache(maxsize=1)
@@ -141,8 +218,7 @@ def encoded(docs: DataFrame, model_path: str, rate: float = 0.1, seed: int = 0,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(model_path, rate, seed)
         for batch in blocks(batches, "text", 1 << 20):
-            found = list(encoder.encode(batch.column("text").fill_null("").to_pylist(), np.asarray(batch.column("key"))))
-            ids = list_column(np.concatenate(found), np.array([len(x) for x in found]))
+            ids = list_column(*encoder.encode(batch.column("text").fill_null("").to_pylist(), np.asarray(batch.column("key"))))
             null = batch.column("text").is_null()
             yield pa.RecordBatch.from_arrays([batch.column("id"), pc.if_else(null, pa.scalar(None, ids.type), ids)], ["id", "ids"])
 
