@@ -25,7 +25,7 @@ from tesoro.llm.arrays import U, blocks, chunks, flat, gram_hashes, list_column,
 from tesoro.llm.routing import AGAIN, SENT, bucket_count, gathered, runs, send, settled, to_homes
 
 GRAM = 64
-PORTION = 1 << 20  # bytes of pieces searched at a time
+PORTION = 1 << 18  # bytes of pieces searched at a time; each takes some 200 bytes of memory meanwhile
 PIECES = "bucket int, text binary, keys array<int>, sizes array<int>, rows array<bigint>, starts array<int>, groups array<bigint>"
 SPANS = "home int, rows binary, starts binary, ends binary, groups binary"
 
@@ -165,22 +165,26 @@ def _repeats(table: pa.Table, length: int, homes: int, nested: bool) -> pa.Table
                                          for x in ("keys", "sizes", "rows", "starts", "groups"))
     if table.column("bucket")[0].as_py() < 0:  # known to be repeated as a whole
         return _spans(rows, starts, starts + sizes, groups, homes)
-    data = b"".join(table.column("text").to_pylist())
-    at = np.cumsum(sizes) - sizes
+    texts = [memoryview(text.as_buffer()) for text in table.column("text")]
+    which = np.repeat(np.arange(len(texts)), np.concatenate([np.asarray(c.value_lengths()) for c in table.column("sizes").chunks]))
+    at = np.cumsum(sizes) - sizes - (np.cumsum([0, *map(len, texts)])[which])
     # pieces of different anchors have nothing in common, so some anchors are searched at a time
     order = np.argsort(keys, kind="stable")
     first = runs(keys[order])
     part = (np.cumsum(sizes[order]) - sizes[order])[first] // PORTION
     cuts = np.append(first[runs(part)], len(order))
-    found = [_search(data, at[own], sizes[own], groups[own], own, length, nested) for own in (order[a:b] for a, b in zip(cuts[:-1], cuts[1:]))]
+    found = []
+    for own in (order[a:b] for a, b in zip(cuts[:-1], cuts[1:])):
+        bodies = [texts[k][a: a + n] for k, a, n in zip(which[own].tolist(), at[own].tolist(), sizes[own].tolist())]
+        found.append(_search(bodies, sizes[own], groups[own], own, length, nested))
     own, offset, size, group = (np.concatenate(x) for x in zip(*found))
     return _spans(rows[own], starts[own] + offset, starts[own] + offset + size, group, homes)
 
 
-def _search(body: bytes, at: np.ndarray, sizes: np.ndarray, groups: np.ndarray, names: np.ndarray, length: int, nested: bool) -> tuple[np.ndarray, ...]:
+def _search(bodies: list[memoryview], sizes: np.ndarray, groups: np.ndarray, names: np.ndarray, length: int, nested: bool) -> tuple[np.ndarray, ...]:
     """Repeats among some pieces: name of the piece, offset in it, size and group."""
     _, one, which, copies = np.unique(groups, return_index=True, return_inverse=True, return_counts=True)
-    data = np.frombuffer(b"".join([body[a: a + n] for a, n in zip(at[one].tolist(), sizes[one].tolist())]) + bytes(8), dtype=np.uint8)
+    data = np.frombuffer(b"".join([*(bodies[k] for k in one.tolist()), bytes(8)]), dtype=np.uint8)
     at, sizes = np.cumsum(sizes[one]) - sizes[one], sizes[one]
     count = sizes - length + 1
     piece = np.repeat(np.arange(len(one)), count)
