@@ -49,7 +49,6 @@ class Pieces:
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 piece = piece.replace("▁", " ")
                 self.id[piece], self.rank[piece], self.bytes[i] = i, -model.get_score(i), piece.encode()
-        self.number_symbols()
 
     def number_symbols(self) -> None:
         """Tables for ``split_short``: characters are symbols by their code points, longer pieces follow in order of merging."""
@@ -160,8 +159,9 @@ class DropoutEncoder:
 
     def __init__(self, pieces: Pieces, rate: float, seed: int) -> None:
         self.pieces, self.rate, self.seed = pieces, rate, seed
+        pieces.number_symbols()
         self.variants = VARIANTS if rate else 1
-        self.units = WordNumbers(self.learn, self.forget, most=1_000_000, split=lambda text: UNITS.findall(" " + text) if text else [])
+        self.units = WordNumbers(self.learn, self.forget, most=200_000, split=lambda text: UNITS.findall(" " + text) if text else [])
         self.forget()
 
     def forget(self) -> None:
