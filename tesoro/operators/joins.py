@@ -24,21 +24,12 @@ def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return df
 
 
-def broadcast_subset(df: DataFrame) -> DataFrame:
-    """``broadcast(df)`` for a table known to be no larger than one already passed to ``checked_broadcast``.
-
-    Used for subsets of a checked request grid (the addresses that matched a
-    page, for example), so the bound is inherited and no extra count runs.
-    """
-    return F.broadcast(df)
-
-
 def attach_pages(requests: DataFrame, pages: DataFrame, how: str = "left") -> DataFrame:
     """Requests joined to stored pages by address without shuffling the pages.
 
     The requests are broadcast and the page table is streamed past them. For a
     left join, requests that matched nothing are added back through an
-    anti-join against the matched addresses, which are at most the requests.
+    anti-join against the matched addresses; neither side has a page's body.
     """
     small = checked_broadcast(requests)
     matched = pages.join(small, "url", "inner")
@@ -47,5 +38,5 @@ def attach_pages(requests: DataFrame, pages: DataFrame, how: str = "left") -> Da
     if how != "left":
         raise ValueError(f"unsupported join {how!r}")
     urls = matched.select("url").distinct()
-    unmatched = requests.join(broadcast_subset(urls), "url", "left_anti")
+    unmatched = requests.join(urls, "url", "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)

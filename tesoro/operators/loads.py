@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tesoro.functions import html as H
 from tesoro.functions import urls as U
 from tesoro.functions.values import typed_row
-from tesoro.operators.joins import broadcast_subset, checked_broadcast
+from tesoro.operators.joins import checked_broadcast
 from tesoro.operators.pages import parse_page_rows, parse_pages
 from tesoro.schemas import AMOUNT_COLUMNS, FACT_COLUMNS, PAGE_ERROR_COLUMNS
 
@@ -205,9 +205,7 @@ def errors_of(requests: DataFrame, loads: DataFrame) -> DataFrame:
     # Fetchable requests always have an address, so (level, url) identifies them without null keys.
     keys = ["level", "url"]
     with_body = loads.where(F.col("status") != "failed_fetch").select(*keys).distinct()
-    no_page = fetchable(requests).join(
-        broadcast_subset(with_body.select(*keys)), keys, "left_anti"
-    ).select(
+    no_page = fetchable(requests).join(with_body, keys, "left_anti").select(
         "level", "url", F.lit(None).cast("bigint").alias("page_id"), "ubigeo", "gasto", "ap", "anio",
         F.lit("no_page").alias("reason"), F.lit(None).cast("int").alias("row_no"),
     )

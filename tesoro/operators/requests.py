@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesoro.functions import urls as U
-from tesoro.operators.joins import attach_pages, broadcast_subset, checked_broadcast
+from tesoro.operators.joins import attach_pages, checked_broadcast
 from tesoro.schemas import AP_VALUES, GASTO_VALUES
 
 DEFAULT_FACT_YEARS = tuple(range(2016, 2025))
@@ -47,17 +47,18 @@ def report_slices(spark: SparkSession, years) -> DataFrame:
 
 
 def request_grid(places: DataFrame, mapping: DataFrame, directory: DataFrame | None,
-                 years=DEFAULT_FACT_YEARS, kind: str = "fact", base: str = U.DEFAULT_BASE,
+                 years=None, kind: str = "fact", base: str = U.DEFAULT_BASE,
                  levels=LEVELS) -> DataFrame:
     """Every report request with its address, at each level.
 
     Districts take their municipality code from ``directory`` (ubigeo,
     entity_code); one without a code is asked as ``7=None`` for facts and has
-    no address for extracts. Extract requests are for the open year only.
+    no address for extracts. Without ``years``, extracts are asked for the open year
+    and facts for all years before it.
     """
     spark = places.sparkSession
-    if kind == "extract" and tuple(years) == DEFAULT_FACT_YEARS:
-        years = (EXTRACT_YEAR,)
+    if years is None:
+        years = (EXTRACT_YEAR,) if kind == "extract" else DEFAULT_FACT_YEARS
     hierarchy = place_hierarchy(places.where(F.col("level").isin(*levels)), mapping)
     if directory is not None:
         codes = checked_broadcast(directory.select(
@@ -109,7 +110,7 @@ def missing_reports(requests: DataFrame, pages: DataFrame) -> DataFrame:
         F.max("has_html").alias("_has_body"),
         F.count_distinct(F.when(~F.col("has_html"), F.col("page_id"))).alias("n_failed"),
     )
-    joined = requests.join(broadcast_subset(per_url), "url", "left")
+    joined = requests.join(per_url, "url", "left")
     missing = joined.where(~F.coalesce(F.col("_has_body"), F.lit(False)))
     return missing.select(
         "level", "ubigeo", "gasto", "ap", "anio", "url",

@@ -21,7 +21,7 @@ from tesoro.operators import models as M
 from tesoro.operators import pages as P
 from tesoro.operators import requests as R
 from tesoro.operators import spending as S
-from tesoro.operators.joins import broadcast_subset, checked_broadcast
+from tesoro.operators.joins import checked_broadcast
 from tesoro.operators.loads import FACT_OUTPUT_COLUMNS
 from tesoro.plans import csv_io, ingest, publish, query, refresh, resume, sinks
 from tesoro.schemas import EXTRACT_FIELDS, FACT_COLUMNS
@@ -347,7 +347,7 @@ def extract_vs_facts_check(spark, folder):
         F.col("t").alias("acti_proy"), F.col("a").try_cast("smallint").alias("anio"), F.col("c").alias("codigo"),
         F.col("p").alias("_p"), F.col("d").alias("_d"), F.col("i").alias("_i"),
     )
-    unsupported = rec_keys.join(broadcast_subset(supported), join_keys, "left_anti")
+    unsupported = rec_keys.join(supported, join_keys, "left_anti")
     return unsupported.select("file_path", "position", "c", "a", "t")
 
 

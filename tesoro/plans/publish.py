@@ -23,7 +23,7 @@ from tesoro.functions import html as H
 from tesoro.functions import urls as U
 from tesoro.operators.directory import directory_json
 from tesoro.operators.extracts import compact_rows, merge_records, slice_order, sort_records
-from tesoro.operators.joins import broadcast_subset, checked_broadcast
+from tesoro.operators.joins import checked_broadcast
 from tesoro.operators.pages import parse_pages
 from tesoro.operators.requests import EXTRACT_YEAR, grid_columns, request_grid
 from tesoro.schemas import EXTRACT_FIELDS
@@ -75,7 +75,7 @@ def new_extract_records(requests: DataFrame, pages: DataFrame) -> ExtractSlices:
         "place", "url", "page_id", F.lit("bad_value").alias("reason"))
     no_table = parsed.where(~F.col("has_table")).select("place", "url", "page_id", F.lit("no_table").alias("reason"))
     with_body = parsed.select("url").distinct()
-    no_page = requests.join(broadcast_subset(with_body), "url", "left_anti").select(
+    no_page = requests.join(with_body, "url", "left_anti").select(
         "place", "url", F.lit(None).cast("bigint").alias("page_id"), F.lit("no_page").alias("reason"))
     errors = no_table.unionByName(bad_value).unionByName(no_page)
     good = good_pages.select("place").unionByName(empty_tables.select("place")).distinct()
@@ -113,7 +113,7 @@ def merged_extract(level: str, pages: DataFrame, places: DataFrame, mapping: Dat
     ordered = ordered.select("place", "position", *EXTRACT_FIELDS)
     if require_complete:
         # One row per failed slice at most: bounded by the request grid.
-        failed = broadcast_subset(slices.slice_errors.select("place").distinct())
+        failed = slices.slice_errors.select("place").distinct()
         ordered = ordered.join(failed, "place", "left_anti")
         write_places = write_places.join(failed, "place", "left_anti")
     return ordered, slices.slice_errors, write_places
@@ -153,7 +153,7 @@ def write_extract_files(records: DataFrame, write_places: DataFrame, path: str,
     places = write_places.join(counts, "place", "left").select(
         "place", F.coalesce(F.col("_n"), F.lit(0)).alias("_n"))
     # One row per place written: bounded by the place list.
-    sized = records.join(broadcast_subset(places), "place", "inner")
+    sized = records.join(places, "place", "inner")
     body = sized.select(
         "place", F.col("position").alias("_k"),
         F.concat(_record_json(), F.when(F.col("position") < F.col("_n") - 1, F.lit(",")).otherwise(F.lit(""))).alias("value"),
