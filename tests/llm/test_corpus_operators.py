@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 
 from tesoro.llm import merge_dropout, piecewise_hash, url_models
+from tesoro.llm.arrays import mixed
 from tesoro.llm.cross_entropy import scored
 from tesoro.llm.ordinal_quality import good_texts, graded
 from tesoro.llm.packing import default_tokenizer, pack
@@ -147,6 +148,21 @@ def test_merge_dropout_decodes_to_the_same_text(docs):
     assert {(r.doc_id, tuple(r.ids or ())) for r in varied.collect()} != plain
 
 
+def test_merge_dropout_draws_every_occurrence_anew():
+    pieces = merge_dropout.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoder = merge_dropout.DropoutEncoder(pieces, 0.1)
+    words = [" international", " überß国", " " + "nation" * 12]
+    keys = np.arange(3000)
+    ids, sizes = encoder.encode([words[k % 3][1:] for k in keys], keys)
+    found = [tuple(x.tolist()) for x in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert found == [tuple(pieces.split(words[k % 3], 0.1, int(drawn))[0]) for k, drawn in enumerate(mixed(keys.astype(np.uint64)))]
+    assert len(set(found[::3])) > 4
+    draws = mixed(np.arange(20_000, dtype=np.uint64))
+    merges = len(pieces.split(words[0], 0, 0)[1])
+    varied = len(encoder.varied(np.full(len(draws), encoder.units.number[words[0]]), draws)) / len(draws)
+    assert abs(varied - (1 - 0.9**merges)) < 0.02
+
+
 def test_rule_measures(docs, empty):
     for r in judged(docs.select("doc_id", "text")).collect():
         text, words = r.text or "", [w.decode() for w in (r.text or "").encode().split()]
