@@ -1,9 +1,15 @@
 """Scores texts by how much better a model of wanted texts predicts them than one of all texts.
 
-Both are bigram models over one vocabulary: the words most frequent in the whole
-corpus, and a class for each kind of other word. They are counted in one pass, the
-background over every text and the target over a sample of wanted ones, and
-smoothed alike. A text's score is the mean difference of the two losses per word.
+Both are bigram models over one vocabulary: the words that occur ``least`` times or
+more in the whole corpus, and a class for each kind of other word. The background is
+counted over every text and the target over every wanted one, and both are smoothed
+alike. A text's score is the mean difference of the two losses per word.
+
+Vocabulary and counts grow with the corpus, so no task and not the driver holds
+them whole. Texts are kept in blocks of word numbers. A block asks for the totals of
+its own words, then of its own pairs of words, then of what follows its words: each
+question goes to the bucket of its key, which adds up what all blocks have and answers
+each of them.
 """
 
 from __future__ import annotations
@@ -12,15 +18,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tesoro.llm.arrays import blocks
+from tesoro.llm.arrays import U, blocks, mixed
+from tesoro.llm.routing import bucket_count, runs
 from tesoro.llm.vocabulary import WordNumbers
+from tesoro.session import checkpointed
 
-#: Classes: the start of a text, then words outside the vocabulary by kind.
-START, PLAIN, CAPITALS, DIGITS, SYMBOLS = range(5)
+#: Classes: the start of a text, then words outside the vocabulary by kind. ALL stands for the whole corpus.
+START, PLAIN, CAPITALS, DIGITS, SYMBOLS, ALL = range(6)
+DISCOUNT = 0.75
+FEW = 1_000_000  # ids of wanted texts up to which each task gets them all
+ASKED = "bucket int, block bigint, size int, keys binary, counts binary"
+TOLD = "step int, block bigint, bucket int, size int, totals binary"
 
 
 def kind_of(word: bytes) -> int:
@@ -32,111 +45,217 @@ def kind_of(word: bytes) -> int:
     return CAPITALS if len(text) > 1 and text.isupper() else PLAIN
 
 
-class Classes:
-    """Texts as class numbers."""
+def word_key(word: bytes) -> int:
+    """A hash of the word with its kind in the last three bits."""
+    return xxhash.xxh64_intdigest(word) & ~7 | kind_of(word)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers in little space if most are small: all first bytes, then all second ones, and so on, compressed."""
+    planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
 
-    def __init__(self, vocabulary: list[bytes]) -> None:
-        self.known = {word: i for i, word in enumerate(vocabulary, SYMBOLS + 1)}
-        self.words = WordNumbers(self.learn, self.forget)
-        self.forget()
+def unpacked(body: bytes, kind: type, size: int) -> np.ndarray:
+    if not size:
+        return np.zeros(0, dtype=kind)
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(body, size * width, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).reshape(-1)
 
-    def forget(self) -> None:
-        self.number = np.zeros(0, dtype=np.int64)
 
-    def learn(self, words: list[bytes]) -> None:
-        known = self.known
-        self.number = np.concatenate([self.number, np.array([known[w] if w in known else kind_of(w) for w in words], dtype=np.int64)])
+def packed_keys(keys: np.ndarray) -> bytes:
+    """``packed`` differences, which are small where keys are sorted."""
+    return packed(np.diff(keys, prepend=U(0)))
 
-    def pairs(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """Each text's words with the one before, as one number."""
-        size = len(self.known) + SYMBOLS + 1
-        for codes in self.words.of(texts):
-            own = self.number[codes]
-            yield np.concatenate([[START], own[:-1]])[: len(own)] * size + own
 
+def unpacked_keys(body: bytes, size: int) -> np.ndarray:
+    return np.cumsum(unpacked(body, U, size), dtype=U)
 
-def word_counts(rows: DataFrame) -> DataFrame:
-    """``word, n``: how often each word occurs in ``text``, over all rows."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready: list[pa.RecordBatch] = []
-        names: list[bytes] = []
-        totals = np.zeros(0, dtype=np.int64)
+def numbered(rows: DataFrame) -> DataFrame:
+    """Texts in blocks: their ``ids``, numbers of words (``sizes``), whether ``wanted``, the words as numbers (``codes``) and the ``keys`` of these."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(0, dtype=U)
+
+        def learn(words: list[bytes]) -> None:
+            nonlocal known
+            known = np.concatenate([known, np.array([word_key(word) for word in words], dtype=U)])
 
         def forget() -> None:
-            nonlocal totals
-            ready.append(pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(totals)], ["word", "n"]))
-            names.clear()
-            totals = np.zeros(0, dtype=np.int64)
-
-        words = WordNumbers(names.extend, forget)
-        for batch in blocks(batches, "text", 1 << 20):
-            codes = np.concatenate([np.zeros(0, dtype=np.int64), *words.of(batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist())])
-            more = np.bincount(codes, minlength=len(names))
-            more[: len(totals)] += totals
-            totals = more
-            yield from ready
-            ready.clear()
-        forget()
-        yield from ready
-
-    return rows.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def losses(counts: np.ndarray, discount: float = 0.75) -> np.ndarray:
-    """Negative log-likelihood of each word after each other, by absolute discounting down to word frequencies and equal chances."""
-    size = len(counts)
-    single = counts.sum(axis=0)
-    total = max(single.sum(), 1)
-    base = (np.maximum(single - discount, 0) + discount * max((single > 0).sum(), 1) / size) / total if single.any() else np.full(size, 1 / size)
-    after = counts.sum(axis=1, keepdims=True)
-    chance = np.maximum(counts - discount, 0) / np.maximum(after, 1)
-    rest = np.where(after > 0, discount * (counts > 0).sum(axis=1, keepdims=True) / np.maximum(after, 1), 1.0)
-    return -np.log(chance + rest * base).astype(np.float32)
-
-
-def scored(docs: DataFrame, wanted: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary_size: int = 1000,
-           most_wanted: int = 10_000) -> DataFrame:
+            nonlocal known
+            known = known[:0]
+
+        words, block = WordNumbers(learn, forget), TaskContext.get().partitionId() << 32
+        for batch in blocks(batches, "text", 8 << 20):
+            found = words.of(batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist())
+            used, codes, n = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *found]), return_inverse=True, return_counts=True)
+            order = np.lexsort((known[used], -n))  # frequent words have small numbers
+            place = np.empty(len(used), dtype=np.int32)
+            place[order] = np.arange(len(used))
+            sizes = np.array([len(x) for x in found], dtype=np.int32)
+            wanted = np.array(batch.column("wanted").to_pylist(), dtype=bool)
+            bodies = [pa.array([x], pa.binary()) for x in (sizes.tobytes(), wanted.tobytes(), packed(place[codes]), packed_keys(known[used[order]]))]
+            ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("id"))
+            yield pa.RecordBatch.from_arrays([pa.array([block]), ids, *bodies, pa.array([len(used)], pa.int32())],
+                                             ["block", "ids", "sizes", "wanted", "codes", "keys", "n_keys"])
+            block += 1
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return checkpointed(rows.mapInArrow(number, f"block bigint, ids array<{kind}>, sizes binary, wanted binary, codes binary, keys binary, n_keys int"))
+
+
+def dealt(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which keys are sent, and 56 bits of a hash of each, in this order."""
+    hashes = mixed(keys)
+    order = np.argsort(hashes)
+    return order, hashes[order] >> U(8)
+
+
+def ask(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
+    """A block's different keys with its counts of each (a row for each kind of count), as one row for each bucket."""
+    order, hashes = dealt(keys)
+    bucket = ((hashes >> U(24)) * U(buckets) >> U(32)).astype(np.int32)
+    first = runs(bucket)
+    cuts = np.append(first, len(order)).tolist()
+    counts = counts[:, order].astype(np.int32)
+    bodies = [pa.array([f(x[..., a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for f, x in ((packed_keys, hashes), (packed, counts))]
+    return pa.table([bucket[first], np.full(len(first), block), np.diff(cuts).astype(np.int32), *bodies], names=["bucket", "block", "size", "keys", "counts"])
+
+
+def answered(asked: DataFrame, step: int, kinds: int) -> DataFrame:
+    """The totals of each key over all blocks, for each block that asked; the last is 1 for one of these blocks and 0 for the others."""
+
+    def answer(table: pa.Table) -> pa.Table:
+        sizes = np.asarray(table.column("size"))
+        keys = np.concatenate([unpacked_keys(x, n) for x, n in zip(table.column("keys").to_pylist(), sizes.tolist())])
+        counts = np.concatenate([unpacked(x, np.int32, kinds * n).reshape(kinds, n) for x, n in zip(table.column("counts").to_pylist(), sizes.tolist())], axis=1)
+        order = np.argsort(keys, kind="stable")
+        first = runs(keys[order])
+        each = np.diff(np.append(first, len(keys)))
+        totals = np.zeros((kinds + 1, len(keys)), dtype=np.int64)
+        for total, count in zip(totals, counts):
+            total[order] = np.repeat(np.add.reduceat(count[order], first, dtype=np.int64), each)
+        totals[-1, order[first]] = 1
+        bodies = [packed(x) for x in np.split(totals, np.cumsum(sizes)[:-1], axis=1)]
+        return pa.table({"step": np.full(len(sizes), step, dtype=np.int32), "block": table.column("block"), "bucket": table.column("bucket"),
+                         "size": sizes, "totals": pa.array(bodies, pa.binary())})
+
+    return asked.groupBy("bucket").applyInArrow(answer, TOLD)
+
+
+class Block:
+    """A block of texts with the answers it has so far."""
+
+    def __init__(self, table: pa.Table, told: pa.Table | None, buckets: int, least: int) -> None:
+        row = {name: table.column(name)[0].as_py() for name in ("block", "sizes", "wanted", "codes", "keys", "n_keys")}
+        self.name, self.ids, self.buckets = row["block"], table.column("ids").combine_chunks().flatten(), buckets
+        self.sizes, keys = np.frombuffer(row["sizes"], dtype=np.int32), unpacked_keys(row["keys"], row["n_keys"])
+        self.codes = unpacked(row["codes"], np.int32, int(self.sizes.sum())).astype(np.int64)
+        self.wanted = np.repeat(np.frombuffer(row["wanted"], dtype=bool), self.sizes)
+        self.words = keys
+        if told is None:
+            return
+        self.told = sorted(told.to_pylist(), key=lambda x: (x["step"], x["bucket"]))
+        n, self.target, self.first_here = self.totals(0, keys, 2)
+        self.common = n >= least
+        # classes of this block: those of other words, then its words, of which rare ones are not used
+        self.keys = np.concatenate([np.arange(ALL, dtype=U), keys])
+        own = np.where(self.common, np.arange(len(keys)) + ALL, (keys & U(7)).astype(np.int64))[self.codes]
+        before = np.concatenate([[START], own[:-1]])
+        before[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = START
+        pairs, self.which = np.unique(before * len(self.keys) + own, return_inverse=True)
+        self.before, self.own = pairs // len(self.keys), pairs % len(self.keys)
+        self.pairs = mixed(mixed(self.keys[self.before] + U(1)) + self.keys[self.own])
+        self.counts = np.stack([np.bincount(self.which), np.bincount(self.which[self.wanted], minlength=len(pairs))])
+        self.used = np.concatenate([np.arange(ALL), np.flatnonzero(self.common) + ALL])
+
+    def totals(self, step: int, keys: np.ndarray, kinds: int) -> np.ndarray:
+        """What was told of these keys, a row for each kind of count and one for whether this block stands for the key."""
+        parts = [unpacked(x["totals"], np.int64, x["size"] * (kinds + 1)).reshape(kinds + 1, -1) for x in self.told if x["step"] == step]
+        out = np.empty((kinds + 1, len(keys)), dtype=np.int64)
+        if len(keys):
+            out[:, dealt(keys)[0]] = np.concatenate(parts, axis=1)
+        return out
+
+    def ask_words(self) -> pa.Table:
+        counts = [np.bincount(x, minlength=len(self.words)) for x in (self.codes, self.codes[self.wanted])]
+        return ask(self.name, self.words, np.stack(counts), self.buckets)
+
+    def ask_pairs(self) -> pa.Table:
+        return ask(self.name, self.pairs, self.counts, self.buckets)
+
+    def asked_classes(self) -> np.ndarray:
+        return np.append(self.keys[self.used], U(ALL))
+
+    def ask_classes(self) -> pa.Table:
+        """For each class how often it occurs, how often a word follows it, and how many different ones do, in all and in wanted texts."""
+        _, target, here = self.totals(1, self.pairs, 2)
+        sums = [(self.own, x) for x in self.counts] + [(self.before, x) for x in (*self.counts, here, here * (target > 0))]
+        counts = np.stack([np.bincount(at, x, minlength=len(self.keys))[self.used] for at, x in sums])
+        here = self.first_here * self.common
+        whole = [*self.counts.sum(axis=1), here.sum(), (here * (self.target > 0)).sum(), 0, 0]
+        return ask(self.name, self.asked_classes(), np.column_stack([counts, whole]), self.buckets)
+
+    def losses(self) -> tuple[np.ndarray, np.ndarray]:
+        """Negative log-likelihood of the second of each pair after the first, in the target and the background model.
+
+        By absolute discounting down to word frequencies and equal chances.
+        """
+        pairs, found = self.totals(1, self.pairs, 2), self.totals(2, self.asked_classes(), 6)
+        classes = np.zeros((6, len(self.keys)))
+        classes[:, self.used] = found[:6, :-1]
+        size, out = found[2, -1] + ALL, []
+        for k in (1, 0):
+            single, after, followers = classes[k], classes[2 + k], classes[4 + k]
+            total, seen = found[k, -1], found[2 + k, -1] + (single[:ALL] > 0).sum()
+            base = (np.maximum(single - DISCOUNT, 0) + DISCOUNT * seen / size) / total if total else np.full(len(single), 1 / size)
+            n = np.maximum(after, 1)
+            rest = np.where(after > 0, DISCOUNT * followers / n, 1.0)
+            out.append(-np.log(np.maximum(pairs[k] - DISCOUNT, 0) / n[self.before] + rest[self.before] * base[self.own]))
+        return out[0], out[1]
+
+    def scores(self) -> pa.Table:
+        some = self.sizes > 0
+        mean = np.zeros((2, len(self.sizes)))
+        if some.any():
+            first = (np.cumsum(self.sizes) - self.sizes)[some]
+            for out, loss in zip(mean, self.losses()):
+                out[some] = np.add.reduceat(loss[self.which], first) / self.sizes[some]
+        columns = [pa.array(x, mask=~some) for x in (*mean, mean[1] - mean[0])]
+        return pa.table([self.ids, pa.array(self.sizes.astype(np.int64)), *columns], names=["id", "n_words", "target_loss", "background_loss", "score"])
+
+
+def scored(docs: DataFrame, wanted: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 3) -> DataFrame:
     """``id_col``, ``n_words``, ``target_loss``, ``background_loss`` and ``score`` (background less target, in nats per word).
 
-    ``wanted`` has the ids of texts to resemble; up to ``most_wanted``, picked by a hash,
-    make the target model. Higher scores are more like them. A text without words (or null)
-    has null losses; repeated rows are scored alike and counted each; other columns are dropped.
+    ``wanted`` has the ids of texts to resemble, which all make the target model. Words
+    that occur fewer than ``least`` times are told apart by kind only. Higher scores are more like
+    the wanted texts. A text without words (or null) has null losses; repeated rows are
+    scored alike and counted each; other columns are dropped. Blocks and totals are kept in
+    the session's checkpoint folder.
     """
-    spark = docs.sparkSession
+    buckets = bucket_count(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    top = word_counts(rows).orderBy(F.desc("n"), "word").limit(vocabulary_size).collect()
-    vocabulary = [bytes(r.word) for r in top]
-    size = len(vocabulary) + SYMBOLS + 1
-    chosen = wanted.select(F.col(id_col).alias("id")).dropna().distinct().orderBy(F.xxhash64("id"), "id").limit(most_wanted)
-    marked = rows.join(F.broadcast(chosen.withColumn("wanted", F.lit(True))), "id", "left").select("text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, totals = Classes(vocabulary), np.zeros((2, size * size), dtype=np.int64)
-        for batch in blocks(batches, "text", 1 << 20):
-            found = list(classes.pairs(batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()))
-            for kind, some in enumerate((found, [x for x, own in zip(found, batch.column("wanted").to_pylist()) if own])):
-                pairs, n = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *some]), return_counts=True)
-                totals[kind][pairs] += n
-        seen = np.flatnonzero(totals[0])
-        yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(x[seen]) for x in totals)], ["pair", "n", "target"])
-
-    table = marked.mapInArrow(count, "pair bigint, n bigint, target bigint").groupBy("pair").agg(F.sum("n").alias("n"), F.sum("target").alias("target")).toArrow()
-    models = []
-    for name in ("target", "n"):
-        counts = np.zeros(size * size)
-        counts[np.asarray(table.column("pair"))] = np.asarray(table.column(name))
-        models.append(losses(counts.reshape(size, size)).ravel())
-    shared = spark.sparkContext.broadcast(models)  # two tables of vocabulary_size squared
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, (target, background) = Classes(vocabulary), shared.value
-        for batch in blocks(batches, "text", 1 << 20):
-            found = list(classes.pairs(batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()))
-            mean = [(float(target[x].mean()), float(background[x].mean())) if len(x) else (None, None) for x in found]
-            own, other = (pa.array([x[k] for x in mean], pa.float64()) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(x) for x in found], pa.int64()), own, other, pc.subtract(other, own)],
-                                             ["id", "n_words", "target_loss", "background_loss", "score"])
+    chosen = wanted.select(F.col(id_col).alias("id")).dropna().distinct().withColumn("wanted", F.lit(True))
+    if chosen.limit(FEW + 1).count() <= FEW:
+        chosen = F.broadcast(chosen)
+    texts = numbered(rows.join(chosen, "id", "left").select("id", "text", F.coalesce("wanted", F.lit(False)).alias("wanted")))
+
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                yield from Block(pa.Table.from_batches([batch.slice(k, 1)]), None, buckets, least).ask_words().to_batches()
+
+    def each(step, schema: str) -> DataFrame:
+        def work(table: pa.Table, answers: pa.Table) -> pa.Table:
+            return step(Block(table, answers, buckets, least))
+
+        return texts.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(work, schema)
 
+    told = checkpointed(answered(texts.mapInArrow(ask_words, ASKED), 0, 2))
+    told = told.union(checkpointed(answered(each(Block.ask_pairs, ASKED), 1, 2)))
+    told = told.union(checkpointed(answered(each(Block.ask_classes, ASKED), 2, 6)))
     kind = docs.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(score, f"id {kind}, n_words bigint, target_loss double, background_loss double, score double").withColumnRenamed("id", id_col)
+    return each(Block.scores, f"id {kind}, n_words bigint, target_loss double, background_loss double, score double").withColumnRenamed("id", id_col)

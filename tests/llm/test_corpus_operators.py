@@ -17,7 +17,7 @@ import pytest
 
 from tesoro.llm import merge_dropout, piecewise_hash, url_models
 from tesoro.llm.arrays import mixed
-from tesoro.llm.cross_entropy import scored
+from tesoro.llm.cross_entropy import kind_of, scored
 from tesoro.llm.ordinal_quality import good_texts, graded
 from tesoro.llm.packing import default_tokenizer, pack
 from tesoro.llm.rule_cascade import judged, passing
@@ -214,6 +214,41 @@ def test_cross_entropy_prefers_texts_like_the_wanted(rated, docs, empty):
     found = scored(rated, rated.filter("grade = 2 and doc_id < 300")).join(rated, "doc_id").filter("doc_id >= 300").collect()
     assert min(r.score for r in found if r.grade == 2) > max(r.score for r in found if r.grade == 1)
     assert scored(docs, rated).count() == docs.count() and scored(empty, rated).count() == 0
+    assert [r.score for r in scored(docs.filter(docs.text.isin("", " \t\n")), rated).collect()] == [None, None]
+
+
+def test_cross_entropy_counts_every_wanted_text_and_every_word_that_recurs(spark):
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(1500)] + ["B2", "LOUD", "a-b-c"]
+    rows = [(i, " ".join([*draw.choices(words, k=60), f"once{'x' * (i % 90)}", *(["RARE"] if i == 5 else [])])) for i in range(400)] + [(400, ""), (401, None)]
+    good = {i for i in range(400) if i % 3 == 0}
+    split = {i: (text or "").split() for i, text in rows}
+    n = Counter(w for own in split.values() for w in own)
+    named = {i: [w if n[w] >= 3 else kind_of(w.encode()) for w in own] for i, own in split.items()}
+    vocabulary = {w for own in named.values() for w in own if isinstance(w, str)}
+    assert len(vocabulary) > 1000
+
+    def model(ids):
+        pairs = Counter(pair for i in ids for pair in zip([0, *named[i]], named[i]))
+        single, after, followers = Counter(), Counter(), Counter(a for a, _ in pairs)
+        for (a, b), k in pairs.items():
+            single[b] += k
+            after[a] += k
+        size, total = len(vocabulary) + 5, sum(single.values())
+
+        def loss(a, b):
+            base = (max(single[b] - 0.75, 0) + 0.75 * len(single) / size) / total
+            return -np.log(max(pairs[a, b] - 0.75, 0) / max(after[a], 1) + (0.75 * followers[a] / after[a] if after[a] else 1) * base)
+
+        return loss
+
+    target, background = model(good), model(named)
+    found = scored(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), spark.createDataFrame([(i,) for i in good], "doc_id long")).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        own = named[r.doc_id]
+        expected = [np.mean([loss(*pair) for pair in zip([0, *own], own)]) if own else None for loss in (target, background)]
+        assert r.n_words == len(own) and ([r.target_loss, r.background_loss] == pytest.approx(expected) if own else r.score is None)
 
 
 def test_urls_are_judged_by_the_longest_rule_and_then_by_the_models(spark):
