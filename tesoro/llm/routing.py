@@ -24,6 +24,8 @@ from tesoro.llm.arrays import U, binary_column, list_column, raw_values
 SENT = "bucket int, keys binary, lows binary, rows binary, ranks binary, highs binary, sizes binary"
 #: When an occurrence of a key counts as repeated: a smaller rank has the key, another rank has it, or it simply occurs again.
 LATER, OTHER, AGAIN = "later", "other", "again"
+#: As AGAIN, but the answers are final.
+SURE = "sure"
 FOUND = "home int, rows binary, places binary"
 
 
@@ -48,11 +50,11 @@ def extremes(keys: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def send(keys: np.ndarray, rows: np.ndarray, ranks: np.ndarray, places: np.ndarray, buckets: int, mode: str) -> pa.RecordBatch:
     """Occurrences of one block, in the order of their rows and places, as one row for each bucket.
 
-    Ranks are one for each row of the corpus. But for ``LATER``, whose answers are
+    Ranks are one for each row of the corpus. But for ``LATER`` and ``SURE``, whose answers are
     final, only 32 bits of the keys are sent: a bucket is small enough for few keys
     to be mistaken for another.
     """
-    own = np.arange(len(keys)) if mode == AGAIN else ranks
+    own = np.arange(len(keys)) if mode in (AGAIN, SURE) else ranks
     order = np.argsort(keys)
     least, most = extremes(keys[order], own[order])
     known = np.empty(len(keys), dtype=bool)
@@ -69,7 +71,7 @@ def send(keys: np.ndarray, rows: np.ndarray, ranks: np.ndarray, places: np.ndarr
     sizes = np.diff(np.append(run, len(bucket)))
     first = runs(bucket)
     each, parts = np.diff(np.append(first, len(bucket))), np.diff(np.append(np.searchsorted(run, first), len(run)))
-    keys = keys if mode == LATER else keys.astype(np.uint32)
+    keys = keys if mode in (LATER, SURE) else keys.astype(np.uint32)
     columns = [binary_column(keys, each), binary_column(places.astype(np.uint16), each)]
     columns += [binary_column(x, parts) for x in (rows[run], ranks[run], high[run].astype(np.int32), sizes.astype(np.int32))]
     return pa.RecordBatch.from_arrays([pa.array(bucket[first].astype(np.int32)), *columns], ["bucket", "keys", "lows", "rows", "ranks", "highs", "sizes"])
@@ -81,8 +83,8 @@ def settle(table: pa.Table, mode: str, homes: int) -> pa.Table:
     rows, ranks = (np.repeat(raw_values(table.column(x), np.int64), sizes) for x in ("rows", "ranks"))
     places = np.repeat(raw_values(table.column("highs"), np.int32), sizes) << 16 | raw_values(table.column("lows"), np.uint16).astype(np.int32)
     if table.column("bucket")[0].as_py() >= 0:
-        keys = raw_values(table.column("keys"), U if mode == LATER else np.uint32)
-        ranks = np.arange(len(keys)) if mode == AGAIN else ranks
+        keys = raw_values(table.column("keys"), U if mode in (LATER, SURE) else np.uint32)
+        ranks = np.arange(len(keys)) if mode in (AGAIN, SURE) else ranks
         order = np.argsort(keys)
         keys, rows, ranks, places = keys[order], rows[order], ranks[order], places[order]
         least, most = extremes(keys, ranks)

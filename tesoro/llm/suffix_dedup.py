@@ -9,6 +9,10 @@ one task, where a suffix array of the distinct pieces is sorted and scanned with
 a stack. Every interval of suffixes with a common prefix of ``length`` bytes or
 more, whose members differ in the byte before (so that it isn't part of a longer
 repeat further left), is a repeat, and its members are all its occurrences.
+
+A passage that very many texts have in different surroundings gives its anchors more
+pieces than a task can search. Where only the repeated bytes are asked for, the windows of such
+an anchor are sent to buckets by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -22,10 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tesoro.llm.arrays import U, blocks, chunks, flat, gram_hashes, list_column, ramp, span_hashes
-from tesoro.llm.routing import AGAIN, SENT, bucket_count, gathered, runs, send, settled, to_homes
+from tesoro.llm.routing import AGAIN, FOUND, SENT, SURE, bucket_count, gathered, runs, send, settle, settled, to_homes
 
 GRAM = 64
 PORTION = 1 << 18  # bytes of pieces searched at a time; each takes some 200 bytes of memory meanwhile
+CROWD = 5000  # places of an anchor from which its windows are spread
 PIECES = "bucket int, text binary, keys array<int>, sizes array<int>, rows array<bigint>, starts array<int>, groups array<bigint>"
 SPANS = "home int, rows binary, starts binary, ends binary, groups binary"
 
@@ -215,22 +220,64 @@ def _search(bodies: list[memoryview], sizes: np.ndarray, groups: np.ndarray, nam
     return names[own], *(np.repeat(x, copies[piece]) for x in (offset, size, group))
 
 
+def crowded(rows: DataFrame, length: int) -> np.ndarray:
+    """The anchors picked in more than ``CROWD`` places, sorted; there are few, as each takes that many pieces of text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text"):
+            keys, n = np.unique(picked(batch, length)[2], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    found = rows.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") > CROWD)
+    return np.sort(np.asarray(found.select("key").toArrow().column("key")).astype(np.int64).view(U))
+
+
+def _crowded_spans(rows: DataFrame, crowd: np.ndarray, length: int, buckets: int) -> DataFrame:
+    """Repeated windows that picked an anchor of ``crowd``, by home; windows in a row are one span."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text", 1 << 20):
+            text, _, key, start, size, _ = picked(batch, length)
+            text, start, size = (x[np.isin(key, crowd)] for x in (text, start, size))
+            data, offsets = flat(batch.column("text"))
+            count = size - length + 1
+            text, place = np.repeat(text, count), np.repeat(start, count) + ramp(count)
+            begin, row = offsets[text] + place, np.asarray(batch.column("row"))[text]
+            yield send(span_hashes(data, begin, begin + length), row, row, place, buckets, SURE)
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for home, names, places in zip(*(batch.column(x).to_pylist() for x in ("home", "rows", "places"))):
+                names, places = np.frombuffer(names, dtype=np.int64), np.frombuffer(places, dtype=np.int32)
+                order = np.lexsort((places, names))
+                names, places = names[order], places[order]
+                fresh = np.concatenate([[True], (names[1:] != names[:-1]) | (places[1:] > places[:-1] + 1)])
+                first, last = np.flatnonzero(fresh), np.flatnonzero(np.append(fresh[1:], True))
+                yield from _spans(names[first], places[first], places[last] + length, np.zeros(len(first), dtype=np.int64), buckets).to_batches()
+
+    sent = rows.mapInArrow(windows, SENT).groupBy("bucket")
+    return sent.applyInArrow(lambda table: settle(table, SURE, buckets), FOUND).mapInArrow(spans, SPANS)
+
+
 def repeats(rows: DataFrame, length: int, nested: bool = False) -> DataFrame:
     """``row, starts, ends, groups``: where each row's ``text`` has strings of ``length`` bytes or more that occur again.
 
     ``rows`` has ``row``, a 64-bit key of the row, and ``text``. Equal groups
     are equal strings. A repeat longer than a piece comes as several that
     overlap by ``length - 1`` bytes or more. A string that starts a longer repeat
-    comes only as that one, unless ``nested``.
+    comes only as that one, unless ``nested``. Unless ``nested``, strings around an anchor
+    with very many places have group 0.
     """
     if length < GRAM + 8:
         raise ValueError(f"length must be {GRAM + 8} bytes at least")
     buckets = bucket_count(rows.sparkSession)
+    crowd = np.zeros(0, dtype=U) if nested else crowded(rows, length)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             text, place, key, *_ = picked(batch, length)
             single = np.concatenate([[True], (place[1:] != place[:-1]) | (text[1:] != text[:-1])])[: len(text)]
+            single &= ~np.isin(key, crowd)
             text, place, key = text[single], place[single], key[single]
             row = np.asarray(batch.column("row"))[text]
             yield send(key, row, row, place, buckets, AGAIN)
@@ -258,6 +305,8 @@ def repeats(rows: DataFrame, length: int, nested: bool = False) -> DataFrame:
 
     shared = settled(rows.mapInArrow(anchors, SENT), AGAIN)
     found = rows.join(shared, "row").mapInArrow(pieces, PIECES).groupBy("bucket").applyInArrow(lambda t: _repeats(t, length, buckets, nested), SPANS)
+    if len(crowd):
+        found = found.union(_crowded_spans(rows, crowd, length, buckets))
     return gathered(found, {"starts": np.int32, "ends": np.int32, "groups": np.int64})
 
 

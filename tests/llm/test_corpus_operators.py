@@ -15,7 +15,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tesoro.llm import merge_dropout, piecewise_hash, url_models
+from tesoro.llm import merge_dropout, piecewise_hash, suffix_dedup, url_models
 from tesoro.llm.arrays import mixed
 from tesoro.llm.cross_entropy import kind_of, scored
 from tesoro.llm.ordinal_quality import good_texts, graded
@@ -84,6 +84,25 @@ def test_repeated_strings_go(docs, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_strings_around_a_passage_of_many_texts_go(spark, monkeypatch):
+    draw = random.Random(4)
+    prose = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    passage, half = prose(700), prose(150)
+    rows = [(i, prose(300) + (half if i % 9 == 0 else "") + passage + prose(300)) for i in range(60)]
+    seen = Counter(text[k: k + 200] for _, text in rows for k in range(len(text) - 199))
+    expected = {i: len({k + j for k in range(len(text) - 199) if seen[text[k: k + 200]] > 1 for j in range(200)}) for i, text in rows}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(suffix_dedup, "CROWD", 50)
+    search = suffix_dedup._repeats
+
+    def search_few(table, *rest):
+        assert max(Counter(key for keys in table.column("keys").to_pylist() for key in keys).values()) <= 50
+        return search(table, *rest)
+
+    monkeypatch.setattr(suffix_dedup, "_repeats", search_few)
+    assert {r.doc_id: r.n_removed for r in remove_repeats(docs).collect()} == expected
+
+
 def test_repeat_groups_have_equal_strings_and_all_that_is_repeated(docs):
     bodies = defaultdict(set)
     for r in texts():
