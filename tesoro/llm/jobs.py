@@ -1,4 +1,4 @@
-"""The operators of this package applied to the stored tables ``documents``, ``pages`` and ``labels``.
+"""The operators of this package applied to the stored tables ``documents``, ``pages``, ``embeddings`` and ``labels``.
 
 Each job is a function of ``(spark, folder)`` and returns its whole result.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesoro.llm.cross_entropy import scored
+from tesoro.llm.license_scan import license_scan
 from tesoro.llm.merge_dropout import decoded, encoded
 from tesoro.llm.ordinal_quality import graded
 from tesoro.llm.packing import checksum, default_tokenizer, pack
@@ -22,6 +23,7 @@ from tesoro.llm.simhash_neighbours import near_duplicate_groups
 from tesoro.llm.substring_dedup import remove_repeated_passages
 from tesoro.llm.suffix_dedup import remove_repeats
 from tesoro.llm.url_models import judge
+from tesoro.llm.whitening import whiten
 
 #: Rules on host and path; the longest that fits a URL decides.
 URL_RULES = {
@@ -112,3 +114,13 @@ def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how much better a model of documents rated good predicts its words than one of all documents."""
     good = ratings(spark, folder).filter("grade = 2")
     return scored(table(spark, folder, "documents"), good)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding, its first four whitened coordinates, fitted on the distinct vectors."""
+    return whiten(table(spark, folder, "embeddings"), components=4)
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licenses it names by set phrases or by a statement close to a known one."""
+    return license_scan(table(spark, folder, "documents"))
