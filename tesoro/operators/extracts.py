@@ -33,10 +33,10 @@ def extract_scope(url: Column) -> Column:
     )
 
 
-def compact_rows(parsed: DataFrame) -> DataFrame:
-    """Compact records of parsed pages (stride rows); a page with any non-numeric p, d or i gives none.
+def with_records(parsed: DataFrame) -> DataFrame:
+    """Parsed pages with ``records`` (row_no, c, p, d, i) of their stride rows instead of the cells.
 
-    Only cells 1, 3, 7 and 8 are read, so junk in other cells is harmless.
+    Null if any p, d or i isn't a number. Only cells 1, 3, 7 and 8 are read, so junk in other cells is harmless.
     """
     url = F.col("url")
     op = U.tipo_gasto(U.gasto_of(url))
@@ -48,11 +48,18 @@ def compact_rows(parsed: DataFrame) -> DataFrame:
         compact_amount(F.get(g, 7)).alias("d"),
         compact_amount(F.get(g, 8)).alias("i"),
     ))
-    with_records = parsed.withColumn("_recs", records)
+    typed = parsed.withColumn("_recs", records)
     valid = ~F.exists(F.col("_recs"), lambda r: r["p"].isNull() | r["d"].isNull() | r["i"].isNull())
     # Records of pages with a non-numeric amount are nulled rather than filtered, so the
     # record expressions are not re-evaluated inside a pushed-down filter.
-    rows = with_records.select("*", F.explode(F.when(valid, F.col("_recs"))).alias("_r")).drop("_recs", "cells")
+    return typed.withColumn("records", F.when(valid, F.col("_recs"))).drop("_recs", "cells")
+
+
+def record_rows(pages: DataFrame) -> DataFrame:
+    """One row per record of pages that ``with_records`` read, with the eight fields."""
+    url = F.col("url")
+    op = U.tipo_gasto(U.gasto_of(url))
+    rows = pages.select("*", F.explode("records").alias("_r")).drop("records")
     return rows.select(
         *[c for c in rows.columns if c != "_r"],
         F.col("_r.row_no").cast("int").alias("row_no"),
@@ -64,6 +71,11 @@ def compact_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
+def compact_rows(parsed: DataFrame) -> DataFrame:
+    """Compact records of parsed pages, one row each; a page with any non-numeric p, d or i gives none."""
+    return record_rows(with_records(parsed))
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("url").endswith(U.SORT_SUFFIX))
 

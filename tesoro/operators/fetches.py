@@ -8,13 +8,15 @@ in two levels so that a much-refetched address is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tesoro.functions import urls as U
 from tesoro.functions.values import typed_row
+from tesoro.operators.loads import facts_of
 from tesoro.operators.ordering import number_within
 from tesoro.operators.pages import distinct_pages, parse_pages, status_of
+from tesoro.schemas import AMOUNT_COLUMNS
 from tesoro.session import checkpointed
 
 OPEN_YEAR = 2025
@@ -84,3 +86,27 @@ def fetch_changes(pages: DataFrame) -> DataFrame:
     )
     return changed.select("url", "page_id", "fetched_at", "codigo", "prev_page_id", "prev_pim", "pim",
                           "prev_dev", "devengado")
+
+
+def fact_line_history(loads: DataFrame) -> DataFrame:
+    """Versions of every reported line: which amounts held from which fetch of its report to which other.
+
+    ``loads`` are parsed pages of fact requests, read several times here. A version is a longest run of
+    consecutive usable fetches of an address that all hold the code with the same amounts and progress; if a
+    page repeats a code, its first row counts. ``valid_to`` is the time of the first fetch after the run.
+    """
+    usable = loads.where((F.col("status") == "ok") & (F.size("rows") > 0))
+    fetches = usable.select("url", "page_id", "fetched_at").distinct()
+    numbered = fetches.join(numbered_fetches(fetches), "page_id")
+    values = [*AMOUNT_COLUMNS, "avance"]
+    line = ["url", "codigo", "nivel_gobierno", "ubigeo", "tipo_gasto", "acti_proy", "anio"]
+    first_rows = facts_of(usable, keep=("url",)).groupBy("page_id", *line).agg(F.min_by(F.struct(*values), "row_no").alias("v"))
+    lines = first_rows.select("page_id", *line, "v.*").join(numbered.drop("url"), "page_id")
+    # in a run of consecutive fetches, the fetch number and the number among equal versions rise together
+    equal = Window.partitionBy(*line, *values).orderBy("fetch_no")
+    runs = lines.withColumn("_run", F.col("fetch_no") - F.row_number().over(equal)).groupBy(*line, *values, "_run").agg(
+        F.min_by(F.struct("page_id", "fetched_at"), "fetch_no").alias("from"), F.max("fetch_no").alias("_last"), F.count(F.lit(1)).alias("n_fetches"))
+    after = numbered.select("url", (F.col("fetch_no") - 1).alias("_last"), F.col("fetched_at").alias("valid_to"))
+    return runs.join(after, ["url", "_last"], "left").select(
+        "url", "codigo", F.col("from.page_id").alias("from_page_id"), F.col("from.fetched_at").alias("valid_from"), "valid_to", "n_fetches",
+        *line[2:], *values)

@@ -161,12 +161,12 @@ def level_code(level: Column) -> Column:
     return F.when(level == "region", F.lit("R")).otherwise(F.lit("M"))
 
 
-def facts_of(loads: DataFrame) -> DataFrame:
-    """Fact rows of accepted pages: page_id, row_no and the 15 fact columns."""
+def facts_of(loads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows of accepted pages: page_id, row_no and the 15 fact columns, plus ``keep``."""
     # Rows of rejected pages are nulled, not filtered: a filter on the status would be
     # pushed below the typing projection and type every row a second time.
     ok = loads.select(
-        "page_id", "level", "ubigeo", "gasto", "ap", "anio",
+        "page_id", "level", "ubigeo", "gasto", "ap", "anio", *keep,
         F.explode(F.when(F.col("status") == "ok", F.col("rows"))).alias("r"),
     )
     return ok.select(
@@ -178,16 +178,15 @@ def facts_of(loads: DataFrame) -> DataFrame:
         F.col("ubigeo"),
         U.tipo_gasto(F.col("gasto")).alias("tipo_gasto"),
         U.scope_code(F.col("ap")).alias("acti_proy"),
-        F.col("anio").cast("smallint").alias("anio"),
+        F.col("anio").cast("smallint").alias("anio"), *keep,
     )
 
 
-def errors_of(requests: DataFrame, loads: DataFrame) -> DataFrame:
-    """One error row per request or page that gave no facts, and per rejected short row.
+def page_errors_of(loads: DataFrame) -> DataFrame:
+    """One error row per page that gave no facts, and per rejected short row.
 
-    Reasons: no_entity_code (district without a municipality code), no_page (no
-    stored record with a body), no_table, no_cells, no_rows, bad_value (row_no
-    is the first bad row) and short_row (row reading by ``tr`` only).
+    Reasons: no_table, no_cells, no_rows, bad_value (row_no is the first bad row) and short_row
+    (row reading by ``tr`` only).
     """
     page_errors = loads.where(F.col("status").isin("no_table", "no_cells", "no_rows", "bad_value")).select(
         "level", "url", "page_id", "ubigeo", "gasto", "ap", "anio",
@@ -198,14 +197,21 @@ def errors_of(requests: DataFrame, loads: DataFrame) -> DataFrame:
         F.explode("short_rows").alias("row_no"),
     ).select("level", "url", "page_id", "ubigeo", "gasto", "ap", "anio",
              F.lit("short_row").alias("reason"), F.col("row_no").cast("int"))
+    return page_errors.unionByName(short_rows).select(*PAGE_ERROR_COLUMNS)
+
+
+def request_errors_of(requests: DataFrame, with_body: DataFrame) -> DataFrame:
+    """One error row per request without a page to read.
+
+    ``with_body`` has the ``level`` and ``url`` of requests with a stored body. Reasons: no_entity_code
+    (district without a municipality code) and no_page.
+    """
     no_code = requests.where((F.col("level") == "district") & F.col("entity_code").isNull()).select(
         "level", "url", F.lit(None).cast("bigint").alias("page_id"), "ubigeo", "gasto", "ap", "anio",
         F.lit("no_entity_code").alias("reason"), F.lit(None).cast("int").alias("row_no"),
     )
     # Fetchable requests always have an address, so (level, url) identifies them without null keys.
-    keys = ["level", "url"]
-    with_body = loads.where(F.col("status") != "failed_fetch").select(*keys).distinct()
-    no_page = fetchable(requests).join(with_body, keys, "left_anti").select(
+    no_page = fetchable(requests).join(with_body.select("level", "url").distinct(), ["level", "url"], "left_anti").select(
         "level", "url", F.lit(None).cast("bigint").alias("page_id"), "ubigeo", "gasto", "ap", "anio",
         F.lit("no_page").alias("reason"), F.lit(None).cast("int").alias("row_no"),
     )
@@ -213,8 +219,12 @@ def errors_of(requests: DataFrame, loads: DataFrame) -> DataFrame:
         "level", "url", F.lit(None).cast("bigint").alias("page_id"), "ubigeo", "gasto", "ap", "anio",
         F.lit("no_page").alias("reason"), F.lit(None).cast("int").alias("row_no"),
     )
-    out = page_errors.unionByName(short_rows).unionByName(no_code).unionByName(no_page).unionByName(no_url)
-    return out.select(*PAGE_ERROR_COLUMNS)
+    return no_code.unionByName(no_page).unionByName(no_url).select(*PAGE_ERROR_COLUMNS)
+
+
+def errors_of(requests: DataFrame, loads: DataFrame) -> DataFrame:
+    """Every request, page and short row that gave no facts, with its reason."""
+    return page_errors_of(loads).unionByName(request_errors_of(requests, loads.where(F.col("status") != "failed_fetch")))
 
 
 def audit_of(loads: DataFrame, loaded_at: Column) -> DataFrame:

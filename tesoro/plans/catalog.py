@@ -23,7 +23,7 @@ from tesoro.operators import requests as R
 from tesoro.operators import spending as S
 from tesoro.operators.joins import checked_broadcast
 from tesoro.operators.loads import FACT_OUTPUT_COLUMNS
-from tesoro.plans import csv_io, ingest, publish, query, refresh, resume, sinks
+from tesoro.plans import csv_io, fact_table, ingest, publish, query, refresh, resume, sinks
 from tesoro.schemas import EXTRACT_FIELDS, FACT_COLUMNS
 from tesoro.session import new_run_dir, checkpointed
 from tesoro.sources import fs
@@ -34,6 +34,8 @@ from tesoro.streaming import extracts as SX
 from tesoro.streaming import pages as SP
 
 DIRECTORY_FILE = "json/distritos.json"
+# The open year included.
+ALL_YEARS = (*R.DEFAULT_FACT_YEARS, R.EXTRACT_YEAR)
 
 
 def _directory(spark: SparkSession, folder: str, file_path: str = DIRECTORY_FILE) -> DataFrame:
@@ -284,41 +286,39 @@ def merge_extract(spark, folder):
     """Existing published records of every file, then new records of extract pages, per place."""
     pages = TB.report_pages(spark, folder)
     places, mapping, directory = TB.places(spark, folder), TB.regional_mapping(spark, folder), _directory(spark, folder)
-    new_parts = []
-    for level in publish.LEVEL_FOLDERS:
-        reqs = publish.extract_requests(level, places, mapping, directory)
-        slices = publish.new_extract_records(reqs, pages)
-        new_parts.append(slices.records)
-    new = new_parts[0].unionByName(new_parts[1]).unionByName(new_parts[2])
+    requests = publish.extract_requests(R.LEVELS, places, mapping, directory)
+    new = publish.new_extract_records(requests, pages).records
     new = new.withColumn("_order", F.struct(F.col("_order.fetched_at"), F.col("_order.page_id"), F.col("_order.row_no")))
     existing = _read_extract_json(TB.extract_files(spark, folder)).select("place", *EXTRACT_FIELDS, "position")
     merged = X.merge_records(existing, new, ["place"])
     return merged.select("place", "ordinal", *EXTRACT_FIELDS)
 
 
-def _publish_levels(spark, folder, full_refresh: bool):
-    pages = TB.report_pages(spark, folder)
-    places, mapping, directory = TB.places(spark, folder), TB.regional_mapping(spark, folder), _directory(spark, folder)
-    files = None if full_refresh else TB.extract_files(spark, folder)
-    out = new_run_dir(spark, "extracts")
-    results = []
-    for level, sub in publish.LEVEL_FOLDERS.items():
-        records, errors, write_places = publish.merged_extract(
-            level, pages, places, mapping, directory, files, full_refresh=full_refresh)
-        records = checkpointed(records)
-        publish.write_extract_files(records, write_places, f"{out}/json/{sub}", replace_all=full_refresh)
-        errors.write.mode("overwrite").parquet(f"{out}/slice_errors/level={level}")
-        results.append(publish.read_published(spark, f"{out}/json/{sub}"))
-    return results[0].unionByName(results[1]).unionByName(results[2])
+def publish_extracts(spark, folder, levels=R.LEVELS, year: int = R.EXTRACT_YEAR, directory_file: str = DIRECTORY_FILE,
+                     target: str | None = None, full_refresh: bool = False):
+    """Merged, sorted records per place of some levels, written as JSON files and read back.
+
+    The files go to ``target``, by default a new run folder, and replace only those of the places asked for.
+    """
+    out = target or new_run_dir(spark, "extracts")
+    records, errors, write_places = publish.merged_extract(
+        tuple(levels), TB.report_pages(spark, folder), TB.places(spark, folder), TB.regional_mapping(spark, folder),
+        _directory(spark, folder, directory_file), None if full_refresh else TB.extract_files(spark, folder),
+        year, full_refresh=full_refresh)
+    publish.write_extract_files(checkpointed(records), write_places, f"{out}/json", replace_all=full_refresh)
+    errors.write.mode("overwrite").parquet(f"{out}/slice_errors")
+    return publish.read_published(spark, f"{out}/json")
 
 
-def publish_extracts(spark, folder):
-    """All three levels: merged, sorted records per place, written as JSON files and read back."""
-    return _publish_levels(spark, folder, full_refresh=False)
+def publish_extracts_full_refresh(spark, folder, target: str | None = None):
+    """All files of ``target`` are replaced by what the stored pages alone give."""
+    return publish_extracts(spark, folder, target=target, full_refresh=True)
 
 
-def publish_extracts_full_refresh(spark, folder):
-    return _publish_levels(spark, folder, full_refresh=True)
+def extract_staleness(spark, folder, year: int = R.EXTRACT_YEAR, directory_file: str = DIRECTORY_FILE):
+    requests = publish.extract_requests(R.LEVELS, TB.places(spark, folder), TB.regional_mapping(spark, folder),
+                                        _directory(spark, folder, directory_file), year)
+    return publish.extract_staleness(TB.published_extracts(spark, folder), requests, TB.report_pages(spark, folder))
 
 
 def extract_vs_facts_check(spark, folder):
@@ -383,24 +383,48 @@ def load_audit(spark, folder, loaded_at: dt.datetime | None = None):
     return sinks.read_audit(spark, out["load_audit"])
 
 
-def _all_errors(spark, folder) -> DataFrame:
-    pages, places = TB.report_pages(spark, folder), TB.places(spark, folder)
-    mapping, directory = TB.regional_mapping(spark, folder), _directory(spark, folder)
-    errors = None
-    for level in ("region", "province", "district"):
-        result = ingest.load_level(level, pages, places, mapping, directory if level == "district" else None)
-        # Errors read the parsed load in several branches; parse once.
-        result = ingest.LoadResult(result.requests, checkpointed(result.loads))
-        errors = result.errors if errors is None else errors.unionByName(result.errors)
-    return errors
+def _fact_loads(spark, folder, levels=R.LEVELS, years=R.DEFAULT_FACT_YEARS, place_filter: list[str] | None = None,
+                directory_file: str = DIRECTORY_FILE) -> ingest.LoadResult:
+    """The fact pages of some levels and years, parsed once."""
+    return ingest.load_levels(tuple(levels), TB.report_pages(spark, folder), TB.places(spark, folder), TB.regional_mapping(spark, folder),
+                              _directory(spark, folder, directory_file), years, place_filter=place_filter).parsed()
 
 
 def page_errors(spark, folder):
-    return _all_errors(spark, folder)
+    return _fact_loads(spark, folder).errors
+
+
+def extend_fact_table(spark, folder, levels=R.LEVELS, years=R.DEFAULT_FACT_YEARS, place_filter: list[str] | None = None,
+                      directory_file: str = DIRECTORY_FILE, target: str | None = None):
+    """Appends the facts of the stored pages to ``target`` and returns the whole table.
+
+    ``target`` is a folder of its own for each fact table, by default a new one; without rows it starts with
+    those of ``budget_facts``. ``place_filter`` keeps places whose code starts with one of its prefixes.
+    """
+    target = target or f"{new_run_dir(spark, 'extend-facts')}/facts"
+    fact_table.start(TB.budget_facts(spark, folder), target)
+    fact_table.extend(_fact_loads(spark, folder, levels, years, place_filter, directory_file), target, f"{target}_errors")
+    return fact_table.read(spark, target).select("id", *FACT_COLUMNS, "page_id", "row_no")
+
+
+def refresh_fact_table(spark, folder, levels=R.LEVELS, years=ALL_YEARS, place_filter: list[str] | None = None,
+                       directory_file: str = DIRECTORY_FILE, target: str | None = None):
+    """Brings ``target`` up to date with each report's newest usable page and returns the whole table.
+
+    Parameters as in ``extend_fact_table``.
+    """
+    target = target or f"{new_run_dir(spark, 'refresh-facts')}/facts"
+    fact_table.start(TB.budget_facts(spark, folder), target)
+    fact_table.refresh(_fact_loads(spark, folder, levels, years, place_filter, directory_file), target)
+    return fact_table.read(spark, target)
+
+
+def fact_line_history(spark, folder, years=ALL_YEARS, directory_file: str = DIRECTORY_FILE):
+    return FE.fact_line_history(_fact_loads(spark, folder, years=years, directory_file=directory_file).loads)
 
 
 def error_summary_by_reason(spark, folder):
-    return _all_errors(spark, folder).groupBy("level", "reason").agg(
+    return page_errors(spark, folder).groupBy("level", "reason").agg(
         F.count(F.lit(1)).alias("n_errors"),
         F.count_distinct("ubigeo").alias("n_places"),
         F.count_distinct("url").alias("n_urls"),

@@ -1,4 +1,4 @@
-"""Loading report pages into the fact table, one government level at a time.
+"""Loading report pages into the fact table, one or several government levels at a time.
 
 One parameterised job covers the three levels:
 
@@ -33,6 +33,11 @@ from tesoro.session import checkpointed
 class LoadResult:
     requests: DataFrame
     loads: DataFrame
+    kept: bool = False
+
+    def parsed(self) -> LoadResult:
+        """The same with the pages parsed now and kept, for callers that read the result several times."""
+        return self if self.kept else LoadResult(self.requests, checkpointed(self.loads), kept=True)
 
     @property
     def facts(self) -> DataFrame:
@@ -47,11 +52,11 @@ class LoadResult:
         return audit_of(self.loads, stamp)
 
 
-def level_requests(level: str, places: DataFrame, mapping: DataFrame, directory: DataFrame | None,
-                   years=DEFAULT_FACT_YEARS, base: str = U.DEFAULT_BASE,
-                   place_filter: list[str] | None = None) -> DataFrame:
-    """The fact requests of one level; ``place_filter`` keeps places whose code starts with a prefix."""
-    grid = grid_columns(request_grid(places, mapping, directory, years, "fact", base, levels=(level,)))
+def fact_requests(levels: tuple[str, ...], places: DataFrame, mapping: DataFrame, directory: DataFrame | None,
+                  years=DEFAULT_FACT_YEARS, base: str = U.DEFAULT_BASE,
+                  place_filter: list[str] | None = None) -> DataFrame:
+    """The fact requests of some levels; ``place_filter`` keeps places whose code starts with one of its prefixes."""
+    grid = grid_columns(request_grid(places, mapping, directory, years, "fact", base, levels=levels))
     if place_filter:
         cond = None
         for prefix in place_filter:
@@ -61,12 +66,19 @@ def level_requests(level: str, places: DataFrame, mapping: DataFrame, directory:
     return grid
 
 
+def load_levels(levels: tuple[str, ...], pages: DataFrame, places: DataFrame, mapping: DataFrame,
+                directory: DataFrame | None = None, years=DEFAULT_FACT_YEARS, base: str = U.DEFAULT_BASE,
+                rows_by: str = "stride", place_filter: list[str] | None = None) -> LoadResult:
+    """Requests of some levels matched to stored pages, parsed and typed (lazy); one scan serves all levels."""
+    requests = fact_requests(levels, places, mapping, directory, years, base, place_filter)
+    return LoadResult(requests, page_loads(requests, pages, rows_by))
+
+
 def load_level(level: str, pages: DataFrame, places: DataFrame, mapping: DataFrame,
                directory: DataFrame | None = None, years=DEFAULT_FACT_YEARS, base: str = U.DEFAULT_BASE,
                rows_by: str = "stride", place_filter: list[str] | None = None) -> LoadResult:
-    """Requests of a level matched to stored pages, parsed and typed (lazy)."""
-    requests = level_requests(level, places, mapping, directory, years, base, place_filter)
-    return LoadResult(requests, page_loads(requests, pages, rows_by))
+    """``load_levels`` for one level."""
+    return load_levels((level,), pages, places, mapping, directory, years, base, rows_by, place_filter)
 
 
 def run_load(result: LoadResult, out_dir: str, loaded_at: dt.datetime | None = None,
@@ -76,7 +88,7 @@ def run_load(result: LoadResult, out_dir: str, loaded_at: dt.datetime | None = N
     Returns the load id and the output folders.
     """
     load_id = uuid.uuid4().hex
-    done = LoadResult(result.requests, checkpointed(result.loads))
+    done = result.parsed()
     sinks.append_facts(done.facts, f"{out_dir}/facts", load_id)
     sinks.append_errors(done.errors, f"{out_dir}/page_errors")
     if with_audit:

@@ -19,38 +19,52 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tesoro.functions import html as H
 from tesoro.functions import urls as U
 from tesoro.operators.directory import directory_json
-from tesoro.operators.extracts import compact_rows, merge_records, slice_order, sort_records
+from tesoro.operators.extracts import merge_records, record_rows, slice_order, sort_records, with_records
 from tesoro.operators.joins import checked_broadcast
 from tesoro.operators.pages import parse_pages
 from tesoro.operators.requests import EXTRACT_YEAR, grid_columns, request_grid
 from tesoro.schemas import EXTRACT_FIELDS
+from tesoro.session import checkpointed
 from tesoro.sources.files import place_of_path, read_extract_json
 
 # Folder of each level's published files.
 LEVEL_FOLDERS = {"region": "departamentos", "province": "provincias", "district": "distritos"}
+# What names a place: a region's number and a province's code may look alike.
+PLACE_KEYS = ["level", "place"]
 
 
-def extract_requests(level: str, places: DataFrame, mapping: DataFrame, directory: DataFrame | None,
+def extract_requests(levels: tuple[str, ...], places: DataFrame, mapping: DataFrame, directory: DataFrame | None,
                      year: int = EXTRACT_YEAR, base: str = U.DEFAULT_BASE) -> DataFrame:
-    """Current-year extract requests of a level with their place name.
+    """Current-year extract requests of some levels with their place name.
 
     Districts without a non-empty municipality code are skipped: they have no address.
     """
-    grid = grid_columns(request_grid(places, mapping, directory, (year,), "extract", base, levels=(level,)))
-    if level == "district":
-        grid = grid.where(F.col("entity_code").isNotNull() & (F.col("entity_code") != ""))
-    place = F.col("pliego").cast("string") if level == "region" else F.col("ubigeo")
-    return grid.withColumn("place", place).where(F.col("place").isNotNull() & F.col("url").isNotNull())
+    grid = grid_columns(request_grid(places, mapping, directory, (year,), "extract", base, levels=levels))
+    place = F.when(F.col("level") == "region", F.col("pliego").cast("string")).otherwise(F.col("ubigeo"))
+    has_code = (F.col("level") != "district") | (F.coalesce("entity_code", F.lit("")) != "")
+    return grid.withColumn("place", place).where(has_code & F.col("place").isNotNull() & F.col("url").isNotNull())
 
 
 @dataclass
 class ExtractSlices:
-    records: DataFrame      # place, fields, _order
-    slice_errors: DataFrame  # place, url, page_id, reason
-    good_places: DataFrame  # places with at least one usable slice
+    records: DataFrame      # level, place, fields, _order
+    slice_errors: DataFrame  # level, place, url, page_id, reason
+    good_places: DataFrame  # level and place of those with at least one usable slice
+
+
+def parsed_slices(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every stored fetch with a body of the requested extract addresses: its records and its status.
+
+    The pages are parsed once and kept. ``status`` is no_table, bad_value (an amount isn't a number) or ok.
+    """
+    wanted = checked_broadcast(requests.select("url", *PLACE_KEYS))
+    matched = pages.join(wanted, "url", "inner")
+    parsed = with_records(parse_pages(matched, keep=tuple(PLACE_KEYS)).dropDuplicates(["page_id", *PLACE_KEYS]))
+    status = F.when(~F.col("has_table"), "no_table").when(F.col("records").isNull(), "bad_value").otherwise("ok")
+    return checkpointed(parsed.select("has_html", *PLACE_KEYS, "url", "page_id", "fetched_at", "records", status.alias("status"))) \
+        .where("has_html").drop("has_html")
 
 
 def new_extract_records(requests: DataFrame, pages: DataFrame) -> ExtractSlices:
@@ -59,63 +73,55 @@ def new_extract_records(requests: DataFrame, pages: DataFrame) -> ExtractSlices:
     A slice fails when no fetch has a body, when a page has no Data table, or
     when one of its amounts is not a number; a failed page is skipped.
     """
-    wanted = checked_broadcast(requests.select("url", "place"))
-    matched = pages.join(wanted, "url", "inner")
-    parsed = parse_pages(matched, keep=("place",)).dropDuplicates(["page_id", "place"])
-    parsed = parsed.where("has_html")
-    with_table = parsed.where("has_table")
-    rows = compact_rows(with_table.select("page_id", "url", "fetched_at", "place", "has_table", "cells"))
+    slices = parsed_slices(requests, pages)
+    good = slices.where("status = 'ok'")
     order = F.struct("fetched_at", "page_id", slice_order(F.col("url")).alias("s"), "row_no")
-    records = rows.select("place", *EXTRACT_FIELDS, order.alias("_order"))
-    good_pages = rows.select("page_id", "place").distinct()
-    tabled = with_table.select("page_id", "place", "url")
-    empty_ok = tabled.join(rows.select("page_id").distinct(), "page_id", "left_anti")
-    empty_tables = with_table.where(F.size(H.stride_groups(F.col("cells"))) == 0).select("page_id", "place")
-    bad_value = empty_ok.join(empty_tables, ["page_id", "place"], "left_anti").select(
-        "place", "url", "page_id", F.lit("bad_value").alias("reason"))
-    no_table = parsed.where(~F.col("has_table")).select("place", "url", "page_id", F.lit("no_table").alias("reason"))
-    with_body = parsed.select("url").distinct()
-    no_page = requests.join(with_body, "url", "left_anti").select(
-        "place", "url", F.lit(None).cast("bigint").alias("page_id"), F.lit("no_page").alias("reason"))
-    errors = no_table.unionByName(bad_value).unionByName(no_page)
-    good = good_pages.select("place").unionByName(empty_tables.select("place")).distinct()
-    return ExtractSlices(records, errors, good)
-
-
-def existing_extract_records(extract_files: DataFrame, level: str) -> DataFrame:
-    """Published records of a level's folder: place, the fields, file position."""
-    folder = LEVEL_FOLDERS[level]
-    files = extract_files.where(F.col("file_path").startswith(f"json/{folder}/"))
-    recs = read_extract_json(files)
-    return recs.select("place", *EXTRACT_FIELDS, "position")
+    records = record_rows(good).select(*PLACE_KEYS, *EXTRACT_FIELDS, order.alias("_order"))
+    failed = slices.where("status != 'ok'").select(*PLACE_KEYS, "url", "page_id", F.col("status").alias("reason"))
+    no_page = requests.join(slices.select("url").distinct(), "url", "left_anti").select(
+        *PLACE_KEYS, "url", F.lit(None).cast("bigint").alias("page_id"), F.lit("no_page").alias("reason"))
+    return ExtractSlices(records, failed.unionByName(no_page), good.select(*PLACE_KEYS).distinct())
 
 
-def merged_extract(level: str, pages: DataFrame, places: DataFrame, mapping: DataFrame,
+def level_of_path(path: F.Column) -> F.Column:
+    """The level whose folder holds a published file; null for other paths."""
+    level = F.lit(None).cast("string")
+    for name, folder in LEVEL_FOLDERS.items():
+        level = F.when(path.startswith(f"json/{folder}/"), name).otherwise(level)
+    return level
+
+
+def existing_extract_records(extract_files: DataFrame) -> DataFrame:
+    """Published records in the levels' folders: level, place, the fields, file position."""
+    recs = read_extract_json(extract_files).withColumn("level", level_of_path(F.col("file_path")))
+    return recs.where(F.col("level").isNotNull()).select(*PLACE_KEYS, *EXTRACT_FIELDS, "position")
+
+
+def merged_extract(levels: tuple[str, ...], pages: DataFrame, places: DataFrame, mapping: DataFrame,
                    directory: DataFrame | None, extract_files: DataFrame | None,
                    year: int = EXTRACT_YEAR, base: str = U.DEFAULT_BASE, full_refresh: bool = False,
                    require_complete: bool = False):
-    """The sorted records of every requested place of a level, plus slice errors and the places to write.
+    """The sorted records of every requested place of some levels, plus slice errors and the places to write.
 
     A failed slice is skipped and reported; with ``require_complete`` a place
     with any failed slice is withheld entirely (no records, no file).
     """
-    requests = extract_requests(level, places, mapping, directory, year, base)
+    requests = extract_requests(levels, places, mapping, directory, year, base)
     slices = new_extract_records(requests, pages)
-    requested = requests.select("place").distinct()
+    requested = requests.select(*PLACE_KEYS).distinct()
     if full_refresh or extract_files is None:
-        existing = slices.records.select("place", *EXTRACT_FIELDS, F.lit(0).alias("position")).limit(0)
+        existing = slices.records.select(*PLACE_KEYS, *EXTRACT_FIELDS, F.lit(0).alias("position")).limit(0)
     else:
-        existing = existing_extract_records(extract_files, level).join(
-            checked_broadcast(requested), "place", "left_semi")
-    merged = merge_records(existing, slices.records, ["place"])
-    ordered = sort_records(merged, ["place"], "ordinal")
+        existing = existing_extract_records(extract_files).join(checked_broadcast(requested), PLACE_KEYS, "left_semi")
+    merged = merge_records(existing, slices.records, PLACE_KEYS)
+    ordered = sort_records(merged, PLACE_KEYS, "ordinal")
     write_places = slices.good_places if full_refresh else requested
-    ordered = ordered.select("place", "position", *EXTRACT_FIELDS)
+    ordered = ordered.select(*PLACE_KEYS, "position", *EXTRACT_FIELDS)
     if require_complete:
         # One row per failed slice at most: bounded by the request grid.
-        failed = slices.slice_errors.select("place").distinct()
-        ordered = ordered.join(failed, "place", "left_anti")
-        write_places = write_places.join(failed, "place", "left_anti")
+        failed = slices.slice_errors.select(*PLACE_KEYS).distinct()
+        ordered = ordered.join(failed, PLACE_KEYS, "left_anti")
+        write_places = write_places.join(failed, PLACE_KEYS, "left_anti")
     return ordered, slices.slice_errors, write_places
 
 
@@ -143,26 +149,29 @@ def _record_json(indent: str = "    ") -> F.Column:
     return F.concat(F.lit(indent + "{\n"), F.concat_ws(",\n", *parts), F.lit("\n" + indent + "}"))
 
 
-def write_extract_files(records: DataFrame, write_places: DataFrame, path: str, replace_all: bool) -> None:
-    """Writes one JSON array per place under ``path/place=<place>/``.
+def write_extract_files(records: DataFrame, write_places: DataFrame, path: str, replace_all: bool,
+                        keys: tuple[str, ...] = tuple(PLACE_KEYS)) -> None:
+    """Writes one JSON array per place under ``path/level=<level>/place=<place>/``, or what ``keys`` names.
 
     ``replace_all`` clears the folder first (full refresh); otherwise only the
     places written are replaced and other places' files are left as they are.
     """
-    counts = records.groupBy("place").agg(F.count(F.lit(1)).alias("_n"))
-    places = write_places.join(counts, "place", "left").select(
-        "place", F.coalesce(F.col("_n"), F.lit(0)).alias("_n"))
+    counts = records.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    places = write_places.join(counts, list(keys), "left").select(
+        *keys, F.coalesce(F.col("_n"), F.lit(0)).alias("_n"))
     # One row per place written: bounded by the place list.
-    sized = records.join(places, "place", "inner")
+    sized = records.join(places, list(keys), "inner")
     body = sized.select(
-        "place", F.col("position").alias("_k"),
+        *keys, F.col("position").alias("_k"),
         F.concat(_record_json(), F.when(F.col("position") < F.col("_n") - 1, F.lit(",")).otherwise(F.lit(""))).alias("value"),
     )
-    opening = places.select("place", F.lit(-1).alias("_k"), F.lit("[").alias("value"))
-    closing = places.select("place", F.col("_n").cast("int").alias("_k"), F.lit("]").alias("value"))
+    opening = places.select(*keys, F.lit(-1).alias("_k"), F.lit("[").alias("value"))
+    closing = places.select(*keys, F.col("_n").cast("int").alias("_k"), F.lit("]").alias("value"))
     lines = opening.unionByName(body).unionByName(closing)
-    out = lines.repartition("place").sortWithinPartitions("place", "_k").select("place", "value")
-    writer = out.write.mode("overwrite").partitionBy("place")
+    # The work is a file for each place, however short, so the tasks are not left to be merged by size.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = lines.repartition(tasks, *keys).sortWithinPartitions(*keys, "_k").select(*keys, "value")
+    writer = out.write.mode("overwrite").partitionBy(*keys)
     if not replace_all:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.text(path)
@@ -188,6 +197,26 @@ def read_directory_file(spark, path: str) -> DataFrame:
     return texts.select(F.lit(path).alias("file_path"), F.col("value").alias("body"))
 
 
-__all__ = ["LEVEL_FOLDERS", "extract_requests", "new_extract_records", "merged_extract",
-           "write_extract_files", "read_published", "write_directory_file", "read_directory_file",
-           "place_of_path"]
+def extract_staleness(published: DataFrame, requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per published file, the newest fetch whose records it holds next to the newest stored one.
+
+    ``published`` has all versions of the files; the newest counts. A page is published if the file has an equal
+    record for each of its records. ``n_unpublished`` counts the other pages, and ``stale`` tells whether
+    the newest page with records is later than the newest published one.
+    """
+    newest = published.groupBy("file_path").agg(F.max_by("body", F.struct("published_at", "publish_id")).alias("body"))
+    files = newest.select("file_path", level_of_path(F.col("file_path")).alias("level"), place_of_path(F.col("file_path")).alias("place"))
+    held = read_extract_json(newest).select("file_path", *EXTRACT_FIELDS).distinct()
+    read = parsed_slices(requests, pages).where((F.col("status") == "ok") & (F.size("records") > 0)).join(files, PLACE_KEYS)
+    records = record_rows(read).select("file_path", "page_id", *EXTRACT_FIELDS)
+    same = records["file_path"] == held["file_path"]
+    for name in EXTRACT_FIELDS:
+        same = same & records[name].eqNullSafe(held[name])
+    missing = records.join(held, same, "left_anti").select("file_path", "page_id").distinct().withColumn("missing", F.lit(True))
+    stored = read.select("file_path", "page_id", "fetched_at").distinct().join(missing, ["file_path", "page_id"], "left")
+    per_file = stored.groupBy("file_path").agg(
+        F.max(F.when(F.col("missing").isNull(), F.col("fetched_at"))).alias("source_at"), F.max("fetched_at").alias("newest_at"),
+        F.count("missing").alias("n_unpublished"))
+    later = F.col("newest_at").isNotNull() & (F.col("source_at").isNull() | (F.col("newest_at") > F.col("source_at")))
+    return newest.select("file_path").join(per_file, "file_path", "left").select(
+        "file_path", "source_at", "newest_at", F.coalesce("n_unpublished", F.lit(0)).alias("n_unpublished"), later.alias("stale"))

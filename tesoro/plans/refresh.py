@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tesoro.functions import urls as U
 from tesoro.operators.directory import build_directory
-from tesoro.operators.requests import place_hierarchy
+from tesoro.operators.joins import checked_broadcast
+from tesoro.operators.requests import LEVELS, place_hierarchy
 from tesoro.plans import ingest, publish, sinks
 from tesoro.sources.files import read_directory_json
 from tesoro.session import checkpointed
@@ -45,39 +46,43 @@ def full_refresh_run(spark: SparkSession, pages: DataFrame, places: DataFrame, m
                         directory.count(), 0))
         written = checkpointed(read_directory_json(publish.read_directory_file(spark, directory_path), directory_path))
 
-        # 2-4. facts
-        for level in ("region", "province", "district"):
-            result = ingest.load_level(level, pages, places, mapping, written if level == "district" else None)
+        # 2-4. facts, from one parse of all levels' pages
+        loads = ingest.load_levels(LEVELS, pages, places, mapping, written).parsed()
+        for level in LEVELS:
+            own = F.col("level") == level
+            result = ingest.LoadResult(loads.requests.where(own), loads.loads.where(own), kept=True)
             out = ingest.run_load(result, out_dir, loaded_at, with_audit=(level == "district"))
             rows = ingest.loaded_rows(spark, out)
-            errors = sinks.read_errors(spark, out["page_errors"]).where(F.col("level") == level)
+            errors = sinks.read_errors(spark, out["page_errors"]).where(own)
             used = result.loads.where(F.col("status") != "failed_fetch").select("page_id").distinct().count()
             summary.append((f"ingest_{_level_name(level)}_facts", None, result.requests.count(), used,
                             rows.count(), errors.count()))
 
-        # 5-7. extracts
-        for level, sub in publish.LEVEL_FOLDERS.items():
-            records, slice_errors, write_places = publish.merged_extract(
-                level, pages, places, mapping, written, extract_files)
-            records = checkpointed(records)
-            publish.write_extract_files(records, write_places, f"{out_dir}/json/{sub}", replace_all=False)
-            slice_errors = checkpointed(slice_errors)
-            slice_errors.write.mode("overwrite").parquet(f"{out_dir}/slice_errors/level={level}")
-            reqs = publish.extract_requests(level, places, mapping, written)
-            used = pages.join(reqs.select("url"), "url", "left_semi").where(F.col("html").isNotNull()) \
-                .select("page_id").distinct().count()
-            summary.append(("publish_extracts", level, reqs.count(), used, records.count(), slice_errors.count()))
+        # 5-7. extracts, likewise
+        requests = publish.extract_requests(LEVELS, places, mapping, written)
+        records, slice_errors, write_places = publish.merged_extract(LEVELS, pages, places, mapping, written, extract_files)
+        records, slice_errors = checkpointed(records), checkpointed(slice_errors)
+        publish.write_extract_files(records, write_places, f"{out_dir}/json", replace_all=False)
+        slice_errors.write.mode("overwrite").parquet(f"{out_dir}/slice_errors")
+        used = pages.select("url", "page_id", F.col("html").isNotNull().alias("has_html")).where("has_html") \
+            .join(checked_broadcast(requests.select("url", "level")), "url")
+        counts = [_per_level(df) for df in (requests, used.select("level", "page_id").distinct(), records, slice_errors)]
+        summary += [("publish_extracts", level, *(own.get(level, 0) for own in counts)) for level in LEVELS]
     finally:
         persist()
     return spark.read.parquet(f"{out_dir}/run_summary")
 
 
+def _per_level(df: DataFrame) -> dict[str, int]:
+    return {r["level"]: r["count"] for r in df.groupBy("level").count().collect()}
+
+
 def _level_name(level: str) -> str:
     return {"region": "regional", "province": "provincial", "district": "district"}[level]
 
 
 def _listing_pages(pages: DataFrame, provinces: DataFrame) -> int:
     urls = provinces.select(U.directory_url(U.DEFAULT_BASE, F.col("dept"), F.col("prov"), F.lit(2025)).alias("url"))
-    wanted = pages.join(F.broadcast(urls.distinct()), "url", "left_semi")
+    wanted = pages.join(checked_broadcast(urls.distinct()), "url", "left_semi")
     newest = wanted.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
     return newest.select("page_id").distinct().count()

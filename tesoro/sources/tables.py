@@ -60,3 +60,7 @@ def extract_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "csv_exports")
+
+
+def published_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "published_extracts")

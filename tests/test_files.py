@@ -127,7 +127,7 @@ def test_extract_files_round_trip(spark):
     recs = recs.withColumn("position", F.row_number().over(Window.orderBy(F.col("c"))) - 1)
     places = recs.sparkSession.createDataFrame([("613",), ("614",)], "place string")
     out = os.path.join(tempfile.mkdtemp(prefix="tesoro-json-"), "departamentos")
-    publish.write_extract_files(recs, places, out, replace_all=True)
+    publish.write_extract_files(recs, places, out, replace_all=True, keys=("place",))
     with open(os.path.join(out, "place=614", [f for f in os.listdir(os.path.join(out, "place=614"))
                                                if f.endswith(".txt")][0]), encoding="utf-8") as fh:
         assert json.loads(fh.read()) == []
@@ -140,7 +140,7 @@ def test_require_complete_withholds_places_with_failed_slices(spark, sf001):
     from tesoro.plans.catalog import _directory
     from tesoro.sources import tables as TB
 
-    args = ("province", TB.report_pages(spark, sf001), TB.places(spark, sf001),
+    args = (("province",), TB.report_pages(spark, sf001), TB.places(spark, sf001),
             TB.regional_mapping(spark, sf001), _directory(spark, sf001), TB.extract_files(spark, sf001))
     records, errors, places = publish.merged_extract(*args)
     strict, _, strict_places = publish.merged_extract(*args, require_complete=True)

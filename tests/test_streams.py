@@ -69,9 +69,15 @@ def test_interrupted_district_load_equals_one_run(spark, sf001):
     places, mapping, directory = _dims(spark, sf001)
     pages = TB.report_pages(spark, sf001)
     out = tempfile.mkdtemp(prefix="tesoro-resume-")
-    got = resume.interrupted_and_resumed(spark, pages, places, mapping, directory, out, n_buckets=4)
+    n_pages = pages.select("page_id").distinct().count()
+    got = resume.interrupted_and_resumed(spark, pages, places, mapping, directory, out, pages_per_batch=n_pages // 8)
     once = ingest.load_level("district", pages, places, mapping, directory).facts
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, once.collect()))
     audit = resume.committed(spark, out, "audit")
     assert audit.count() == audit.select("page_id").distinct().count()
-    assert len(resume.committed_buckets(spark, out)) == 4
+    assert len(resume.committed_batches(spark, out)) > 2
+    errors = [sorted(map(str, e.select("*").collect())) for e in (resume.committed(spark, out, "errors"), ingest.load_level("district", pages, places, mapping, directory).errors)]
+    assert errors[0] == errors[1]
+    again = resume.committed(spark, out).count()
+    resume.resumable_district_ingest(spark, pages, places, mapping, directory, out)
+    assert resume.committed(spark, out).count() == again
