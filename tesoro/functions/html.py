@@ -44,46 +44,52 @@ _ROW_OPEN = r"(?i)<tr\b[^>]*>"
 _ANY_TAG = r"<[^>]*>"
 _MAX_ARRAY = 2 ** 30
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
-_ENTITY_HEAD = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});"
+_NUMBER = r"^#(?:[0-9]+|[xX][0-9a-fA-F]+);?"
+_NAME = r"^[A-Za-z][A-Za-z0-9]{0,31};"
 
-# Named character references of HTML 4 (the Python standard library's table), plus &apos;.
-_ENTITY_NAMES = dict(html.entities.name2codepoint)
-_ENTITY_NAMES["apos"] = ord("'")
+# HTML's names of characters as the standard library lists them; the older, more frequent ones come first.
+_NAMES = dict(sorted(html.entities.html5.items(), key=lambda item: item[0].rstrip(";") not in html.entities.name2codepoint))
+# Names that count without a semicolon, even with letters right behind them.
+_OPEN_NAME = "^(?:" + "|".join(sorted((name for name in _NAMES if name[-1] != ";"), key=len, reverse=True)) + ")"
 
+# The numbers 128 to 159 stand for characters of windows-1252, but for five that it doesn't define.
+_LATE = "".join(map(chr, range(128, 160)))
+_WINDOWS = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160))
 
-def _entity_map() -> Column:
-    pairs = []
-    for name, codepoint in sorted(_ENTITY_NAMES.items()):
-        pairs.append(F.lit(name))
-        pairs.append(F.lit(chr(codepoint)))
-    return F.create_map(*pairs)
+
+def _number_value(ref: Column) -> Column:
+    """The character of a numeric reference; ``''`` for control characters and others that don't count."""
+    digits = F.translate(ref, "#;", "")
+    is_hex = digits.startswith("x") | digits.startswith("X")
+    number = F.when(is_hex, F.conv(F.substr(digits, F.lit(2)), 16, 10)).otherwise(digits).try_cast("int")
+    valid = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+    dropped = (number.between(1, 8) | number.between(14, 31) | number.isin(11, 127) | number.between(0xFDD0, 0xFDEF)
+               | (number.bitwiseAND(0xFFFE) == 0xFFFE))
+    text = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, number).otherwise(32)), 8, "0")), "UTF-32")
+    return F.when(~F.coalesce(valid, F.lit(False)), F.lit("�")).when(dropped, F.lit("")).otherwise(F.translate(text, _LATE, _WINDOWS))
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode named (``&Oacute;``) and numeric (``&#211;``, ``&#xD3;``) character references.
+    """Decode named (``&Oacute;``) and numeric (``&#211;``, ``&#xD3;``) character references as browsers do.
 
     The text is cut at every ``&``; each piece that starts with a known reference
     has it replaced, the others get their ``&`` back. Text without ``&`` is one
     piece and comes back unchanged.
     """
-    names = _entity_map()
+    # one text of all names, since a literal for each would slow down every plan
+    names = F.str_to_map(F.lit("\x01".join(f"{name}\x02{value}" for name, value in _NAMES.items())), F.lit("\x01"), F.lit("\x02"))
+
+    def behind(part: Column, ref: Column) -> Column:
+        return F.substr(part, F.length(ref) + 1)
 
     def piece(part: Column, index: Column) -> Column:
-        ref = F.regexp_extract(part, _ENTITY_HEAD, 1)
-        is_hex = ref.startswith("#x") | ref.startswith("#X")
-        number = F.when(is_hex, F.conv(F.substring(ref, 3, 8), 16, 10)).otherwise(F.substring(ref, 2, 8)).try_cast("int")
-        valid = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
-        numeric = (
-            F.when(~valid, F.lit("\ufffd"))
-            .when(number.between(1, 8) | number.between(14, 31), F.lit(""))  # control characters, cell marks among them
-            .when(valid, F.decode(F.unhex(F.lpad(F.hex(F.when(valid, number).otherwise(32)), 8, "0")), "UTF-32"))
-        )
-        value = F.when(ref.startswith("#"), numeric).otherwise(F.try_element_at(names, ref))
-        rest = F.substr(part, F.length(ref) + 2)
-        return (
-            F.when(index == 0, part)
-            .when((ref != "") & value.isNotNull(), F.concat(value, rest))
-            .otherwise(F.concat(F.lit("&"), part))
+        number, name, open_name = (F.regexp_extract(part, pattern, 0) for pattern in (_NUMBER, _NAME, _OPEN_NAME))
+        return F.coalesce(
+            F.when(index == 0, part),
+            F.when(number != "", F.concat(_number_value(number), behind(part, number))),
+            F.when(name != "", F.concat(F.try_element_at(names, name), behind(part, name))),
+            F.when(open_name != "", F.concat(F.try_element_at(names, open_name), behind(part, open_name))),
+            F.concat(F.lit("&"), part),
         )
 
     return F.array_join(F.transform(F.split(text, "&"), piece), "")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tesoro.functions.html import strip_space
-from tesoro.schemas import AMOUNT_COLUMNS, FACT_COLUMNS, GRAIN_COLUMNS, STORED_FACT_COLUMNS
+from tesoro.operators.joins import checked_broadcast
+from tesoro.schemas import AMOUNT_COLUMNS, GRAIN_COLUMNS, STORED_FACT_COLUMNS
 
 DATA_COLUMNS = [c for c in STORED_FACT_COLUMNS if c != "id"]
 
@@ -31,8 +32,14 @@ def dedup_facts(facts: DataFrame) -> DataFrame:
     return agg.select("first_id", "copies", *DATA_COLUMNS)
 
 
-def latest_facts_per_grain(facts: DataFrame) -> DataFrame:
-    """The most recently loaded row (greatest id) of each grain; null grain values form their own group."""
+def latest_facts_per_grain(facts: DataFrame, values: tuple[str, ...] | None = None) -> DataFrame:
+    """The most recently loaded row (greatest id) of each grain; null grain values form their own group.
+
+    With ``values`` only these columns are read and returned beside the grain.
+    """
+    if values is not None:
+        agg = facts.groupBy(*GRAIN_COLUMNS).agg(F.max_by(F.struct(*values), F.col("id")).alias("_row"))
+        return agg.select(*GRAIN_COLUMNS, "_row.*")
     others = [c for c in STORED_FACT_COLUMNS if c not in GRAIN_COLUMNS]
     agg = facts.groupBy(*GRAIN_COLUMNS).agg(
         F.max_by(F.struct(*others), F.col("id")).alias("_row")
@@ -113,8 +120,7 @@ def orphan_fact_places(facts: DataFrame, places: DataFrame, mapping: DataFrame)
         )
     ).where(F.col("ubigeo").isNotNull()).distinct()
     counts = facts.groupBy("nivel_gobierno", "ubigeo").agg(F.count(F.lit(1)).alias("n_rows"))
-    # The known set is one row per listed place (a fixed list), so it is broadcast.
-    return counts.join(F.broadcast(known), ["nivel_gobierno", "ubigeo"], "left_anti")
+    return counts.join(checked_broadcast(known), ["nivel_gobierno", "ubigeo"], "left_anti")
 
 
 def normalized_text(text: F.Column) -> F.Column:
@@ -166,19 +172,6 @@ def slice_completeness(facts: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_split(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The valid rows and the quarantined rows (with reason) of the fact table."""
-    tagged = facts.withColumn("reason", quality_reason())
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
-
-
-__all__ = [
-    "FACT_COLUMNS", "count_facts", "dedup_facts", "latest_facts_per_grain", "duplicate_load_report",
-    "fact_quality_quarantine", "quarantined_rows", "progress_check", "orphan_fact_places",
-    "code_catalog", "description_variants", "slice_completeness", "quarantine_split",
-]
-
-
 # --- Reference SQL (DuckDB dialect) stating what the queries above return -----------------------
 
 _DATA_COLS_SQL = ", ".join(DATA_COLUMNS)

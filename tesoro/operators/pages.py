@@ -134,11 +134,13 @@ def latest_fetch_per_url(pages: DataFrame) -> DataFrame:
     """The newest stored fetch of each address (greatest fetched_at, then page_id), with fetch counts.
 
     A map-side partial aggregate keeps one candidate per address and task, so
-    an address fetched many times does not pile its bodies into one task.
+    an address fetched many times does not pile its bodies into one task. Fetches are
+    counted apart from the bodies.
     """
     newest = F.max_by(F.struct("page_id", "fetched_at", "html"), F.struct("fetched_at", "page_id"))
-    agg = pages.groupBy("url").agg(newest.alias("n"), F.count_distinct("page_id").alias("n_fetches"))
-    return agg.select("url", "n.page_id", "n.fetched_at", "n.html", "n_fetches")
+    counts = pages.groupBy("url").agg(F.count_distinct("page_id").alias("n_fetches"))
+    return pages.groupBy("url").agg(newest.alias("n")).join(counts, "url").select(
+        "url", "n.page_id", "n.fetched_at", "n.html", "n_fetches")
 
 
 def truncated_reports(pages: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def _rate(num: str, den: str) -> F.Column:
 
 def spending_totals_by_level_year(facts: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Budget, accrued and paid per level, place and year, from category lines of scope 1."""
-    latest = latest if latest is not None else latest_facts_per_grain(facts)
+    latest = latest if latest is not None else latest_facts_per_grain(facts, ("pia", "pim", "devengado", "girado"))
     lines = latest.where((F.col("tipo_gasto") == "c") & (F.col("acti_proy") == "1"))
     for name in GRAIN_COLUMNS:
         lines = lines.where(F.col(name).isNotNull())
@@ -65,7 +65,7 @@ def top_codes_per_place_year(facts: DataFrame, k: int = 5) -> DataFrame:
 
     The rank filter lets Catalyst cut each group to k rows before the shuffle.
     """
-    lines = latest_facts_per_grain(facts).where(F.col("acti_proy") == "1")
+    lines = latest_facts_per_grain(facts, ("pim", "devengado")).where(F.col("acti_proy") == "1")
     order = Window.partitionBy("nivel_gobierno", "ubigeo", "tipo_gasto", "anio").orderBy(
         F.col("devengado").desc_nulls_last(), F.col("codigo").asc_nulls_first()
     )
@@ -78,7 +78,7 @@ def top_codes_per_place_year(facts: DataFrame, k: int = 5) -> DataFrame:
 
 def year_over_year_change(facts: DataFrame) -> DataFrame:
     """Each line's budget and accrued change against the same line exactly one year earlier."""
-    lines = latest_facts_per_grain(facts).where(F.col("anio").isNotNull())
+    lines = latest_facts_per_grain(facts, ("pim", "devengado")).where(F.col("anio").isNotNull())
     line = Window.partitionBy("nivel_gobierno", "ubigeo", "tipo_gasto", "acti_proy", "codigo").orderBy("anio")
     prev_is_adjacent = F.lag("anio").over(line) == F.col("anio") - 1
     out = lines.select(
@@ -106,7 +106,7 @@ def district_rank_in_province(facts: DataFrame) -> DataFrame:
 
 def spending_cube(facts: DataFrame) -> DataFrame:
     """Accrued totals over every subset of (level, year, classification), scope 1 lines."""
-    lines = latest_facts_per_grain(facts).where(
+    lines = latest_facts_per_grain(facts, ("pim", "devengado")).where(
         (F.col("acti_proy") == "1") & F.col("nivel_gobierno").isNotNull()
         & F.col("anio").isNotNull() & F.col("tipo_gasto").isNotNull()
     )
@@ -120,7 +120,7 @@ def spending_cube(facts: DataFrame) -> DataFrame:
 
 def function_share(facts: DataFrame) -> DataFrame:
     """Each function's share of its place-year's accrued spending (scope 1 function lines)."""
-    lines = latest_facts_per_grain(facts).where(
+    lines = latest_facts_per_grain(facts, ("devengado",)).where(
         (F.col("tipo_gasto") == "f") & (F.col("acti_proy") == "1") & F.col("devengado").isNotNull()
     )
     total = F.sum("devengado").over(Window.partitionBy(*PLACE_YEAR))
@@ -132,7 +132,7 @@ def function_share(facts: DataFrame) -> DataFrame:
 
 def scope_reconciliation(facts: DataFrame) -> DataFrame:
     """Per line with a scope-1 row: its amounts against the sum of its project and activity rows."""
-    lines = latest_facts_per_grain(facts)
+    lines = latest_facts_per_grain(facts, ("pim", "devengado"))
     is_all = F.col("acti_proy") == "1"
     is_part = F.col("acti_proy").isin("2", "3")
     agg = lines.groupBy("nivel_gobierno", "ubigeo", "tipo_gasto", "anio", "codigo").agg(
@@ -150,7 +150,7 @@ def scope_reconciliation(facts: DataFrame) -> DataFrame:
 
 def classification_reconciliation(facts: DataFrame) -> DataFrame:
     """Per place, year and scope: category totals against function totals."""
-    lines = latest_facts_per_grain(facts).where(F.col("tipo_gasto").isin("c", "f"))
+    lines = latest_facts_per_grain(facts, ("pim", "devengado")).where(F.col("tipo_gasto").isin("c", "f"))
 
     def side(tipo: str, name: str) -> F.Column:
         return F.sum(F.when(F.col("tipo_gasto") == tipo, _z(name)).otherwise(0))
@@ -188,7 +188,7 @@ def outlier_lines(facts: DataFrame, min_lines: int = 20, threshold: float = 5.0)
     ``min_lines`` lines; lines beyond ``threshold`` MADs are returned. A group
     is one code in one year, bounded by the number of places.
     """
-    lines = latest_facts_per_grain(facts).where(
+    lines = latest_facts_per_grain(facts, ("pim",)).where(
         (F.col("acti_proy") == "1") & (F.col("nivel_gobierno") == "M") & (F.col("pim") > 0)
     ).select("ubigeo", "tipo_gasto", "codigo", "anio", "pim", F.ln(F.col("pim").cast("double")).alias("x"))
     group = Window.partitionBy("tipo_gasto", "codigo", "anio")

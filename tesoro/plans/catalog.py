@@ -24,7 +24,7 @@ from tesoro.operators import spending as S
 from tesoro.operators.joins import checked_broadcast
 from tesoro.operators.loads import FACT_OUTPUT_COLUMNS
 from tesoro.plans import csv_io, fact_table, ingest, publish, query, refresh, resume, sinks
-from tesoro.schemas import EXTRACT_FIELDS, FACT_COLUMNS
+from tesoro.schemas import EXTRACT_FIELDS, FACT_COLUMNS, FACT_SCHEMA
 from tesoro.session import new_run_dir, checkpointed
 from tesoro.sources import fs
 from tesoro.sources import tables as TB
@@ -458,7 +458,7 @@ def load_csv_facts(spark, folder):
     rows.select(*FACT_COLUMNS).write.mode("append").partitionBy("anio").parquet(f"{out}/facts")
     csv_io.csv_file_validation(exports).where(F.col("status") != "ok").write.mode("overwrite") \
         .parquet(f"{out}/rejected_files")
-    spark.read.parquet(f"{out}/facts").agg(F.count(F.lit(1)).alias("total")).write.mode("overwrite") \
+    spark.read.schema(FACT_SCHEMA).parquet(f"{out}/facts").agg(F.count(F.lit(1)).alias("total")).write.mode("overwrite") \
         .parquet(f"{out}/table_count")
     return rows
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import html
+import html.entities
 from decimal import Decimal
 
 import pytest
@@ -20,6 +22,19 @@ def test_invalid_references_and_control_characters_keep_the_cells(spark):
     assert cells == ["a�b", "�", "xyz", "ÓA"]
 
 
+def test_references_decode_as_in_the_standard_library(spark):
+    texts = [f"x&{name}y" for name in html.entities.html5] + [f"&#{n};&#x{n:x} " for n in [*range(300), 0xD800, 0xFDD0, 0xFFFF, 10**12]]
+    texts += ["&bogus; & &#; &", "&notit; &copy2 &eacute"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", H.decode_entities(F.col("t")).alias("decoded")).collect()
+    assert [r for r in rows if r.decoded != html.unescape(r.t)] == []
+
+
+def test_a_csv_load_without_usable_files_gives_no_rows(spark, tmp_path):
+    exports = spark.createDataFrame([("bad.csv", None, "codigo;descri")], "file_name string, written_at timestamp_ntz, body string")
+    exports.write.parquet(str(tmp_path / "csv_exports.parquet"))
+    assert catalog.load_csv_facts(spark, str(tmp_path)).count() == 0
+
+
 def test_csv_fields_may_start_empty_and_hold_many_quotes(spark):
     long = '"' + '""' * 50_000 + '"'
     rows = spark.createDataFrame([(";b;;",), (long + ";c",)], "r string").select(files.csv_fields(F.col("r"))).collect()
@@ -28,7 +43,7 @@ def test_csv_fields_may_start_empty_and_hold_many_quotes(spark):
 
 
 def test_text_after_json_makes_a_file_invalid(spark):
-    bodies = ['[{"a":"1"}]', '[{"a":"1"}]]', '[{"a":"1"}]{"a":"2"}', '{"a":"1"}', "", None]
+    bodies = ['[{"a":"1"}]', '[{"a":"1"}]]', '[{"a":"1"}]{"a":"2"}', '{"a":"1"}', "", None, '[{"a":"1"}]} x', '[{"a":"1"}],"w":2', '[{"a":"1"}],"v":[]}']
     table = spark.createDataFrame([(f"json/{i}.json", b) for i, b in enumerate(bodies)], "file_path string, body string")
     assert [r.file_path for r in files.read_extract_json(table).collect()] == ["json/0.json"]
     directory = spark.createDataFrame([("d", '{"010101":"1"} , "010102":"2"')], "file_path string, body string")
