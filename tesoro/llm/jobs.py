@@ -6,9 +6,7 @@ Each job is a function of ``(spark, folder)`` and returns its whole result.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from tesoro.llm.cross_entropy import scored
 from tesoro.llm.license_scan import license_scan
 from tesoro.llm.merge_dropout import decoded, encoded
 from tesoro.llm.ordinal_quality import graded
-from tesoro.llm.packing import checksum, default_tokenizer, pack
+from tesoro.llm.packing import default_tokenizer, pack, with_step_groups
 from tesoro.llm.piecewise_hash import compare_neighbours
 from tesoro.llm.rule_cascade import judged
 from tesoro.llm.simhash_neighbours import near_duplicate_groups
@@ -58,21 +56,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of 4096 tokens at most: where each piece lies, and a checksum of its ids."""
-    pieces = pack(table(spark, folder, "documents"), default_tokenizer(), end_id=2)
-    return piece_checksums(pieces)
-
-
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with ``ids_crc32`` in place of their ids."""
-    names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "tier", "step_group"]
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([checksum(batch.column(n)) if n == "ids" else batch.column(n) for n in names],
-                                             ["ids_crc32" if n == "ids" else n for n in names])
-
-    schema = ", ".join("ids_crc32 bigint" if n == "ids" else f"{n} {pieces.schema[n].dataType.simpleString()}" for n in names)
-    return pieces.mapInArrow(summed, schema)
+    return with_step_groups(pack(table(spark, folder, "documents"), default_tokenizer(), end_id=2, with_ids=False))
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +66,7 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, what the quality rules measure, and whether they keep it."""
-    out = judged(table(spark, folder, "documents").select("doc_id", "text"))
+    out = judged(table(spark, folder, "documents").select("doc_id", "text", "lang"))
     return out.select("doc_id", "measures.*", "base_failed", "kept")
 
 

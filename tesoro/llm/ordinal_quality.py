@@ -58,11 +58,13 @@ class Features:
             yield np.unique(np.concatenate([self.feature[codes], [own[np.searchsorted(SHARES, share)] for own, share in zip(self.shares, shares)]]))
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, least_texts: int = 5, steps: int = 250, decay: float = 2e-3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features with their weights, and the thresholds between grades, by gradient descent on the log-likelihood.
+def fit(rows: list[np.ndarray], grades: np.ndarray, best: int, least_texts: int = 5, steps: int = 250, decay: float = 2e-3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features with their weights, and the thresholds between grades 0 to ``best``, by gradient descent on the log-likelihood.
 
     Features of fewer than ``least_texts`` texts have no weight.
     """
+    if not len(rows):
+        return np.zeros(0, dtype=np.int64), np.zeros(0), np.zeros(best)
     counts = np.array([len(row) for row in rows])
     flat = np.concatenate([np.zeros(0, dtype=np.int64), *rows])
     names, which, seen = np.unique(flat, return_inverse=True, return_counts=True)
@@ -72,13 +74,12 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, least_texts: int = 5, steps:
     which = place[which[common[which]]]
     names = names[common]
     of = np.repeat(np.arange(len(rows)), counts)
-    best = int(grades.max(initial=1))
-    share = np.array([(grades > k).mean() for k in range(best)]).clip(0.01, 0.99) if len(grades) else np.full(best, 0.5)
+    share = np.array([(grades > k).mean() for k in range(best)]).clip(0.01, 0.99)
     start = -np.log(share / (1 - share))
     # the first threshold, then the logarithms of the steps between them, which keeps them in order
     values = np.concatenate([np.zeros(len(names)), start[:1], np.log(np.maximum(np.diff(start), 0.1))])
     mean, spread = np.zeros(len(values)), np.zeros(len(values))
-    for step in range(1, steps + 1 if len(rows) else 1):
+    for step in range(1, steps + 1):
         weights, free = values[: len(names)], values[len(names):]
         limits = np.cumsum(np.concatenate([free[:1], np.exp(free[1:])]))
         score = np.bincount(of, weights[which], len(rows))
@@ -100,9 +101,9 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, least_texts: int = 5, steps:
     return names, values[: len(names)], np.cumsum(np.concatenate([free[:1], np.exp(free[1:])]))
 
 
-def trained(docs: DataFrame, ratings: DataFrame, id_col: str, text_col: str, grade_col: str, most_ratings: int) -> Callable[[Column], Column]:
+def trained(docs: DataFrame, ratings: DataFrame, id_col: str, text_col: str, grade_col: str, best: int, most_ratings: int) -> Callable[[Column], Column]:
     """The chances of grade 1, 2, ... or better as a function of a text column."""
-    chosen = (ratings.select(F.col(id_col).alias("id"), F.col(grade_col).cast("int").alias("grade")).dropna()
+    chosen = (ratings.select(F.col(id_col).alias("id"), F.col(grade_col).cast("int").alias("grade")).filter(F.col("grade").between(0, best)).dropna()
               .orderBy(F.xxhash64("id"), "id", "grade").limit(most_ratings))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +114,7 @@ def trained(docs: DataFrame, ratings: DataFrame, id_col: str, text_col: str, gra
 
     rated = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id").select("grade", "text")
     sample = sorted((r.features, r.grade) for r in rated.mapInArrow(features, "grade int, features binary").collect())
-    names, weights, limits = fit([np.frombuffer(x, dtype="<i4").astype(np.int64) for x, _ in sample], np.array([g for _, g in sample], dtype=np.int64))
+    names, weights, limits = fit([np.frombuffer(x, dtype="<i4").astype(np.int64) for x, _ in sample], np.array([g for _, g in sample], dtype=np.int64), best)
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def chances(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -129,22 +130,22 @@ def trained(docs: DataFrame, ratings: DataFrame, id_col: str, text_col: str, gra
 
 
 def graded(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "grade",
-           most_ratings: int = 10_000) -> DataFrame:
-    """``docs`` with ``expected_grade`` and ``at_least``, the chances of grade 1, 2, ... or better.
+           best: int = 2, most_ratings: int = 10_000) -> DataFrame:
+    """``docs`` with ``expected_grade`` and ``at_least``, the chances of grade 1, 2, ... or better, up to ``best``.
 
-    ``ratings`` has ``id_col`` and ``grade_col`` (0 upwards; nulls are left out). Up to
+    ``ratings`` has ``id_col`` and ``grade_col`` (0 to ``best``; others and nulls are left out). Up to
     ``most_ratings`` of them, picked by a hash of their ids, train the model. Null and
     empty texts have no features and get the chances of the thresholds alone;
     repeated rows get equal grades; without ratings every chance is one half.
     Columns of ``docs`` with the new names are replaced.
     """
-    chances = trained(docs, ratings, id_col, text_col, grade_col, most_ratings)
+    chances = trained(docs, ratings, id_col, text_col, grade_col, best, most_ratings)
     out = docs.withColumn("at_least", chances(F.col(text_col)))
     return out.withColumn("expected_grade", F.aggregate("at_least", F.lit(0.0), lambda total, chance: total + chance))
 
 
 def good_texts(docs: DataFrame, ratings: DataFrame, good: int, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "grade",
                least_chance: float = 0.5, most_ratings: int = 10_000) -> DataFrame:
-    """The rows of ``docs`` whose chance of grade ``good`` or better, as ``graded`` has it, is over ``least_chance``."""
-    chances = trained(docs, ratings, id_col, text_col, grade_col, most_ratings)
-    return docs.filter(F.get(chances(F.col(text_col)), F.lit(good - 1)) > least_chance)
+    """The rows of ``docs`` whose chance of grade ``good``, the best one, is ``least_chance`` or more; all without ratings."""
+    chances = trained(docs, ratings, id_col, text_col, grade_col, good, most_ratings)
+    return docs.filter(F.get(chances(F.col(text_col)), F.lit(good - 1)) >= least_chance)

@@ -19,13 +19,15 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tesoro.llm.arrays import blocks, list_column, ramp
 from tesoro.llm.vocabulary import WordNumbers
+from tesoro.operators.joins import checked_broadcast
+from tesoro.session import checkpointed
 
-PIECE = "id {kind}, start bigint, length bigint, ids array<int>, doc_tokens bigint, sequence_id bigint, offset bigint, tier bigint, step_group bigint"
+NUMBERS = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "tier_place"]
 
 
 class WordEncoder:
@@ -35,7 +37,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.words = WordNumbers(self.learn, self.forget, most=1_000_000)
         self.forget()
 
@@ -113,20 +114,21 @@ class Packer:
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
-         tiers: tuple[int, ...] = (512, 1024, 2048, 4096), step_tokens: int = 1 << 19) -> DataFrame:
+         tiers: tuple[int, ...] = (512, 1024, 2048, 4096), with_ids: bool = True) -> DataFrame:
     """One row for each piece of a document in a packed sequence.
 
     A document is the ids of its text by the tokenizer at ``tokenizer_path``,
     whose words must be separate at white space, and then ``end_id``. Each of its
     tokens lies in one piece. Returns ``id_col``, ``start`` (tokens of the document
-    before the piece), ``length``, ``ids``, ``doc_tokens``, ``sequence_id``,
-    ``offset`` in the sequence, ``tier`` (the sequence's padded length) and
-    ``step_group``: sequences of one tier that make up ``step_tokens`` tokens, so
-    that all steps of training take the same work. Null and empty texts are a
+    before the piece), ``length``, ``ids_crc32`` (of the ids as little-endian unsigned 32-bit
+    numbers), ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, ``tier`` (the sequence's
+    padded length), ``tier_place`` (the sequence's place among those of its tier and task)
+    and ``ids`` unless ``with_ids`` is false. Null and empty texts are a
     document of one token; repeated rows are packed each; other columns are dropped.
     Nothing is shuffled: a task packs the rows it reads and pads one sequence at most.
     """
     kind = docs.schema[id_col].dataType.simpleString()
+    names = ["id", *NUMBERS, *(["ids"] if with_ids else [])]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = encoder_for(tokenizer_path), Packer(list(tiers))
@@ -138,24 +140,24 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_i
         def rows(sequences: Iterator) -> Iterator[tuple]:
             nonlocal number
             for tier, pieces in sequences:
-                group = (made[tier] * tier // step_tokens * len(tiers) + tiers.index(tier)) + (TaskContext.get().partitionId() << 32)
-                made[tier] += 1
                 offset = 0
                 for document, start, length in pieces:
                     own = held[document]
-                    yield own[0], start, length, own[1][start: start + length], len(own[1]), number, offset, tier, group
+                    ids = own[1][start: start + length]
+                    yield own[0], ids, start, length, zlib.crc32(ids), len(own[1]), number, offset, tier, made[tier]
                     offset += length
                     own[2] -= length
                     if not own[2]:
                         del held[document]
+                made[tier] += 1
                 number += 1
 
         def batch_of(found: list[tuple]) -> pa.RecordBatch:
-            ids, start, length, tokens, total, sequence, offset, tier, group = zip(*found)
-            columns = [pa.array(x, pa.int64()) for x in (start, length, total, sequence, offset, tier, group)]
-            columns.insert(2, list_column(np.concatenate(tokens), np.array(length)))
-            return pa.RecordBatch.from_arrays([pa.array(ids, id_type), *columns],
-                                              ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "tier", "step_group"])
+            ids, tokens, *numbers = zip(*found)
+            columns = [pa.array(ids, id_type), *(pa.array(x, pa.int64()) for x in numbers)]
+            if with_ids:
+                columns.append(list_column(np.concatenate(tokens), np.array(numbers[1])))
+            return pa.RecordBatch.from_arrays(columns, names)
 
         id_type = None
         for batch in blocks(batches, "text", 1 << 20):
@@ -163,7 +165,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_i
             texts = batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
             found = []
             for name, ids in zip(batch.column("id").to_pylist(), encoder.encode(texts)):
-                ids = np.append(ids, np.int32(end_id))
+                ids = np.append(ids, np.int32(end_id)).astype("<i4", copy=False)
                 held[count] = [name, ids, len(ids)]
                 found.extend(rows(packer.put(count, len(ids))))
                 count += 1
@@ -173,15 +175,28 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_i
             yield batch_of(last)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(packed, PIECE.format(kind=kind)).withColumnRenamed("id", id_col)
+    schema = ", ".join([f"id {kind}", *(f"{name} bigint" for name in NUMBERS), *(["ids array<int>"] if with_ids else [])])
+    return rows.mapInArrow(packed, schema).withColumnRenamed("id", id_col)
+
+
+def with_step_groups(pieces: DataFrame, step_tokens: int = 1 << 19) -> DataFrame:
+    """Packed pieces with ``step_group`` in place of ``tier_place``.
+
+    Sequences of one tier that make up ``step_tokens`` tokens are a group, so that all steps of training take
+    the same work but for the last of each tier. Their numbers run on over all tasks. ``pieces`` is read twice, so
+    it is kept in the checkpoint folder.
+    """
+    pieces = checkpointed(pieces)
+    task = F.shiftright("sequence_id", 32)
+    counts = pieces.groupBy("tier", task.alias("task")).agg((F.max("tier_place") + 1).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("tier").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    starts = checked_broadcast(counts.select("tier", "task", F.coalesce(before, F.lit(0)).alias("before")))
+    group = F.floor((F.col("before") + F.col("tier_place")) * F.col("tier") / step_tokens)
+    # tiers are lengths, so a group's number and its tier make up a number of their own
+    joined = pieces.withColumn("task", task).join(starts, ["tier", "task"])
+    return joined.withColumn("step_group", F.shiftleft(group, 24) + F.col("tier")).select(*(c for c in pieces.columns if c != "tier_place"), "step_group")
 
 
 def default_tokenizer() -> str:
     """The word-wise BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-
-
-def checksum(column: pa.Array) -> pa.Array:
-    """CRC-32 of each list of ids as little-endian unsigned 32-bit numbers."""
-    values, ends = np.ascontiguousarray(np.asarray(column.flatten())).astype("<u4"), np.cumsum(np.asarray(column.value_lengths()))
-    return pa.array([zlib.crc32(part) for part in np.split(values, ends[:-1])], pa.int64())

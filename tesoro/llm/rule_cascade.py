@@ -18,7 +18,8 @@ from tesoro.session import checkpointed
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Frequent words of English, French, German and Spanish.
+#: The languages of the frequent words below, as texts name them.
+LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = ("the", "be", "to", "of", "and", "that", "have", "with", "in", "is",
               "le", "la", "les", "de", "des", "et", "un", "une", "en", "que",
               "der", "die", "das", "und", "ein", "von", "zu", "den", "nicht", "mit",
@@ -84,8 +85,8 @@ def base_rule() -> Column:
     return (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
 
 
-def default_rules(text_col: str = "text") -> dict[str, Column]:
-    """Rules by name; each is true for a text to reject."""
+def default_rules(text_col: str = "text", lang_col: str = "lang") -> dict[str, Column]:
+    """Rules by name; each is true for a text to reject. Only texts in one of ``LANGUAGES`` need frequent words."""
     m, text = F.col("measures"), F.coalesce(F.col(text_col), F.lit(""))
     stop_words = F.array(*(F.lit(w) for w in STOP_WORDS))
     return {
@@ -93,7 +94,7 @@ def default_rules(text_col: str = "text") -> dict[str, Column]:
         "symbols": 10 * m["n_symbols"] > m["n_words"],
         "repeated_lines": 2 * m["n_dup_lines"] > F.size(F.split(text, "\n")),
         "capitals": 10 * F.regexp_count(text, F.lit(r"\p{Lu}")) > 3 * m["word_chars"],
-        "stop_words": F.size(F.array_intersect(F.split(F.lower(text), r"[^\p{L}]+"), stop_words)) < 2,
+        "stop_words": F.coalesce(F.col(lang_col).isin(*LANGUAGES), F.lit(False)) & (F.size(F.array_intersect(F.split(F.lower(text), r"[^\p{L}]+"), stop_words)) < 2),
     }
 
 
@@ -102,7 +103,7 @@ def cascade_order(docs: DataFrame, rules: dict[str, Column], text_col: str = "te
 
     A rule's cost is the time it adds to reading the sample; its selectivity the share that it rejects.
     """
-    sample = checkpointed(measured(docs.select(text_col).limit(sample_rows), text_col))
+    sample = checkpointed(measured(docs.limit(sample_rows), text_col))
 
     def timed(rule: Column) -> tuple[float, float]:
         began = time.perf_counter()
@@ -122,11 +123,13 @@ def judged(docs: DataFrame, text_col: str = "text", rules: dict[str, Column] | N
     """``docs`` with ``measures``, ``base_failed`` and ``kept``.
 
     ``kept`` is false where the base rule or any of ``rules`` rejects the text. A
-    null or empty text has no words and fails the base rule; repeated rows get the
+    null or empty text has no words and fails the base rule; one without ``lang`` needs no frequent words; repeated rows get the
     same verdict; all columns of ``docs`` stay, and those with the three names
     above are replaced.
     """
-    rules = rules or default_rules(text_col)
+    if rules is None:
+        docs = docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None).cast("string"))
+        rules = default_rules(text_col)
     docs = docs.drop("measures", "base_failed", "kept")
     verdict = F.when(F.col("base_failed"), False)
     for name in cascade_order(docs, rules, text_col):
@@ -139,5 +142,6 @@ def passing(docs: DataFrame, text_col: str = "text", rules: dict[str, Column] |
 
     Rows are dropped by a generator: a filter would be pushed below the measures and compute them anew.
     """
-    whole = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"))
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    whole = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), lang.cast("string").alias("lang"))
     return judged(whole, "text", rules).select(F.inline(F.when(F.col("kept"), F.array("doc"))))

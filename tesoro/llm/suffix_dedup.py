@@ -29,8 +29,9 @@ from tesoro.llm.arrays import U, blocks, chunks, flat, gram_hashes, list_column,
 from tesoro.llm.routing import AGAIN, FOUND, SENT, SURE, bucket_count, gathered, runs, send, settle, settled, to_homes
 
 GRAM = 64
-PORTION = 1 << 18  # bytes of pieces searched at a time; each takes some 200 bytes of memory meanwhile
+PORTION = 1 << 17  # bytes of pieces searched at a time; each takes some 200 bytes of memory meanwhile
 CROWD = 5000  # places of an anchor from which its windows are spread
+SHARES = 4  # groups of windows that each task adds up, one at a time
 PIECES = "bucket int, text binary, keys array<int>, sizes array<int>, rows array<bigint>, starts array<int>, groups array<bigint>"
 SPANS = "home int, rows binary, starts binary, ends binary, groups binary"
 
@@ -236,14 +237,14 @@ def _crowded_spans(rows: DataFrame, crowd: np.ndarray, length: int, buckets: int
     """Repeated windows that picked an anchor of ``crowd``, by home; windows in a row are one span."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text", 1 << 20):
+        for batch in blocks(batches, "text", 1 << 19):
             text, _, key, start, size, _ = picked(batch, length)
             text, start, size = (x[np.isin(key, crowd)] for x in (text, start, size))
             data, offsets = flat(batch.column("text"))
             count = size - length + 1
             text, place = np.repeat(text, count), np.repeat(start, count) + ramp(count)
             begin, row = offsets[text] + place, np.asarray(batch.column("row"))[text]
-            yield send(span_hashes(data, begin, begin + length), row, row, place, buckets, SURE)
+            yield send(span_hashes(data, begin, begin + length), row, row, place, SHARES * buckets, SURE)
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -75,7 +75,10 @@ def fit(accepted: list[str], rejected: list[str], order: int) -> tuple[MarkovMod
     scores = sorted((bad.mean_log(text) - good.mean_log(text), kind) for kind, texts in enumerate(held) for text in texts)
     if not held[0] or not held[1]:
         return good, bad, math.inf if not rejected else 0.0
-    best, at, cost = 1.0, math.inf, 1.0  # cost: the share of rejected URLs let through plus that of accepted ones blocked
+    # cost: the share of rejected URLs let through plus that of accepted ones blocked; without any signal it would
+    # stray from 1 by about as much as is taken off here
+    chance = 3 * math.sqrt(0.25 / len(held[0]) + 0.25 / len(held[1]))
+    best, at, cost = 1.0 - chance, math.inf, 1.0
     for i in range(len(scores) - 1, -1, -1):
         cost += 1 / len(held[0]) if scores[i][1] == 0 else -1 / len(held[1])
         below = scores[i - 1][0] if i else scores[i][0] - 1
@@ -91,7 +94,7 @@ def judge(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_
     ``rules`` maps ``host/path`` to ``allow`` or ``block``. The models learn from
     up to ``most_training`` URLs of each verdict, picked by hash from all that a
     rule decides; ``score`` is null where a rule does. Without URLs of both
-    kinds to learn from, URLs without a rule are allowed. A null URL is judged like
+    kinds to learn from, or if the models don't tell held-back URLs apart, URLs without a rule are allowed. A null URL is judged like
     an empty one; repeated rows stay; other columns are dropped.
     """
     host, path = host_and_path(F.col(url_col))
@@ -101,8 +104,10 @@ def judge(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_
     for rule, said in rules.items():
         verdict = F.when(F.col("rule") == rule, said).otherwise(verdict)
     rows = rows.withColumn("decided", verdict)
-    # what the rules go by is left out: they would only be learnt by heart
-    address = F.concat(F.regexp_replace("host", r"\.[^.]*\.[^.]*$", ""), F.col("path"))
+    # what the rules go by is left out, the ends of hosts and the starts of paths: it would only be learnt by heart
+    depth = max((rule.count("/") for rule in rules), default=1) - 1
+    rest = F.regexp_replace("path", rf"^(/[^/]*){{0,{depth}}}", "")
+    address = F.concat(F.regexp_replace("host", r"\.[^.]*\.[^.]*$", ""), rest)
     known = {said: [r[0] for r in rows.filter(F.col("decided") == said).select(address.alias("a")).distinct()
                     .orderBy(F.xxhash64("a"), "a").limit(most_training).collect()] for said in ("allow", "block")}
     good, bad, threshold = fit(known["allow"], known["block"], order)

@@ -19,7 +19,7 @@ from tesoro.llm import merge_dropout, piecewise_hash, suffix_dedup, url_models
 from tesoro.llm.arrays import mixed
 from tesoro.llm.cross_entropy import kind_of, scored
 from tesoro.llm.ordinal_quality import good_texts, graded
-from tesoro.llm.packing import default_tokenizer, pack
+from tesoro.llm.packing import default_tokenizer, pack, with_step_groups
 from tesoro.llm.rule_cascade import judged, passing
 from tesoro.llm.simhash_neighbours import close_pairs, near_duplicate_groups, one_of_each_group
 from tesoro.llm.substring_dedup import remove_repeated_passages
@@ -152,7 +152,48 @@ def test_packing_holds_each_token_once(docs, empty):
         ends = np.cumsum([n for _, n in sorted(parts)])
         assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 4096
     assert sum(sum(n for _, n in parts) not in (512, 1024, 2048, 4096) for parts in sequences.values()) <= 3
-    assert zlib.crc32(b"") == 0 and pack(empty, default_tokenizer(), end_id=2).count() == 0
+    assert all(p.ids_crc32 == zlib.crc32(np.array(p.ids, dtype="<u4")) for p in pieces)
+    assert pack(empty, default_tokenizer(), end_id=2).count() == 0
+
+
+def test_packing_keeps_special_names_and_even_steps(spark):
+    from tokenizers import Tokenizer
+
+    rows = [(i, "so<|endoftext|>it goes " + "on " * (i * 37 % 900)) for i in range(300)]
+    pieces = with_step_groups(pack(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), default_tokenizer(), end_id=2), step_tokens=8192)
+    first = pieces.where("doc_id = 0 and start = 0").first()
+    assert first.ids[: first.length] == [*Tokenizer.from_file(default_tokenizer()).encode(rows[0][1], add_special_tokens=False).ids, 2][: first.length]
+    steps = defaultdict(set)
+    for p in pieces.collect():
+        steps[p.tier, p.step_group].add(p.sequence_id)
+    short = Counter(tier for (tier, _), own in steps.items() if len(own) * tier != 8192)
+    assert len(steps) > 8 and all(n == 1 for n in short.values())
+
+
+def test_grades_without_ratings_or_good_ones(spark, docs):
+    none = spark.createDataFrame([], "doc_id long, grade int")
+    assert {tuple(r.at_least) for r in graded(docs, none).collect()} == {(0.5, 0.5)}
+    assert good_texts(docs, none, good=2).count() == docs.count()
+    poor = docs.select("doc_id").distinct().limit(5).selectExpr("doc_id", "1 as grade")
+    assert all(len(r.at_least) == 2 for r in graded(docs, poor).collect())
+
+
+def test_only_covered_languages_need_frequent_words(spark):
+    """Made-up sentences in Russian letters and in an English without frequent words."""
+    text = " ".join(f"слово{chr(1072 + i % 32)}{chr(1072 + i // 32)}" for i in range(80))
+    plain = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(80))
+    rows = spark.createDataFrame([(1, text, "ru"), (2, text, None), (3, plain, "en"), (4, plain + " of the", "en")], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.kept for r in judged(rows).collect()} == {1: True, 2: True, 3: False, 4: True}
+    assert sorted(r.doc_id for r in passing(rows).collect()) == [1, 2, 4]
+    assert passing(rows.drop("lang")).count() == 4
+
+
+def test_urls_are_not_judged_by_what_the_rules_go_by(spark):
+    rules = {"com/": "allow", "bad.com/en/": "block"}
+    rows = [(i, f"http://h{i * 7919 % 1000}.x.com/de/{i}") for i in range(400)] + [(1000 + i, f"http://h{i * 7907 % 1000}.bad.com/en/{i}") for i in range(400)]
+    rows += [(2000 + i, f"http://h{i}.x.org/{'en' if i % 2 else 'de'}/{i}") for i in range(100)]
+    found = url_models.judge(spark.createDataFrame(rows, "page_id long, url string"), rules).where("page_id >= 2000")
+    assert {r.verdict for r in found.collect()} == {"allow"}
 
 
 def test_merge_dropout_decodes_to_the_same_text(docs):
