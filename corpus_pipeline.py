@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tesoro.llm.jobs import ratings
 from tesoro.llm.ordinal_quality import good_texts
-from tesoro.llm.packing import default_tokenizer, pack
+from tesoro.llm.packing import default_tokenizer, pack, with_step_groups
 from tesoro.llm.rule_cascade import passing
 from tesoro.llm.simhash_neighbours import one_of_each_group
 from tesoro.llm.suffix_dedup import without_repeats
@@ -43,7 +43,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the texts into sequences of 4096 tokens at most."""
-    return pack(docs, default_tokenizer(), end_id=2)
+    return with_step_groups(pack(docs, default_tokenizer(), end_id=2))
 
 
 STAGES = [
