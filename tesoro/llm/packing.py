@@ -18,12 +18,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tesoro.llm.arrays import blocks, list_column, ramp
-from tesoro.llm.vocabulary import WordNumbers
 from tesoro.operators.joins import checked_broadcast
 from tesoro.session import checkpointed
 
@@ -33,28 +33,36 @@ NUMBERS = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
 class WordEncoder:
     """Token ids of texts by a tokenizer whose words don't depend on each other, with a bounded store of words seen."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, most: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.words = WordNumbers(self.learn, self.forget, most=1_000_000)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core already
+        self.tokenizer, self.most = Tokenizer.from_file(path), most
         self.forget()
 
     def forget(self) -> None:
+        self.number: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
 
-    def learn(self, words: list[bytes]) -> None:
-        codes = [code.ids for code in self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)]
+    def learn(self, words: list[str]) -> None:
+        codes = [code.ids for code in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
         ends = self.ends[-1] + np.cumsum([len(ids) for ids in codes], dtype=np.int64)
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(codes), dtype=np.int32)])
         self.ends = np.concatenate([self.ends, ends])
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        out = []
-        for which in self.words.of(texts):
-            sizes = self.ends[which + 1] - self.ends[which]
-            out.append(self.ids[np.repeat(self.ends[which], sizes) + ramp(sizes)])
-        return out
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        if len(self.number) > self.most:
+            self.forget()
+        parts = pc.ascii_split_whitespace(texts)  # with empty words at white space on the edges, which have no ids
+        words = parts.flatten().dictionary_encode()
+        names = words.dictionary.to_pylist()
+        self.learn([word for word in names if word not in self.number])
+        which = np.fromiter(map(self.number.__getitem__, names), dtype=np.int64, count=len(names))[np.asarray(words.indices)]
+        sizes = self.ends[which + 1] - self.ends[which]
+        ids = self.ids[np.repeat(self.ends[which], sizes) + ramp(sizes)]
+        cuts = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(np.asarray(parts.value_lengths()))]
+        return np.split(ids, cuts[:-1])
 
 
 @lru_cache(maxsize=1)
@@ -160,11 +168,10 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_i
             return pa.RecordBatch.from_arrays(columns, names)
 
         id_type = None
-        for batch in blocks(batches, "text", 1 << 20):
+        for batch in blocks(batches, "text", 2 << 20):
             id_type = batch.column("id").type
-            texts = batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
             found = []
-            for name, ids in zip(batch.column("id").to_pylist(), encoder.encode(texts)):
+            for name, ids in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text").fill_null(""))):
                 ids = np.append(ids, np.int32(end_id)).astype("<i4", copy=False)
                 held[count] = [name, ids, len(ids)]
                 found.extend(rows(packer.put(count, len(ids))))

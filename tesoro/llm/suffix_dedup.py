@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tesoro.llm.arrays import U, blocks, chunks, flat, gram_hashes, list_column, ramp, span_hashes
+from tesoro.llm.arrays import U, blocks, chunks, flat, gram_hashes, list_column, mixed, ramp, span_hashes
 from tesoro.llm.routing import AGAIN, FOUND, SENT, SURE, bucket_count, gathered, runs, send, settle, settled, to_homes
 
 GRAM = 64
@@ -69,7 +69,8 @@ def picks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
     while len(todo):
         todo = todo[hashes[at[todo]] != least[begin[todo]]]
         at[todo] += 1
-    return np.searchsorted(offsets, begin, side="right") - 1, at, full[at], begin, end
+    # picked hashes are small ones, so they are mixed again to fall into all buckets alike
+    return np.searchsorted(offsets, begin, side="right") - 1, at, mixed(full[at]), begin, end
 
 
 def picked(batch: pa.RecordBatch, length: int, marked: bool = False) -> tuple[np.ndarray, ...]:
