@@ -32,6 +32,7 @@ from tesoro.sources.files import read_directory_json as _read_directory_json
 from tesoro.sources.files import read_extract_json as _read_extract_json
 from tesoro.streaming import extracts as SX
 from tesoro.streaming import pages as SP
+from tesoro.streaming.tables import read_table
 
 DIRECTORY_FILE = "json/distritos.json"
 # The open year included.
@@ -489,19 +490,19 @@ def stream_page_ingest(spark, folder):
 def stream_latest_page_state(spark, folder):
     out = new_run_dir(spark, "stream-latest")
     SP.stream_latest_page_state(spark, _stream(spark, folder), f"{out}/table", f"{out}/_checkpoint")
-    return SP.latest_version(spark, f"{out}/table", SP.LATEST_PAGE_SCHEMA)
+    return read_table(spark, f"{out}/table", SP.LATEST_PAGE_SCHEMA)
 
 
 def stream_page_status_counts(spark, folder):
     out = new_run_dir(spark, "stream-status")
     SP.stream_page_status_counts(spark, _stream(spark, folder), f"{out}/table", f"{out}/_checkpoint")
-    return SP.latest_version(spark, f"{out}/table", SP.STATUS_COUNT_SCHEMA)
+    return read_table(spark, f"{out}/table", SP.STATUS_COUNT_SCHEMA)
 
 
 def stream_execution_snapshot(spark, folder):
     out = new_run_dir(spark, "stream-snapshot")
     SP.stream_execution_snapshot(spark, _stream(spark, folder), f"{out}/table", f"{out}/_checkpoint")
-    return SP.latest_version(spark, f"{out}/table", SP.SNAPSHOT_SCHEMA)
+    return read_table(spark, f"{out}/table", SP.SNAPSHOT_SCHEMA)
 
 
 def stream_extract_publish(spark, folder):

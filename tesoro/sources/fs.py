@@ -27,3 +27,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller made itself in this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)

@@ -1,14 +1,14 @@
 """Publishing extract files continuously as extract pages are stored.
 
-Each micro-batch's extract pages are turned into compact records per level,
-merged into the current records of their places (initially the published
-files) and the affected places' files are rewritten. Merging keeps a record
-only if no equal record is already kept, so the final contents do not depend
-on the order or batching of arrivals; only the order among records with equal
-(scope, code) may differ from a batch run.
-
-The merged records are kept as one Parquet version per batch, so replaying a
-batch after a failure rewrites the same version and the same files.
+Each micro-batch's extract pages are turned into compact records, merged into
+the current records of their places (initially the published files) and the
+affected places' files are rewritten. Merging keeps a record only if no equal
+record is already kept, so the final contents do not depend on the order or
+batching of arrivals; only the order among records with equal (scope, code) may
+differ from a batch run.
+
+The merged records are a keyed table of places, so a batch rewrites only the places
+it touches, and replaying one after a failure writes the same records and files.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tesoro.operators.extracts import extract_pages, merge_records, sort_records
-from tesoro.plans.publish import (LEVEL_FOLDERS, existing_extract_records, extract_requests,
-                                  new_extract_records, write_extract_files)
+from tesoro.operators.requests import LEVELS
+from tesoro.plans.publish import PLACE_KEYS, existing_extract_records, extract_requests, new_extract_records, write_extract_files
 from tesoro.schemas import EXTRACT_FIELDS, EXTRACT_RECORD_SCHEMA
-from tesoro.streaming.pages import _batch_dirs, run_available
+from tesoro.session import checkpointed
+from tesoro.streaming.pages import run_available
+from tesoro.streaming.tables import KeyedTable, read_table
 
 STATE_SCHEMA = T.StructType(
     [T.StructField("level", T.StringType()), T.StructField("place", T.StringType())]
@@ -34,53 +36,28 @@ def stream_extract_publish(spark: SparkSession, stream: DataFrame, places: DataF
                            directory: DataFrame | None, extract_files: DataFrame | None, out_dir: str,
                            checkpoint: str) -> None:
     """Merges arriving extract pages into per-place records and rewrites the affected files."""
-    levels = list(LEVEL_FOLDERS)
-    requests = {lv: extract_requests(lv, places, mapping, directory).cache() for lv in levels}
-    state_root = f"{out_dir}/state"
+    requests = checkpointed(extract_requests(LEVELS, places, mapping, directory))
+    table = KeyedTable(spark, f"{out_dir}/state", STATE_SCHEMA, PLACE_KEYS)
 
-    def initial_state() -> DataFrame:
-        parts = []
-        for lv in levels:
-            if extract_files is None:
-                continue
-            wanted = requests[lv].select("place").distinct()
-            existing = existing_extract_records(extract_files, lv).join(wanted, "place", "left_semi")
-            parts.append(existing.withColumn("level", F.lit(lv)))
-        if not parts:
+    def published() -> DataFrame:
+        if extract_files is None:
             return spark.createDataFrame([], STATE_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select(*STATE_SCHEMA.fieldNames())
+        return existing_extract_records(extract_files).join(requests.select(*PLACE_KEYS).distinct(), PLACE_KEYS, "left_semi")
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = [d for d in _batch_dirs(state_root) if int(d[6:]) < batch_id]
-        state = spark.read.parquet(f"{state_root}/{earlier[-1]}") if earlier else initial_state()
-        pages = extract_pages(batch).dropDuplicates(["page_id"]).cache()
-        new_parts = []
-        for lv in levels:
-            slices = new_extract_records(requests[lv], pages)
-            new_parts.append(slices.records.withColumn("level", F.lit(lv)))
-        new = new_parts[0]
-        for p in new_parts[1:]:
-            new = new.unionByName(p)
-        merged = merge_records(state, new, ["level", "place"]).withColumnRenamed("ordinal", "position")
-        merged.select(*STATE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
-        current = spark.read.parquet(f"{state_root}/batch={batch_id}")
-        affected = new.select("level", "place").distinct()
-        for lv in levels:
-            touched = affected.where(F.col("level") == lv).select("place")
-            recs = current.where(F.col("level") == lv).join(touched, "place", "left_semi")
-            ordered = sort_records(recs.withColumnRenamed("position", "ordinal"), ["place"], "ordinal")
-            write_extract_files(ordered, touched, f"{out_dir}/json/{LEVEL_FOLDERS[lv]}", replace_all=False)
-        pages.unpersist()
+        new = new_extract_records(requests, extract_pages(batch).dropDuplicates(["page_id"])).records
+        affected = checkpointed(new.select(*PLACE_KEYS).distinct())
+        state = table.before(batch_id)
+        # the first batch also takes over what is published of places it has no pages for
+        existing = published() if state is None else state.join(affected, PLACE_KEYS, "left_semi")
+        merged = checkpointed(merge_records(existing, new, PLACE_KEYS))
+        table.upsert(merged.withColumnRenamed("ordinal", "position"), batch_id)
+        ordered = sort_records(merged.join(affected, PLACE_KEYS, "left_semi"), PLACE_KEYS, "ordinal")
+        write_extract_files(ordered, affected, f"{out_dir}/json", replace_all=False)
 
     run_available(stream.writeStream.foreachBatch(publish_batch), checkpoint)
 
 
 def published_state(spark: SparkSession, out_dir: str) -> DataFrame:
     """The final merged records per place: place and the eight fields."""
-    versions = _batch_dirs(f"{out_dir}/state")
-    if not versions:
-        return spark.createDataFrame([], STATE_SCHEMA).select("place", *EXTRACT_FIELDS)
-    return spark.read.parquet(f"{out_dir}/state/{versions[-1]}").select("place", *EXTRACT_FIELDS)
+    return read_table(spark, f"{out_dir}/state", STATE_SCHEMA).select("place", *EXTRACT_FIELDS)

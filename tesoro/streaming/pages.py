@@ -8,7 +8,7 @@ neither loses nor repeats a batch:
   newest record, per-day counts) uses stateful streaming operators.
 * Outputs written per micro-batch go to a folder named by the batch id and
   are overwritten when a batch is replayed, which makes ``foreachBatch``
-  writes exactly-once.
+  writes exactly-once. Keyed tables rewrite only the buckets a batch touches.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from tesoro.functions import urls as U
 from tesoro.functions.values import typed_row
 from tesoro.plans import sinks
 from tesoro.sources import fs
+from tesoro.streaming.tables import KeyedTable
 from tesoro.session import checkpointed
 
 PAGES_SCHEMA = T.StructType([
@@ -107,36 +108,6 @@ def facts_schema() -> T.StructType:
 
 # --- newest fetch per address ----------------------------------------------------------------
 
-def newest_by_url(stream: DataFrame) -> DataFrame:
-    """Streaming state: per address, the newest distinct record and the number of distinct page ids."""
-    distinct = stream.dropDuplicates(["page_id"])
-    newest = F.max_by(F.struct("page_id", "fetched_at", "html"), F.struct("fetched_at", "page_id"))
-    return distinct.groupBy("url").agg(newest.alias("n"), F.count(F.lit(1)).alias("n_fetches")).select(
-        "url", "n.page_id", "n.fetched_at", "n.html", "n_fetches")
-
-
-def upsert_by_key(spark: SparkSession, updates: DataFrame, table_root: str, key: list[str],
-                  batch_id: int) -> None:
-    """Merges updated rows into a keyed Parquet table kept as one version folder per batch.
-
-    Version ``b`` is the previous version without the updated keys plus the
-    updates; replaying batch ``b`` rewrites the same folder.
-    """
-    earlier = [d for d in _batch_dirs(table_root) if int(d.split("=")[1]) < batch_id]
-    merged = updates
-    if earlier:
-        previous = spark.read.parquet(f"{table_root}/{earlier[-1]}")
-        merged = previous.join(updates.select(*key), key, "left_anti").unionByName(updates)
-    merged.write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
-
-
-def latest_version(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame:
-    versions = _batch_dirs(table_root)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{table_root}/{versions[-1]}")
-
-
 LATEST_PAGE_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("page_id", T.LongType()),
     T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("html", T.StringType()),
@@ -144,14 +115,21 @@ LATEST_PAGE_SCHEMA = T.StructType([
 ])
 
 
+def newest_of(fetches: DataFrame) -> DataFrame:
+    """The newest of each address's rows, with the sum of their ``n_fetches``."""
+    newest = F.max_by(F.struct("page_id", "fetched_at", "html"), F.struct("fetched_at", "page_id"))
+    return fetches.groupBy("url").agg(newest.alias("n"), F.sum("n_fetches").alias("n_fetches")).select(
+        "url", "n.page_id", "n.fetched_at", "n.html", "n_fetches")
+
+
 def stream_latest_page_state(spark: SparkSession, stream: DataFrame, table_root: str, checkpoint: str) -> None:
-    """Keeps a keyed table of the newest fetch of every address, upserted per micro-batch."""
-    state = newest_by_url(stream)
-    run_available(
-        state.writeStream.outputMode("update").foreachBatch(
-            lambda df, b: upsert_by_key(spark, df, table_root, ["url"], b)),
-        checkpoint,
-    )
+    """Keeps a keyed table of the newest fetch of every address, upserted per micro-batch.
+
+    The streaming state holds the ids of the pages seen; their bodies are only in the table.
+    """
+    fetches = stream.dropDuplicates(["page_id"]).withColumn("n_fetches", F.lit(1).cast("bigint"))
+    table = KeyedTable(spark, table_root, LATEST_PAGE_SCHEMA, ["url"], combine=newest_of)
+    run_available(fetches.writeStream.foreachBatch(table.upsert), checkpoint)
 
 
 # --- page status counts ----------------------------------------------------------------------
@@ -163,13 +141,13 @@ def stream_page_status_counts(spark: SparkSession, stream: DataFrame, table_root
     arrival is ever dropped for being late; the counts are kept in state and
     the changed ones upserted into a keyed table each batch.
     """
-    distinct = stream.dropDuplicates(["page_id"])
-    status = status_of(parse_pages(distinct))
+    # parsed first, so that no bodies are shuffled
+    status = status_of(parse_pages(stream)).select("page_id", "fetched_at", "kind", "status").dropDuplicates(["page_id"])
     counts = status.groupBy(F.to_date("fetched_at").alias("day"), "kind", "status").agg(
         F.count(F.lit(1)).alias("n_pages"))
     run_available(
         counts.writeStream.outputMode("update").foreachBatch(
-            lambda df, b: upsert_by_key(spark, df, table_root, ["day", "kind", "status"], b)),
+            KeyedTable(spark, table_root, STATUS_COUNT_SCHEMA, ["day", "kind", "status"]).upsert),
         checkpoint,
     )
 
@@ -206,8 +184,7 @@ def stream_execution_snapshot(spark: SparkSession, stream: DataFrame, table_root
                F.col("n.dev_total").cast("double") / F.col("n.pim_total").cast("double")).alias("exec_rate"),
     )
     run_available(
-        snapshot.writeStream.outputMode("update").foreachBatch(
-            lambda df, b: upsert_by_key(spark, df, table_root, ["url"], b)),
+        snapshot.writeStream.outputMode("update").foreachBatch(KeyedTable(spark, table_root, SNAPSHOT_SCHEMA, ["url"]).upsert),
         checkpoint,
     )
 

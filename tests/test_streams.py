@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import types as T
 
 from tesoro.operators import pages as P
 from tesoro.operators.requests import grid_columns, request_grid
@@ -13,6 +14,7 @@ from tesoro.plans import ingest, resume
 from tesoro.sources import tables as TB
 from tesoro.sources.files import read_directory_json
 from tesoro.streaming import pages as SP
+from tesoro.streaming.tables import KeyedTable, read_table
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +61,7 @@ def test_latest_page_state_stream_equals_batch(spark, sf001, split_pages):
     out = tempfile.mkdtemp(prefix="tesoro-latest-")
     SP.stream_latest_page_state(spark, SP.page_stream(spark, split_pages, max_files_per_trigger=1),
                                 f"{out}/table", f"{out}/_ck")
-    got = sorted(map(tuple, SP.latest_version(spark, f"{out}/table", SP.LATEST_PAGE_SCHEMA).collect()),
+    got = sorted(map(tuple, read_table(spark, f"{out}/table", SP.LATEST_PAGE_SCHEMA).collect()),
                  key=repr)
     want = sorted(map(tuple, P.latest_fetch_per_url(TB.report_pages(spark, sf001)).collect()), key=repr)
     assert got == want
@@ -81,3 +83,23 @@ def test_interrupted_district_load_equals_one_run(spark, sf001):
     again = resume.committed(spark, out).count()
     resume.resumable_district_ingest(spark, pages, places, mapping, directory, out)
     assert resume.committed(spark, out).count() == again
+
+
+def test_keyed_tables_rewrite_only_touched_buckets(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    root = str(tmp_path / "table")
+    table = KeyedTable(spark, root, schema, ["k"])
+
+    def upsert(batch_id, rows):
+        table.upsert(spark.createDataFrame(rows, schema), batch_id)
+        return {r.k: r.v for r in read_table(spark, root, schema).collect()}
+
+    assert upsert(0, [(k, 0) for k in range(500)] + [(None, 0)]) == dict.fromkeys([*range(500), None], 0)
+    assert upsert(1, [(3, 1), (None, 1)])[3] == 1
+    assert len(list((tmp_path / "table" / "batch=1").glob("bucket=*"))) <= 2
+    assert upsert(1, [(3, 5), (None, 1)])[3] == 5  # the same batch again
+    for batch_id in (2, 3, 4):
+        got = upsert(batch_id, [(3, batch_id)])
+    assert got == dict.fromkeys(range(500), 0) | {3: 4, None: 1}
+    assert not list((tmp_path / "table" / "batch=2").glob("bucket=*"))
+    assert read_table(spark, str(tmp_path / "none"), schema).count() == 0
