@@ -38,6 +38,10 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core already
         self.tokenizer, self.most = Tokenizer.from_file(path), most
+        normal = self.tokenizer.normalizer
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # whether capitals make no difference in words of plain letters; special names are not such words
+        self.lowers = normal is not None and normal.normalize_str("A") == "a" and all("<" in name for name in special)
         self.forget()
 
     def forget(self) -> None:
@@ -57,7 +61,9 @@ class WordEncoder:
         parts = pc.ascii_split_whitespace(texts)  # with empty words at white space on the edges, which have no ids
         words = parts.flatten().dictionary_encode()
         names = words.dictionary.to_pylist()
-        self.learn([word for word in names if word not in self.number])
+        if self.lowers:
+            names = [word.lower() if word.isascii() and "<" not in word else word for word in names]
+        self.learn(list({word for word in names if word not in self.number}))
         which = np.fromiter(map(self.number.__getitem__, names), dtype=np.int64, count=len(names))[np.asarray(words.indices)]
         sizes = self.ends[which + 1] - self.ends[which]
         ids = self.ids[np.repeat(self.ends[which], sizes) + ramp(sizes)]
