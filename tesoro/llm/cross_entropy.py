@@ -9,15 +9,18 @@ Vocabulary and counts grow with the corpus, so no task and not the driver holds
 them whole. Texts are kept in blocks of word numbers. A block asks for the totals of
 its own words, then of its own pairs of words, then of what follows its words: each
 question goes to the bucket of its key, which adds up what all blocks have and answers
-each of them.
+each of them. The blocks themselves stay where they are, in a bucketed table, and only
+questions and answers are shuffled.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,12 +29,13 @@ from pyspark.sql import functions as F
 from tesoro.llm.arrays import U, blocks, mixed
 from tesoro.llm.routing import bucket_count, runs
 from tesoro.llm.vocabulary import WordNumbers
-from tesoro.session import checkpointed
+from tesoro.session import checkpointed, new_run_dir
 
 #: Classes: the start of a text, then words outside the vocabulary by kind. ALL stands for the whole corpus.
 START, PLAIN, CAPITALS, DIGITS, SYMBOLS, ALL = range(6)
 DISCOUNT = 0.75
 FEW = 1_000_000  # ids of wanted texts up to which each task gets them all
+SHELF = 3  # 2 ** SHELF blocks of a task share a file and a group, so that there are few small files
 ASKED = "bucket int, block bigint, size int, keys binary, counts binary"
 TOLD = "step int, block bigint, bucket int, size int, totals binary"
 
@@ -74,7 +78,7 @@ def unpacked_keys(body: bytes, size: int) -> np.ndarray:
 
 
 def numbered(rows: DataFrame) -> DataFrame:
-    """Texts in blocks: their ``ids``, numbers of words (``sizes``), whether ``wanted``, the words as numbers (``codes``) and the ``keys`` of these."""
+    """Texts in blocks, some to a ``shelf``: their ``ids``, numbers of words (``sizes``), whether ``wanted``, the words as numbers (``codes``) and the ``keys`` of these."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(0, dtype=U)
@@ -98,12 +102,12 @@ def numbered(rows: DataFrame) -> DataFrame:
             wanted = np.array(batch.column("wanted").to_pylist(), dtype=bool)
             bodies = [pa.array([x], pa.binary()) for x in (sizes.tobytes(), wanted.tobytes(), packed(place[codes]), packed_keys(known[used[order]]))]
             ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("id"))
-            yield pa.RecordBatch.from_arrays([pa.array([block]), ids, *bodies, pa.array([len(used)], pa.int32())],
-                                             ["block", "ids", "sizes", "wanted", "codes", "keys", "n_keys"])
+            yield pa.RecordBatch.from_arrays([pa.array([block >> SHELF]), pa.array([block]), ids, *bodies, pa.array([len(used)], pa.int32())],
+                                             ["shelf", "block", "ids", "sizes", "wanted", "codes", "keys", "n_keys"])
             block += 1
 
     kind = rows.schema["id"].dataType.simpleString()
-    return checkpointed(rows.mapInArrow(number, f"block bigint, ids array<{kind}>, sizes binary, wanted binary, codes binary, keys binary, n_keys int"))
+    return rows.mapInArrow(number, f"shelf bigint, block bigint, ids array<{kind}>, sizes binary, wanted binary, codes binary, keys binary, n_keys int")
 
 
 def dealt(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -234,14 +238,17 @@ def scored(docs: DataFrame, wanted: DataFrame, id_col: str = "doc_id", text_col:
     that occur fewer than ``least`` times are told apart by kind only. Higher scores are more like
     the wanted texts. A text without words (or null) has null losses; repeated rows are
     scored alike and counted each; other columns are dropped. Blocks and totals are kept in
-    the session's checkpoint folder.
+    the session's checkpoint folder; a table of the session's catalog points to them while this runs.
     """
-    buckets = bucket_count(docs.sparkSession)
+    spark = docs.sparkSession
+    buckets, name = bucket_count(spark), f"text_blocks_{uuid.uuid4().hex}"
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chosen = wanted.select(F.col(id_col).alias("id")).dropna().distinct().withColumn("wanted", F.lit(True))
     if chosen.limit(FEW + 1).count() <= FEW:
         chosen = F.broadcast(chosen)
-    texts = numbered(rows.join(chosen, "id", "left").select("id", "text", F.coalesce("wanted", F.lit(False)).alias("wanted")))
+    marked = rows.join(chosen, "id", "left").select("id", "text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
+    numbered(marked).write.bucketBy(buckets, "shelf").option("path", new_run_dir(spark, "text-blocks")).saveAsTable(name)
+    texts = spark.table(name)
 
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,13 +256,22 @@ def scored(docs: DataFrame, wanted: DataFrame, id_col: str = "doc_id", text_col:
                 yield from Block(pa.Table.from_batches([batch.slice(k, 1)]), None, buckets, least).ask_words().to_batches()
 
     def each(step, schema: str) -> DataFrame:
-        def work(table: pa.Table, answers: pa.Table) -> pa.Table:
-            return step(Block(table, answers, buckets, least))
-
-        return texts.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(work, schema)
-
-    told = checkpointed(answered(texts.mapInArrow(ask_words, ASKED), 0, 2))
-    told = told.union(checkpointed(answered(each(Block.ask_pairs, ASKED), 1, 2)))
-    told = told.union(checkpointed(answered(each(Block.ask_classes, ASKED), 2, 6)))
-    kind = docs.schema[id_col].dataType.simpleString()
-    return each(Block.scores, f"id {kind}, n_words bigint, target_loss double, background_loss double, score double").withColumnRenamed("id", id_col)
+        def work(shelf: pa.Table, answers: pa.Table) -> pa.Table:
+            out = []
+            for k, block in enumerate(shelf.column("block").to_pylist()):
+                own = answers.filter(pc.equal(answers.column("block"), block))
+                out.append(step(Block(shelf.slice(k, 1), own, buckets, least)))
+            return pa.concat_tables(out)
+
+        answers = told.withColumn("shelf", F.shiftright("block", SHELF))
+        return texts.groupBy("shelf").cogroup(answers.groupBy("shelf")).applyInArrow(work, schema)
+
+    try:
+        told = checkpointed(answered(texts.mapInArrow(ask_words, ASKED), 0, 2))
+        told = told.union(checkpointed(answered(each(Block.ask_pairs, ASKED), 1, 2)))
+        told = told.union(checkpointed(answered(each(Block.ask_classes, ASKED), 2, 6)))
+        kind = docs.schema[id_col].dataType.simpleString()
+        out = checkpointed(each(Block.scores, f"id {kind}, n_words bigint, target_loss double, background_loss double, score double"))
+        return out.withColumnRenamed("id", id_col)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
