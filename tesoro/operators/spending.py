@@ -181,6 +181,28 @@ def district_province_reconciliation(facts: DataFrame) -> DataFrame:
     return agg.select("prov", "anio", "prov_pim", "dist_pim", "prov_dev", "dist_dev", "n_districts")
 
 
+def place_spending_trend(facts: DataFrame) -> DataFrame:
+    """Accrued amount of every scope-1 line beside that of the year before, with codes that appear or vanish.
+
+    A code appears if its place has lines in the year before, but not this one, and vanishes if that holds
+    for the year after. Both are null if the place has no lines at all in that year.
+    """
+    place = ["nivel_gobierno", "ubigeo", "tipo_gasto"]
+    lines = latest_facts_per_grain(facts, ("devengado",)).where((F.col("acti_proy") == "1") & F.col("anio").isNotNull())
+
+    def beside(keys: list[str], years: int):
+        # a place's lines are bounded by codes and years
+        return Window.partitionBy(*keys).orderBy(F.col("anio").cast("int")).rangeBetween(years, years)
+
+    def lacking(years: int) -> F.Column:
+        return F.when(F.count(F.lit(1)).over(beside(place, years)) > 0, F.count(F.lit(1)).over(beside([*place, "codigo"], years)) == 0)
+
+    before = F.first("devengado").over(beside([*place, "codigo"], -1))
+    growth = (F.col("devengado").cast("double") - F.col("prev_devengado")) / F.col("prev_devengado")
+    return lines.select(*place, "codigo", "anio", "devengado", before.alias("prev_devengado"), lacking(-1).alias("appears"), lacking(1).alias("vanishes")).select(
+        *place, "codigo", "anio", "devengado", "prev_devengado", F.when(F.col("prev_devengado") != 0, growth).alias("growth"), "appears", "vanishes")
+
+
 def outlier_lines(facts: DataFrame, min_lines: int = 20, threshold: float = 5.0) -> DataFrame:
     """Municipal scope-1 lines whose log budget is far from the median of the same code and year.
 
@@ -369,3 +391,25 @@ OUTLIER_LINES_SQL = "WITH " + _LATEST + """, lines AS (
 SELECT ubigeo, tipo_gasto, codigo, anio, pim, (x - m) / d AS score
 FROM mad WHERE d > 0 AND abs(x - m) > 5 * d
 """
+
+# Reference SQL (DuckDB dialect) for ``place_spending_trend``.
+PLACE_SPENDING_TREND_SQL = """
+WITH l AS (
+  SELECT * FROM budget_facts WHERE acti_proy = '1' AND anio IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY nivel_gobierno, ubigeo, tipo_gasto, codigo, anio ORDER BY id DESC) = 1
+),
+y AS (SELECT DISTINCT nivel_gobierno, ubigeo, tipo_gasto, anio FROM l)
+SELECT l.nivel_gobierno, l.ubigeo, l.tipo_gasto, l.codigo, l.anio, l.devengado, b.devengado AS prev_devengado,
+       CASE WHEN b.devengado <> 0 THEN (l.devengado - b.devengado) / CAST(b.devengado AS DOUBLE) END AS growth,
+       CASE WHEN yb.anio IS NOT NULL THEN b.id IS NULL END AS appears,
+       CASE WHEN ya.anio IS NOT NULL THEN a.id IS NULL END AS vanishes
+FROM l
+LEFT JOIN l b ON b.anio = l.anio - 1 AND b.nivel_gobierno IS NOT DISTINCT FROM l.nivel_gobierno AND b.ubigeo IS NOT DISTINCT FROM l.ubigeo
+  AND b.tipo_gasto IS NOT DISTINCT FROM l.tipo_gasto AND b.codigo IS NOT DISTINCT FROM l.codigo
+LEFT JOIN l a ON a.anio = l.anio + 1 AND a.nivel_gobierno IS NOT DISTINCT FROM l.nivel_gobierno AND a.ubigeo IS NOT DISTINCT FROM l.ubigeo
+  AND a.tipo_gasto IS NOT DISTINCT FROM l.tipo_gasto AND a.codigo IS NOT DISTINCT FROM l.codigo
+LEFT JOIN y yb ON yb.anio = l.anio - 1 AND yb.nivel_gobierno IS NOT DISTINCT FROM l.nivel_gobierno AND yb.ubigeo IS NOT DISTINCT FROM l.ubigeo
+  AND yb.tipo_gasto IS NOT DISTINCT FROM l.tipo_gasto
+LEFT JOIN y ya ON ya.anio = l.anio + 1 AND ya.nivel_gobierno IS NOT DISTINCT FROM l.nivel_gobierno AND ya.ubigeo IS NOT DISTINCT FROM l.ubigeo
+  AND ya.tipo_gasto IS NOT DISTINCT FROM l.tipo_gasto
+"""

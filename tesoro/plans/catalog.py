@@ -23,7 +23,8 @@ from tesoro.operators import requests as R
 from tesoro.operators import spending as S
 from tesoro.operators.joins import checked_broadcast
 from tesoro.operators.loads import FACT_OUTPUT_COLUMNS
-from tesoro.plans import csv_io, fact_table, ingest, publish, query, refresh, resume, sinks
+from tesoro.plans import crawl, csv_io, fact_table, ingest, publish, query, refresh, resume, sinks
+from tesoro.plans import records as RC
 from tesoro.schemas import EXTRACT_FIELDS, FACT_COLUMNS, FACT_SCHEMA
 from tesoro.session import new_run_dir, checkpointed
 from tesoro.sources import fs
@@ -139,6 +140,15 @@ def outlier_lines(spark, folder):
     return S.outlier_lines(TB.budget_facts(spark, folder))
 
 
+def place_spending_trend(spark, folder):
+    return S.place_spending_trend(TB.budget_facts(spark, folder))
+
+
+def combined_spending_lines(spark, folder, year: int = R.EXTRACT_YEAR):
+    return RC.combined_spending_lines(TB.budget_facts(spark, folder), TB.published_extracts(spark, folder),
+                                      TB.regional_mapping(spark, folder), year)
+
+
 def approx_distinct_grains(spark, folder):
     return S.approx_distinct_grains(TB.budget_facts(spark, folder))
 
@@ -316,6 +326,14 @@ def publish_extracts_full_refresh(spark, folder, target: str | None = None):
     return publish_extracts(spark, folder, target=target, full_refresh=True)
 
 
+def publish_history_extracts(spark, folder, years: tuple[int, int] = query.DEFAULT_YEARS, target: str | None = None):
+    """Every place's past years as one JSON file of extract records, in a folder apart from the current year's."""
+    history = checkpointed(RC.history_records(TB.budget_facts(spark, folder), years))
+    publish.write_extract_files(history, history.select("ubigeo").distinct(), target or f"{new_run_dir(spark, 'history')}/json",
+                                replace_all=False, keys=("ubigeo",))
+    return history
+
+
 def extract_staleness(spark, folder, year: int = R.EXTRACT_YEAR, directory_file: str = DIRECTORY_FILE):
     requests = publish.extract_requests(R.LEVELS, TB.places(spark, folder), TB.regional_mapping(spark, folder),
                                         _directory(spark, folder, directory_file), year)
@@ -424,6 +442,19 @@ def fact_line_history(spark, folder, years=ALL_YEARS, directory_file: str = DIRE
     return FE.fact_line_history(_fact_loads(spark, folder, years=years, directory_file=directory_file).loads)
 
 
+def request_coverage_by_department(spark, folder):
+    return crawl.coverage_by_department(_fact_loads(spark, folder))
+
+
+def plan_fetches(spark, folder, as_of: dt.datetime = dt.datetime(2025, 12, 20), max_age: dt.timedelta = dt.timedelta(days=30),
+                 target: str | None = None):
+    """The addresses due for the next crawl; their lists by department go to ``target``, by default a new run folder."""
+    requests = publish.extract_requests(R.LEVELS, TB.places(spark, folder), TB.regional_mapping(spark, folder), _directory(spark, folder))
+    due = checkpointed(crawl.due_addresses(_fact_loads(spark, folder, years=ALL_YEARS), requests, TB.report_pages(spark, folder), as_of, max_age))
+    crawl.write_fetch_lists(due, target or f"{new_run_dir(spark, 'fetch-lists')}/lists")
+    return due
+
+
 def error_summary_by_reason(spark, folder):
     return page_errors(spark, folder).groupBy("level", "reason").agg(
         F.count(F.lit(1)).alias("n_errors"),
@@ -464,6 +495,22 @@ def load_csv_facts(spark, folder):
     return rows
 
 
+def restore_facts_from_exports(spark, folder, target: str | None = None):
+    """Appends to ``target`` the reports that it lacks and an export file has, and returns the lines added.
+
+    ``target`` is as in ``extend_fact_table``. Rejected files are noted with their reason beside it.
+    """
+    exports = TB.csv_exports(spark, folder)
+    target = target or f"{new_run_dir(spark, 'restore-facts')}/facts"
+    fact_table.start(TB.budget_facts(spark, folder), target)
+    exported = checkpointed(csv_io.csv_fact_rows(exports, old_files=True))
+    restored = checkpointed(fact_table.lacking(fact_table.read(spark, target), exported, exports.select("file_name", "written_at")))
+    fact_table.restore(restored, target)
+    csv_io.csv_file_checks(exports, old_files=True).where(F.col("status") != "ok").drop("records") \
+        .write.mode("overwrite").parquet(f"{target}_rejected_files")
+    return restored
+
+
 def export_facts_csv(spark, folder):
     out = f"{new_run_dir(spark, 'csv-export')}/facts_csv"
     csv_io.write_facts_csv(TB.budget_facts(spark, folder), out)

@@ -40,6 +40,39 @@ def start(facts: DataFrame, table: str) -> None:
         versions.replace(_by_year(rows), table, "anio")
 
 
+def _append(rows: DataFrame, order: list[str], table: str) -> None:
+    """Adds rows with ids greater than those there, rising in ``order``."""
+    last = read(rows.sparkSession, table).agg(F.max("id")).first()[0]
+    dealt = rows.repartitionByRange(*order).sortWithinPartitions(*order, *SLICE)
+    numbered = dealt.withColumn("id", F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1))
+    versions.add(_by_year(numbered), table, "anio")
+
+
+def same_slice(left: DataFrame, right: DataFrame) -> F.Column:
+    """Whether rows belong to the same report, nulls being equal."""
+    same = F.lit(True)
+    for c in SLICE:
+        same = same & left[c].eqNullSafe(right[c])
+    return same
+
+
+def lacking(facts: DataFrame, exported: DataFrame, written: DataFrame) -> DataFrame:
+    """The exported lines of reports of which ``facts`` has no row, each report's from the newest file with it.
+
+    ``written`` has the time of each file; of files of the same time the greatest name counts.
+    """
+    reports = exported.select("file_name", *SLICE).distinct().join(written, "file_name")
+    newest = reports.groupBy(*SLICE).agg(F.max_by("file_name", F.struct("written_at", "file_name")).alias("_file"))
+    known = facts.select(*SLICE).distinct()
+    wanted = newest.join(known, same_slice(newest, known), "left_anti")
+    return exported.join(wanted, (exported["file_name"] == wanted["_file"]) & same_slice(exported, wanted), "left_semi")
+
+
+def restore(rows: DataFrame, table: str) -> None:
+    """Appends exported lines (``file_name``, ``record_no`` and the fact columns) to ``table``."""
+    _append(rows.withColumns({"page_id": F.lit(None).cast("bigint"), "row_no": F.lit(None).cast("int")}), ["file_name", "record_no"], table)
+
+
 def extend(result: LoadResult, table: str, errors: str) -> None:
     """Appends all rows of the result's accepted pages to ``table`` and what gave none to ``errors``.
 
@@ -47,12 +80,7 @@ def extend(result: LoadResult, table: str, errors: str) -> None:
     into ranges in that order, and an id is the number of the range and the place in it. Ids have gaps.
     """
     done = result.parsed()
-    spark = done.loads.sparkSession
-    last = read(spark, table).agg(F.max("id")).first()[0]
-    order = ["fetched_at", "page_id", "row_no"]
-    rows = facts_of(done.loads, keep=("fetched_at",)).repartitionByRange(*order).sortWithinPartitions(*order, *SLICE)
-    numbered = rows.withColumn("id", F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1))
-    versions.add(_by_year(numbered), table, "anio")
+    _append(facts_of(done.loads, keep=("fetched_at",)), ["fetched_at", "page_id", "row_no"], table)
     sinks.append_errors(done.errors, errors)
 
 

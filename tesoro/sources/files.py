@@ -70,14 +70,19 @@ def place_of_path(path: Column) -> Column:
     return F.regexp_replace(F.regexp_extract(path, r"([^/]*)$", 1), r"\.json$", "")
 
 
-def read_extract_json(files: DataFrame) -> DataFrame:
-    """One row per record of each extract file; empty, truncated or invalid files give no rows."""
+def extract_records(body: Column) -> Column:
+    """The records of an extract file; null where the body isn't one complete array."""
     # The body becomes the first of two members of an object: with text after the array, the object is
     # invalid or has other members. No body holds the name of the second, its own digest.
-    whole = F.concat(F.lit('{"v":'), "body", F.lit(',"'), F.md5("body"), F.lit('":1}'))
+    whole = F.concat(F.lit('{"v":'), body, F.lit(',"'), F.md5(body), F.lit('":1}'))
     records = F.from_json(whole, "v array<" + EXTRACT_RECORD_SCHEMA.simpleString() + ">")["v"]
-    complete = F.json_object_keys(whole) == F.array(F.lit("v"), F.md5("body"))
-    parsed = files.select("file_path", F.when(complete, records).alias("_records"))
+    complete = F.json_object_keys(whole) == F.array(F.lit("v"), F.md5(body))
+    return F.when(complete, records)
+
+
+def read_extract_json(files: DataFrame) -> DataFrame:
+    """One row per record of each extract file; empty, truncated or invalid files give no rows."""
+    parsed = files.select("file_path", extract_records(F.col("body")).alias("_records"))
     rows = parsed.select("file_path", F.posexplode("_records").alias("position", "r"))
     return rows.select(
         "file_path", place_of_path(F.col("file_path")).alias("place"),

@@ -12,6 +12,7 @@ from tesoro.operators import requests as R
 from tesoro.operators import spending as S
 from tesoro.plans import catalog as C
 from tesoro.plans import query as Q
+from tesoro.plans import records as RC
 from tesoro.sources import files as FS
 
 CASES = {
@@ -44,6 +45,8 @@ CASES = {
     "stale_urls": (C.stale_urls, P.STALE_URLS_SQL),
     "read_extract_json": (C.read_extract_json, FS.READ_EXTRACT_JSON_SQL),
     "read_directory_json": (C.read_directory_json, FS.READ_DIRECTORY_JSON_SQL),
+    "place_spending_trend": (C.place_spending_trend, S.PLACE_SPENDING_TREND_SQL),
+    "publish_history_extracts": (C.publish_history_extracts, RC.HISTORY_RECORDS_SQL),
     "sort_extract": (C.sort_extract, X.SORT_EXTRACT_SQL),
 }
 
